@@ -22,9 +22,12 @@ import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,14 +90,29 @@ class ComplaintClassifier:
         return self.model.transform(with_features(vectors, self.width)).drop("features", "rawPrediction",
                                                                              "probability")
 
+    def token_features(self, restricted: DataFrame) -> DataFrame:
+        """Add the TF-IDF ``features`` vector of each row's ``tokens``.
+
+        Three JVM transformers, linear in the document length: term counts
+        over the fixed vocabulary, division by the token count (L1 norm,
+        since every token is a vocabulary term), then the IDF weights.
+        """
+        terms = self.features.vocabulary.terms
+        idf = Vectors.dense([self.features.tfidf.idf.get(t, 0.0) for t in terms])
+        stages = PipelineModel([
+            CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="_counts"),
+            Normalizer(p=1.0, inputCol="_counts", outputCol="_tf"),
+            ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="features"),
+        ])
+        return stages.transform(restricted).drop("_counts", "_tf")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per parsed complaint: its in-vocabulary tokens, the
         predicted label (NULL without any token) and that label's category."""
         terms = self.features.vocabulary.terms
         tokens = F.filter(split_on_spaces("narrative"), lambda t: t.isin(terms))
         restricted = docs.select("doc_id", "category", tokens.alias("tokens"))
-        arrays = _arrays_with_tokens(restricted, self.features.tfidf)
-        scored = self.predict_vectors(arrays)
+        scored = self.model.transform(self.token_features(restricted))
         prediction = F.when(F.size("tokens") > 0, F.col("prediction"))
         return scored.select("doc_id", "tokens", prediction.alias("prediction")).withColumn(
             "predicted_category", self.features.labels.category_of()[F.col("prediction")])
@@ -125,20 +143,6 @@ class ComplaintClassifier:
         return ComplaintClassifier(ComplaintFeatures(tfidf, labels), model)
 
 
-def _arrays_with_tokens(restricted: DataFrame, tfidf: TfidfModel) -> DataFrame:
-    """Sparse TF-IDF arrays next to the tokens they come from."""
-    index_map, idf_map = tfidf.vocabulary.index_map(), tfidf.idf_map()
-    length = F.size("tokens")
-    entries = F.array_sort(F.transform(
-        F.transform(F.array_distinct("tokens"),
-                    lambda t: F.struct(t.alias("term"),
-                                       F.size(F.filter("tokens", lambda x: x == t)).alias("n"))),
-        lambda e: F.struct(index_map[e["term"]].alias("i"), ((e["n"] / length) * idf_map[e["term"]]).alias("v"))))
-    return restricted.select("doc_id", "tokens",
-                             F.transform(entries, lambda e: e["i"]).alias("indices"),
-                             F.transform(entries, lambda e: e["v"]).alias("values"))
-
-
 def write_training_table(spark: SparkSession, split: DataFrame, purpose: str) -> DataFrame:
     """Persist labelled, split vectors as a table and read it back: the
     lineage the optimiser iterates over starts at these files."""
@@ -257,7 +261,7 @@ def time_training(spark: SparkSession, table: DataFrame, features: ComplaintFeat
         model = fit_network(train, features.vocabulary.size, features.labels.num_classes,
                             max_iter=max_iter, cache=cached)
         seconds = time.perf_counter() - started
-        summary = model.summary
+        summary = model.summary() if callable(model.summary) else model.summary
         history = summary.objectiveHistory
         rows.append(("cached" if cached else "uncached", cached, train_docs, seconds,
                      int(summary.totalIterations), float(history[-1]) if history else None,
