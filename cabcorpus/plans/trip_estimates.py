@@ -5,7 +5,9 @@ after the shuffle, so a vendor or a day holding a third of all rows costs no
 more than any other group and nothing is sorted globally:
 
 * quantiles use ``percentile_approx`` (Greenwald-Khanna summaries);
-* distinct counts use ``approx_count_distinct`` (HyperLogLog++);
+* distinct counts use DataSketches HLL sketches (``hll_sketch_agg``), which
+  stay exact-in-practice for small groups (list and set modes) and switch
+  to a fixed-size register array for large ones;
 * the sampled centroid keeps each row independently (Bernoulli sampling),
   which needs no shuffle at all before the 24-row aggregate.
 """
@@ -23,8 +25,9 @@ from cabcorpus.sources.files import read_table
 QUANTILES = (0.5, 0.9, 0.99)
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation asked of the HyperLogLog++ distinct counter.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2**16 registers give a relative standard
+# error of about 0.4 %, and each per-group sketch stays under 64 KiB.
+DISTINCT_LG_K = 16
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
@@ -56,14 +59,16 @@ def sampled_hourly_pickup_centroid(trips: DataFrame, fraction: float = SAMPLE_FR
             .orderBy("hour"))
 
 
-def approx_distinct_trips_per_day(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_trips_per_day(trips: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct trip ids per pickup date, over every row whose
     start time parses (valid trip or not).  Re-sent copies share an id and
-    fall into the same sketch register, so they never inflate the count."""
+    hash to the same sketch entry, so they never inflate the count; sketches
+    are built per task and merged after the shuffle."""
     start = parse_strict_datetime("start_datetime")
     dated = trips.select("trip_id", F.to_date(start).alias("pickup_date")).where(F.col("pickup_date").isNotNull())
+    sketch = F.hll_sketch_agg("trip_id", lg_k)
     return dated.groupBy("pickup_date").agg(
-        F.approx_count_distinct("trip_id", rsd).cast("bigint").alias("distinct_trips"))
+        F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias("distinct_trips"))
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables

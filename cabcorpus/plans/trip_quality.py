@@ -70,10 +70,15 @@ def conflicting_vendors(vendors: DataFrame) -> DataFrame:
 def dedup_trips(trips: DataFrame) -> DataFrame:
     """One row per trip_id; all columns come from the same input row.
 
-    ``dropDuplicates`` plans as an aggregate of ``first`` values sharing one
-    buffer per key, with a partial aggregate in every task.
+    The kept row is the smallest whole row of its id (``min`` over a struct
+    of all columns), so the choice is deterministic: a re-run task after a
+    lost executor picks the same version.  Each task reduces its rows to one
+    candidate per id before the shuffle, so a heavily repeated id costs no
+    more than any other.
     """
-    return trips.dropDuplicates(["trip_id"])
+    rest = [c for c in trips.columns if c != "trip_id"]
+    best = trips.groupBy("trip_id").agg(F.min(F.struct(*rest)).alias("_row"))
+    return best.select("trip_id", *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
