@@ -34,15 +34,10 @@ def hour_of_day(ts: str | Column) -> Column:
     return F.hour(as_column(ts))
 
 
-def epoch_seconds(ts: str | Column) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, computed from its
-    calendar fields so that no session time zone (or its clock changes) can
-    shift it."""
-    c = as_column(ts)
-    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
-    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
-
-
 def duration_minutes(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` divided by 60, fraction kept."""
-    return (epoch_seconds(end) - epoch_seconds(start)) / F.lit(60.0)
+    """Whole seconds from ``start`` to ``end`` divided by 60, fraction kept.
+
+    On TIMESTAMP_NTZ values the difference is taken on the wall clock, so no
+    session time zone (or its clock changes) can shift it.
+    """
+    return F.timestamp_diff("SECOND", as_column(start), as_column(end)) / F.lit(60.0)

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcorpus.functions.columns import is_finite_number, strictly_between
 from cabcorpus.functions.datetime import duration_minutes, hour_of_day, parse_strict_datetime
 from cabcorpus.functions.geo import EARTH_RADIUS_KM, haversine_km
 from cabcorpus.operators.relational import argmax_per_group, grouped_mean, rows_at_group_max, top_k_global, \
@@ -33,35 +32,54 @@ CITY_LONGITUDES = (-80.0, -70.0)
 CITY_LATITUDES = (40.0, 46.0)
 
 
-def trip_rules(lons: tuple[float, float] = CITY_LONGITUDES,
-               lats: tuple[float, float] = CITY_LATITUDES) -> dict[str, Column]:
-    """One boolean column per validity rule, true when the row passes it.
+def _rule_predicates(lons: tuple[float, float], lats: tuple[float, float]) -> dict[str, list[Column]]:
+    """Each validity rule as a list of simple predicates that must all hold.
 
-    Never NULL: a missing value fails the rule it feeds.
+    A predicate may be NULL on missing input; in a filter NULL drops the row,
+    which is what a failed rule means.
     """
     start = parse_strict_datetime("start_datetime")
     end = parse_strict_datetime("end_datetime")
-    time_order = start.isNotNull() & end.isNotNull() & (start < end)
-    box = F.lit(True)
+    box: list[Column] = []
     for col in COORDINATE_COLUMNS:
         low, high = lons if col.endswith("longitude") else lats
-        box = box & is_finite_number(col) & strictly_between(col, low, high)
-    moved = ((F.col("start_longitude") != F.col("end_longitude"))
-             & (F.col("start_latitude") != F.col("end_latitude")))
-    cost = is_finite_number("cost") & (F.col("cost") > F.lit(0.0))
+        box += [F.col(col).isNotNull(), F.col(col) > F.lit(low), F.col(col) < F.lit(high), ~F.isnan(col)]
     return {
-        "time_order": F.coalesce(time_order, F.lit(False)),
-        "bounding_box": F.coalesce(box, F.lit(False)),
-        "moved": F.coalesce(moved, F.lit(False)),
-        "positive_cost": F.coalesce(cost, F.lit(False)),
+        "time_order": [start < end],
+        "bounding_box": box,
+        "moved": [F.col("start_longitude") != F.col("end_longitude"),
+                  F.col("start_latitude") != F.col("end_latitude")],
+        "positive_cost": [F.col("cost").isNotNull(), F.col("cost") > F.lit(0.0), ~F.isnan("cost")],
     }
 
 
+def _all(predicates: list[Column]) -> Column:
+    out = predicates[0]
+    for p in predicates[1:]:
+        out = out & p
+    return out
+
+
+def trip_rules(lons: tuple[float, float] = CITY_LONGITUDES,
+               lats: tuple[float, float] = CITY_LATITUDES) -> dict[str, Column]:
+    """One boolean column per validity rule, true when the row passes it.
+
+    Never NULL: a missing value fails the rule it feeds.
+    """
+    return {name: F.coalesce(_all(preds), F.lit(False))
+            for name, preds in _rule_predicates(lons, lats).items()}
+
+
 def valid_trip_condition(lons: tuple[float, float] = CITY_LONGITUDES,
                          lats: tuple[float, float] = CITY_LATITUDES) -> Column:
-    """All rules of ``trip_rules`` at once."""
-    rules = trip_rules(lons, lats)
-    return rules["time_order"] & rules["bounding_box"] & rules["moved"] & rules["positive_cost"]
+    """All rules at once, as a flat conjunction of simple predicates.
+
+    Kept flat (no ``coalesce`` around it) so that Catalyst can split it and
+    hand the null checks and range comparisons on stored columns to the
+    Parquet reader, which skips row groups whose statistics rule them out.
+    """
+    rules = _rule_predicates(lons, lats)
+    return _all([p for name in ("bounding_box", "positive_cost", "moved", "time_order") for p in rules[name]])
 
 
 def clean_trips(trips: DataFrame, lons: tuple[float, float] = CITY_LONGITUDES,
