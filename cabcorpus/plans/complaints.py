@@ -167,16 +167,6 @@ class TfidfModel:
         return F.create_map(*[x for t, v in self.idf.items() for x in (F.lit(t), F.lit(v))])
 
 
-def fit_idf(restricted: DataFrame, vocabulary: Vocabulary) -> TfidfModel:
-    """Document count and per-term IDF; at most one row per vocabulary term
-    reaches the driver."""
-    n_docs = restricted.count()
-    rows = document_frequency(restricted).collect()
-    doc_freq = {r.term: r.doc_freq for r in rows}
-    idf = {t: math.log(n_docs / df) for t, df in doc_freq.items()}
-    return TfidfModel(vocabulary, idf, doc_freq, n_docs)
-
-
 def term_counts(tokens: str | Column) -> Column:
     """Per document, ``array<struct<term, n>>`` for each distinct token.
 
@@ -241,18 +231,6 @@ class LabelIndex:
         return F.create_map(*[x for i, c in enumerate(self.categories) for x in (F.lit(float(i)), F.lit(c))])
 
 
-def fit_labels(restricted: DataFrame, max_categories: int = MAX_CATEGORIES) -> LabelIndex:
-    """Order categories by document count descending, then by category; the
-    per-category counts are aggregated in the cluster, only the (bounded)
-    category list reaches the driver."""
-    counts = restricted.groupBy("category").agg(F.count(F.lit(1)).alias("n_docs"))
-    rows = counts.limit(max_categories + 1).collect()
-    if len(rows) > max_categories:
-        raise ValueError(f"more than {max_categories} categories; not a classification label")
-    ordered = sorted(rows, key=lambda r: (-r.n_docs, _binary_key(r.category)))
-    return LabelIndex([r.category for r in ordered], [r.n_docs for r in ordered])
-
-
 def _binary_key(text: str | None) -> bytes:
     return b"" if text is None else text.encode("utf-8")
 
@@ -286,11 +264,40 @@ class ComplaintFeatures:
         return self.tfidf.vocabulary
 
 
+def fit_idf_and_labels(restricted: DataFrame, vocabulary: Vocabulary,
+                       max_categories: int = MAX_CATEGORIES) -> tuple[TfidfModel, LabelIndex]:
+    """Document frequencies, the document count and the category counts in
+    one pass over the restricted documents.
+
+    Each document contributes one ``('term', t)`` key per distinct term and
+    one ``('category', c)`` key; a single grouped count (combined in every
+    task) yields at most ``k`` term rows plus one row per category, and only
+    those reach the driver.
+    """
+    keys = F.concat(
+        F.transform(F.array_distinct("tokens"), lambda t: F.struct(F.lit("term").alias("kind"), t.alias("key"))),
+        F.array(F.struct(F.lit("category").alias("kind"), F.col("category").alias("key"))))
+    counts = (restricted.select(F.explode(keys).alias("k"))
+              .groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    rows = counts.limit(vocabulary.size + max_categories + 1).collect()
+    doc_freq = {r.key: r.n for r in rows if r.kind == "term"}
+    categories = [r for r in rows if r.kind == "category"]
+    if len(categories) > max_categories:
+        raise ValueError(f"more than {max_categories} categories; not a classification label")
+    n_docs = sum(r.n for r in categories)
+    idf = {t: math.log(n_docs / df) for t, df in doc_freq.items()}
+    ordered = sorted(categories, key=lambda r: (-r.n, _binary_key(r.key)))
+    return (TfidfModel(vocabulary, idf, doc_freq, n_docs),
+            LabelIndex([r.key for r in ordered], [r.n for r in ordered]))
+
+
 def fit_features(docs: DataFrame, stop_words: list[str], k: int = DEFAULT_VOCABULARY_SIZE) -> ComplaintFeatures:
-    """Fit vocabulary, IDF and labels over ``docs`` (parsed complaints)."""
+    """Fit vocabulary, IDF and labels over ``docs`` (parsed complaints) in two
+    passes: one for the vocabulary, one for everything that depends on it."""
     vocabulary = fit_vocabulary(docs, stop_words, k)
-    restricted = restrict_to_vocabulary(docs, vocabulary)
-    return ComplaintFeatures(fit_idf(restricted, vocabulary), fit_labels(restricted))
+    tfidf, labels = fit_idf_and_labels(restrict_to_vocabulary(docs, vocabulary), vocabulary)
+    return ComplaintFeatures(tfidf, labels)
 
 
 def labelled_vectors(docs: DataFrame, features: ComplaintFeatures) -> DataFrame:
