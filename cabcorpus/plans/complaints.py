@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cabcorpus.functions.columns import as_column
 from cabcorpus.functions.text import clean_tokens, count_words, split_on_spaces, unit_hash
 from cabcorpus.operators.relational import top_k_global, top_ranked_per_group
-from cabcorpus.sources.files import read_table
+from cabcorpus.sources.files import read_table, spread_over_cores
 
 DEFAULT_VOCABULARY_SIZE = 200
 DATE_PREFIX = "201"
@@ -399,7 +399,9 @@ def approximate_vocabulary(docs: DataFrame, stop_words: list[str], k: int = DEFA
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 def read_parsed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_complaints(read_table(spark, data_dir, "complaint_lines"))
+    """Parsed complaints of a folder of tables, spread over the cluster's
+    cores when the line table comes in fewer splits (text work is CPU-bound)."""
+    return parse_complaints(spread_over_cores(read_table(spark, data_dir, "complaint_lines"), "line_no"))
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
@@ -511,3 +513,82 @@ def run_monthly_complaints_by_category(spark: SparkSession, data_dir: str) -> Da
 
 def run_approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_vocabulary(read_parsed_complaints(spark, data_dir), read_stop_words(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Independent statements of the deterministic text jobs over the raw tables,
+# used to check them.  The character class lists the Unicode white space
+# characters one by one, since DuckDB's \s covers ASCII white space only.
+
+_DUCK_NOT_BLANK = (r"[^\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+                   r"\x{205F}\x{3000}]")
+_DUCK_FIELDS = "SELECT line_no, line, string_split(line, ',') AS f FROM complaint_lines"
+_DUCK_DOCS = f"""
+    SELECT line_no AS doc_id, f[1] AS received, f[2] AS category, lower(f[3]) AS narrative
+    FROM ({_DUCK_FIELDS})
+    WHERE len(f) = 3 AND starts_with(f[1], '201') AND regexp_matches(f[3], '{_DUCK_NOT_BLANK}')"""
+_DUCK_STOP = "SELECT word FROM stop_words WHERE word IS NOT NULL"
+_DUCK_TERMS = f"""
+    SELECT doc_id, category, regexp_replace(t, '[^a-zA-Z]+', '', 'g') AS term
+    FROM (SELECT doc_id, category, unnest(string_split(narrative, ' ')) AS t FROM ({_DUCK_DOCS}))"""
+_DUCK_COUNTS = f"""
+    SELECT term, count(*) AS n FROM ({_DUCK_TERMS})
+    WHERE term NOT IN ({_DUCK_STOP}) GROUP BY term"""
+_DUCK_VOCABULARY = f"""
+    SELECT CAST(row_number() OVER (ORDER BY n DESC, term) - 1 AS INTEGER) AS term_index, term, n
+    FROM ({_DUCK_COUNTS}) ORDER BY n DESC, term LIMIT {DEFAULT_VOCABULARY_SIZE}"""
+_DUCK_POSITIONED = f"""
+    SELECT doc_id, category, unnest(string_split(narrative, ' ')) AS t,
+           generate_subscripts(string_split(narrative, ' '), 1) AS pos
+    FROM ({_DUCK_DOCS})"""
+_DUCK_RESTRICTED = f"""
+    SELECT doc_id, category, list(t ORDER BY pos) AS tokens
+    FROM ({_DUCK_POSITIONED}) WHERE t IN (SELECT term FROM ({_DUCK_VOCABULARY}))
+    GROUP BY doc_id, category"""
+_DUCK_DOC_TERMS = f"""
+    SELECT doc_id, category, t AS term, count(*) AS n, max(len_) AS len_
+    FROM (SELECT doc_id, category, unnest(tokens) AS t, len(tokens) AS len_ FROM ({_DUCK_RESTRICTED}))
+    GROUP BY doc_id, category, t"""
+_DUCK_DOC_FREQ = f"SELECT term, count(*) AS doc_freq FROM ({_DUCK_DOC_TERMS}) GROUP BY term"
+_DUCK_N_DOCS = f"SELECT count(*) AS n_docs FROM ({_DUCK_RESTRICTED})"
+
+PARSED_COMPLAINTS_SQL = _DUCK_DOCS
+COMPLAINT_LINE_REJECTS_SQL = f"""
+    SELECT line_no, line, reason FROM (
+      SELECT line_no, line,
+             CASE WHEN len(f) <> 3 THEN 'field_count'
+                  WHEN NOT starts_with(f[1], '201') THEN 'date_prefix'
+                  WHEN NOT regexp_matches(f[3], '{_DUCK_NOT_BLANK}') THEN 'blank_narrative' END AS reason
+      FROM ({_DUCK_FIELDS}))
+    WHERE reason IS NOT NULL"""
+COMPLAINT_WORD_COUNTS_SQL = _DUCK_COUNTS
+COMPLAINT_VOCABULARY_SQL = _DUCK_VOCABULARY
+VOCABULARY_RESTRICTED_DOCS_SQL = _DUCK_RESTRICTED
+COMPLAINT_DOCUMENT_COUNT_SQL = _DUCK_N_DOCS
+COMPLAINT_DOCUMENT_FREQUENCY_SQL = _DUCK_DOC_FREQ
+COMPLAINT_IDF_SQL = f"""
+    SELECT d.term, v.term_index, d.doc_freq, ln((SELECT n_docs FROM ({_DUCK_N_DOCS})) / d.doc_freq) AS idf
+    FROM ({_DUCK_DOC_FREQ}) d JOIN ({_DUCK_VOCABULARY}) v ON d.term = v.term"""
+COMPLAINT_TERM_FREQUENCY_SQL = f"SELECT doc_id, term, n, n / len_ AS tf FROM ({_DUCK_DOC_TERMS})"
+COMPLAINT_TFIDF_WEIGHTS_SQL = f"""
+    SELECT t.doc_id, v.term_index, t.term,
+           (t.n / t.len_) * ln((SELECT n_docs FROM ({_DUCK_N_DOCS})) / d.doc_freq) AS tfidf
+    FROM ({_DUCK_DOC_TERMS}) t JOIN ({_DUCK_DOC_FREQ}) d USING (term) JOIN ({_DUCK_VOCABULARY}) v USING (term)"""
+COMPLAINT_LABEL_INDEX_SQL = f"""
+    SELECT category, CAST(row_number() OVER (ORDER BY n_docs DESC, category) - 1 AS DOUBLE) AS label, n_docs
+    FROM (SELECT category, count(*) AS n_docs FROM ({_DUCK_RESTRICTED}) GROUP BY category)"""
+COMPLAINT_DUPLICATE_LINES_SQL = """
+    SELECT line, count(*) AS occurrences, min(line_no) AS first_line_no
+    FROM complaint_lines GROUP BY line HAVING count(*) >= 2"""
+CATEGORY_TOP_TERMS_SQL = f"""
+    SELECT category, CAST(rank AS INTEGER) AS rank, term, n FROM (
+      SELECT category, term, n, row_number() OVER (PARTITION BY category ORDER BY n DESC, term) AS rank
+      FROM (SELECT category, term, count(*) AS n FROM ({_DUCK_TERMS})
+            WHERE term NOT IN ({_DUCK_STOP}) GROUP BY category, term))
+    WHERE rank <= 10"""
+COMPLAINT_LENGTH_BY_CATEGORY_SQL = f"""
+    SELECT category, count(*) AS documents, avg(words) AS mean_words, max(words) AS max_words
+    FROM (SELECT category, len(regexp_extract_all(narrative, '{_DUCK_NOT_BLANK}+')) AS words FROM ({_DUCK_DOCS}))
+    GROUP BY category"""
+MONTHLY_COMPLAINTS_BY_CATEGORY_SQL = f"""
+    SELECT substr(received, 1, 7) AS month, category, count(*) AS n FROM ({_DUCK_DOCS}) GROUP BY 1, 2"""

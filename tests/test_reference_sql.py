@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabcorpus.plans import trip_lines, trip_quality, trip_tables, trips
+from cabcorpus.plans import complaints, trip_lines, trip_quality, trip_tables, trips
 from cabcorpus.streaming import trips as streaming_trips
 from helpers import assert_same_rows, duckdb_over
 
@@ -50,6 +50,21 @@ CASES = {
                                           trips.LONGEST_TRIP_PER_VENDOR_SQL),
     "streaming_trip_line_ingest": (streaming_trips.run_streaming_trip_line_ingest,
                                    trip_lines.FIRST_LINE_PER_TRIP_SQL),
+    "parsed_complaints": (complaints.run_parsed_complaints, complaints.PARSED_COMPLAINTS_SQL),
+    "complaint_line_rejects": (complaints.run_complaint_line_rejects, complaints.COMPLAINT_LINE_REJECTS_SQL),
+    "complaint_word_counts": (complaints.run_complaint_word_counts, complaints.COMPLAINT_WORD_COUNTS_SQL),
+    "complaint_vocabulary": (complaints.run_complaint_vocabulary, complaints.COMPLAINT_VOCABULARY_SQL),
+    "vocabulary_restricted_docs": (complaints.run_vocabulary_restricted_docs, complaints.VOCABULARY_RESTRICTED_DOCS_SQL),
+    "complaint_document_count": (complaints.run_complaint_document_count, complaints.COMPLAINT_DOCUMENT_COUNT_SQL),
+    "complaint_document_frequency": (complaints.run_complaint_document_frequency, complaints.COMPLAINT_DOCUMENT_FREQUENCY_SQL),
+    "complaint_idf": (complaints.run_complaint_idf, complaints.COMPLAINT_IDF_SQL),
+    "complaint_term_frequency": (complaints.run_complaint_term_frequency, complaints.COMPLAINT_TERM_FREQUENCY_SQL),
+    "complaint_tfidf_weights": (complaints.run_complaint_tfidf_weights, complaints.COMPLAINT_TFIDF_WEIGHTS_SQL),
+    "complaint_label_index": (complaints.run_complaint_label_index, complaints.COMPLAINT_LABEL_INDEX_SQL),
+    "complaint_duplicate_lines": (complaints.run_complaint_duplicate_lines, complaints.COMPLAINT_DUPLICATE_LINES_SQL),
+    "category_top_terms": (complaints.run_category_top_terms, complaints.CATEGORY_TOP_TERMS_SQL),
+    "complaint_length_by_category": (complaints.run_complaint_length_by_category, complaints.COMPLAINT_LENGTH_BY_CATEGORY_SQL),
+    "monthly_complaints_by_category": (complaints.run_monthly_complaints_by_category, complaints.MONTHLY_COMPLAINTS_BY_CATEGORY_SQL),
 }
 
 
