@@ -22,6 +22,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,48 +169,65 @@ class TfidfModel:
         return F.create_map(*[x for t, v in self.idf.items() for x in (F.lit(t), F.lit(v))])
 
 
-def term_counts(tokens: str | Column) -> Column:
-    """Per document, ``array<struct<term, n>>`` for each distinct token.
+def with_term_counts(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``_len`` (token count), ``_idx`` (ascending feature positions of
+    the document's distinct terms) and ``_n`` (their counts).
 
-    Counting inside the row's own array avoids a shuffle by (document, term).
+    Counting is MLlib's ``CountVectorizerModel`` over the fixed vocabulary: a
+    JVM hash lookup per token, linear in the document's length, inside the
+    row's own stage, so no shuffle by (document, term) is needed.
     """
-    toks = as_column(tokens)
-    return F.transform(F.array_distinct(toks),
-                       lambda t: F.struct(t.alias("term"),
-                                          F.size(F.filter(toks, lambda x: x == t)).cast("bigint").alias("n")))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary.terms, inputCol="tokens", outputCol="_counts")
+    dense = vector_to_array("_counts")
+    positions = F.sequence(F.lit(0), F.lit(vocabulary.size - 1))
+    present = F.filter(positions, lambda i: dense[i] > 0)
+    return (counter.transform(restricted)
+            .withColumn("_len", F.size("tokens"))
+            .withColumn("_idx", present)
+            .withColumn("_n", F.transform(present, lambda i: dense[i].cast("bigint")))
+            .drop("_counts"))
+
+
+def _term_rows(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(doc_id, term_index, term, n, _len)`` per distinct term of each document."""
+    terms = F.array(*[F.lit(t) for t in vocabulary.terms])
+    counted = with_term_counts(restricted, vocabulary)
+    return (counted.select("doc_id", "_len", F.inline(F.arrays_zip(F.col("_idx").alias("term_index"),
+                                                                    F.col("_n").alias("n"))))
+            .withColumn("term", terms[F.col("term_index")]))
+
+
+def term_frequency(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(doc_id, term, n, tf)`` with ``tf = n / document length``."""
+    return _term_rows(restricted, vocabulary).select(
+        "doc_id", "term", "n", (F.col("n") / F.col("_len")).alias("tf"))
 
 
-def term_frequency(restricted: DataFrame) -> DataFrame:
-    """``(doc_id, term, n, tf)`` with ``tf = n / document length``."""
-    return (restricted.select("doc_id", F.size("tokens").alias("_len"),
-                              F.inline(term_counts("tokens")))
-            .select("doc_id", "term", "n", (F.col("n") / F.col("_len")).alias("tf")))
+def _idf_array(model: TfidfModel) -> Column:
+    """IDF by feature position as an array literal (0 for a term no document holds)."""
+    return F.array(*[F.lit(float(model.idf.get(t, 0.0))) for t in model.vocabulary.terms])
 
 
 def tfidf_weights(restricted: DataFrame, model: TfidfModel) -> DataFrame:
     """``(doc_id, term_index, term, tfidf)``: ``tf * idf`` per document term,
-    looked up in map literals of the fitted model (no join, no shuffle)."""
-    tf = term_frequency(restricted)
-    return tf.select("doc_id",
-                     model.vocabulary.index_map()[F.col("term")].alias("term_index"),
-                     "term",
-                     (F.col("tf") * model.idf_map()[F.col("term")]).alias("tfidf"))
+    with the IDF read from an array literal of the fitted model (no join)."""
+    idf = _idf_array(model)
+    return _term_rows(restricted, model.vocabulary).select(
+        "doc_id", F.col("term_index").cast("int").alias("term_index"), "term",
+        ((F.col("n") / F.col("_len")) * idf[F.col("term_index")]).alias("tfidf"))
 
 
 def tfidf_arrays(restricted: DataFrame, model: TfidfModel) -> DataFrame:
     """Per document: ``size``, ascending ``indices`` and matching ``values``
     of its sparse TF-IDF vector, zeros kept."""
-    index_map, idf_map = model.vocabulary.index_map(), model.idf_map()
-    length = F.size("tokens")
-    entries = F.transform(term_counts("tokens"),
-                          lambda e: F.struct(index_map[e["term"]].alias("i"),
-                                             ((e["n"] / length) * idf_map[e["term"]]).alias("v")))
-    ordered = F.array_sort(entries)
-    return restricted.select(
+    idf = _idf_array(model)
+    counted = with_term_counts(restricted, model.vocabulary)
+    values = F.zip_with("_idx", "_n", lambda i, n: (n / F.col("_len")) * idf[i])
+    return counted.select(
         "doc_id", "category",
         F.lit(model.vocabulary.size).cast("int").alias("size"),
-        F.transform(ordered, lambda e: e["i"]).alias("indices"),
-        F.transform(ordered, lambda e: e["v"]).alias("values"))
+        F.col("_idx").cast("array<int>").alias("indices"),
+        values.alias("values"))
 
 
 # ---------------------------------------------------------------- labels and split
@@ -434,9 +453,14 @@ def run_complaint_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_vocabulary(word_counts(read_parsed_complaints(spark, data_dir), read_stop_words(spark, data_dir)))
 
 
-def _restricted(spark: SparkSession, data_dir: str) -> DataFrame:
+def _restricted_with_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vocabulary]:
     docs = read_parsed_complaints(spark, data_dir)
-    return restrict_to_vocabulary(docs, fit_vocabulary(docs, read_stop_words(spark, data_dir)))
+    vocabulary = fit_vocabulary(docs, read_stop_words(spark, data_dir))
+    return restrict_to_vocabulary(docs, vocabulary), vocabulary
+
+
+def _restricted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _restricted_with_vocabulary(spark, data_dir)[0]
 
 
 def run_vocabulary_restricted_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,7 +484,7 @@ def run_complaint_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_complaint_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return term_frequency(_restricted(spark, data_dir))
+    return term_frequency(*_restricted_with_vocabulary(spark, data_dir))
 
 
 def run_complaint_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
