@@ -196,6 +196,20 @@ def hourly_trip_stats(trips: DataFrame) -> DataFrame:
                                           "mean_duration_min": "duration_min"}, count_as="trips")
 
 
+def fare_per_km_by_hour(trips: DataFrame) -> DataFrame:
+    """Fare revenue per kilometre for each hour of day over valid trips.
+
+    The ratio of the hour's total fare to its total distance, so a few very
+    short hops cannot dominate it the way a mean of per-trip ratios would.
+    Partial sums combine in every task; at most 24 rows are shuffled per task.
+    """
+    facts = valid_trip_facts(trips)
+    sums = facts.groupBy("hour").agg(F.count(F.lit(1)).alias("trips"),
+                                     F.sum("cost").alias("total_cost"),
+                                     F.sum("distance_km").alias("total_distance_km"))
+    return sums.withColumn("fare_per_km", F.col("total_cost") / F.col("total_distance_km"))
+
+
 def vendor_trip_summary(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     pairs = trip_vendor_pairs(trips, vendors)
     return pairs.groupBy("vendor").agg(
@@ -289,6 +303,10 @@ def run_hourly_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_trip_stats(read_table(spark, data_dir, "trips"))
 
 
+def run_fare_per_km_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fare_per_km_by_hour(read_table(spark, data_dir, "trips"))
+
+
 def run_vendor_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_trip_summary(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_vendors"))
 
@@ -414,6 +432,12 @@ SELECT CAST(hour AS INTEGER) AS hour, count(*) AS trips, avg(cost_d) AS mean_cos
 FROM ({VALID_TRIPS_SQL}) v GROUP BY hour
 """
 
+FARE_PER_KM_BY_HOUR_SQL = f"""
+SELECT CAST(hour AS INTEGER) AS hour, count(*) AS trips, sum(cost_d) AS total_cost,
+       sum(distance_km) AS total_distance_km, sum(cost_d) / sum(distance_km) AS fare_per_km
+FROM ({VALID_TRIPS_SQL}) v GROUP BY hour
+"""
+
 VENDOR_TRIP_SUMMARY_SQL = f"""
 SELECT vendor, count(*) AS trips, sum(cost_d) AS total_cost, avg(distance_km) AS mean_distance_km,
        avg(duration_min) AS mean_duration_min, max(distance_km) AS max_distance_km
