@@ -61,11 +61,19 @@ def trips_with_pickup_date(trips: DataFrame) -> DataFrame:
 def write_trips_by_pickup_date(trips: DataFrame, dest: str) -> str:
     """Write valid trips with one folder per ``pickup_date``.
 
-    No shuffle: each task writes the dates it holds.  Rows arrive roughly in
-    time order, so a task's split spans few dates and opens few files; a
+    Rows are first range-partitioned on (pickup_date, start time): each task
+    then holds one contiguous slice of time, so it writes into one or two
+    date folders instead of one small file for every date its input split
+    happens to touch (late rows would otherwise scatter tiny files across
+    many dates).  A date holding a large share of the trips spans several
+    ranges and so several tasks; the boundaries come from a sample, and
+    adaptive execution merges small ranges.  Files come out ordered by start
+    time, so their statistics also let time filters skip row groups.  A
     reader filtering on ``pickup_date`` lists only the matching folders.
     """
-    return write_parquet(trips_with_pickup_date(trips), dest, partition_by=["pickup_date"])
+    ranged = trips_with_pickup_date(trips).repartitionByRange("pickup_date", "start_datetime")
+    return write_parquet(ranged.sortWithinPartitions("pickup_date", "start_datetime"), dest,
+                         partition_by=["pickup_date"])
 
 
 def read_trips_by_pickup_date(spark: SparkSession, path: str) -> DataFrame:
