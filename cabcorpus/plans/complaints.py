@@ -539,7 +539,7 @@ def run_approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_vocabulary(read_parsed_complaints(spark, data_dir), read_stop_words(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB dialect)
 # Independent statements of the deterministic text jobs over the raw tables,
 # used to check them.  The character class lists the Unicode white space
 # characters one by one, since DuckDB's \s covers ASCII white space only.

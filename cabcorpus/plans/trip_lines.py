@@ -211,7 +211,7 @@ def run_infer_trip_line_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_csv_inferred(spark, f"{work}/lines", TRIP_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB dialect)
 
 _DUCK_FIELDS = "string_split(regexp_replace(line, '\\r$', ''), ',')"
 _DUCK_STRICT_TS = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "

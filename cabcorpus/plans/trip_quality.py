@@ -108,7 +108,7 @@ def run_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_trips(read_table(spark, data_dir, "trips"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB dialect)
 
 _DUCK_RULES = """
   NOT (s_ok AND e_ok AND s_ts < e_ts) AS f_time,

@@ -100,7 +100,7 @@ def run_trips_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trips_by_pickup_date(spark, dest)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB dialect)
 
 VENDOR_TRIP_LOOKUP_SQL = """
 SELECT k.trip_id, k.vendor, t.start_datetime, t.end_datetime, t.start_longitude, t.start_latitude,

@@ -328,7 +328,7 @@ def run_busiest_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_pickup_points(read_table(spark, data_dir, "trips"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB dialect)
 # Independent statements of what the trip queries return, over views named
 # after the tables; the tests run them in DuckDB and compare.
 

@@ -186,7 +186,7 @@ def run_streaming_trip_line_ingest(spark: SparkSession, data_dir: str) -> DataFr
     return trips
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB dialect)
 
 def _hourly_trip_windows_sql() -> str:
     from cabcorpus.plans.trips import VALID_TRIPS_SQL

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import text_reference as ref
+import brute_force_text as ref
 from cabcorpus.plans import classifier, complaints
 
 

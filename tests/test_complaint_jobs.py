@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-import text_reference as ref
+import brute_force_text as ref
 from cabcorpus.plans import complaints
 from helpers import assert_same_rows
 

@@ -1,4 +1,4 @@
-"""Each trip job against an independent DuckDB statement of its result,
+"""Each deterministic job against an independent DuckDB statement of its result,
 over the smallest scale and over the table copy with odd rows."""
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_sql_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), duckdb_over(data_dir).execute(sql).df())
