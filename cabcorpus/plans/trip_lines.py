@@ -158,6 +158,25 @@ def upsert_trips(trips: DataFrame, typed_lines: DataFrame) -> DataFrame:
     return untouched.unionByName(winners)
 
 
+def trip_line_corrections(trips: DataFrame, typed_lines: DataFrame) -> DataFrame:
+    """For every trip id held by both the trip table and a delivery: each
+    distinct stored version of its end time and fare next to the delivery's
+    latest line for that id, and the fare change.
+
+    Both sides are reduced before they meet: the delivery to one row per id
+    (its latest line), the table to its distinct (id, end time, fare)
+    versions with a per-task combine, so re-sent copies of a hot id never
+    reach the join one by one.
+    """
+    new = latest_line_per_trip(typed_lines).select(
+        "trip_id", "line_no", F.col("end_datetime").alias("new_end_datetime"), F.col("cost").alias("new_cost"))
+    old = trips.groupBy("trip_id", F.col("end_datetime").alias("old_end_datetime"),
+                        F.col("cost").alias("old_cost")).agg(F.count(F.lit(1)).alias("old_rows"))
+    return old.join(new, "trip_id").select(
+        "trip_id", "line_no", "old_end_datetime", "new_end_datetime", "old_cost", "new_cost", "old_rows",
+        (F.col("new_cost").cast("double") - F.col("old_cost").cast("double")).alias("cost_change"))
+
+
 def hourly_pickup_centroid_from_lines(lines: DataFrame) -> DataFrame:
     """Hourly pickup centroid straight from raw lines: well-formed lines are
     typed (numbers as double), cleaned and averaged; malformed ones skipped."""
@@ -176,6 +195,11 @@ def run_trip_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(rejects.select("line_no", F.lit(False).alias("ok"), "reason")))
 
 
+def run_trip_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = typed_trip_rows(validate_trip_lines(read_table(spark, data_dir, "trip_lines")))
+    return trip_line_corrections(read_table(spark, data_dir, "trips"), typed)
+
+
 def run_hourly_pickup_centroid_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_pickup_centroid_from_lines(read_table(spark, data_dir, "trip_lines"))
 
@@ -251,6 +275,17 @@ SELECT trip_id, start_datetime, end_datetime, start_longitude, start_latitude, e
 FROM win
 """
 
+TRIP_LINE_CORRECTIONS_SQL = f"""
+WITH src AS ({_duck_ok_lines('FLOAT')}),
+win AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY line_no DESC) AS rn
+                                    FROM src) x WHERE rn = 1),
+old AS (SELECT trip_id, end_datetime AS old_end_datetime, cost AS old_cost, count(*) AS old_rows
+        FROM trips GROUP BY 1, 2, 3)
+SELECT o.trip_id, w.line_no, o.old_end_datetime, w.end_datetime AS new_end_datetime, o.old_cost, w.cost AS new_cost,
+       o.old_rows, CAST(w.cost AS DOUBLE) - CAST(o.old_cost AS DOUBLE) AS cost_change
+FROM old o JOIN win w ON o.trip_id = w.trip_id
+"""
+
 FIRST_LINE_PER_TRIP_SQL = f"""
 WITH src AS ({_duck_ok_lines('FLOAT')})
 SELECT trip_id, line_no, start_datetime, end_datetime, start_longitude, start_latitude, end_longitude,

@@ -38,6 +38,7 @@ CASES = {
     "trip_line_validation": (trip_lines.run_trip_line_validation, trip_lines.TRIP_LINE_VALIDATION_SQL),
     "ingest_trip_vendors": (trip_lines.run_ingest_trip_vendors, trip_lines.INGEST_TRIP_VENDORS_SQL),
     "trip_upsert_from_lines": (trip_lines.run_trip_upsert_from_lines, trip_lines.TRIP_UPSERT_FROM_LINES_SQL),
+    "trip_line_corrections": (trip_lines.run_trip_line_corrections, trip_lines.TRIP_LINE_CORRECTIONS_SQL),
     "hourly_pickup_centroid_from_lines": (trip_lines.run_hourly_pickup_centroid_from_lines,
                                           trip_lines.HOURLY_PICKUP_CENTROID_FROM_LINES_SQL),
     "vendor_trip_lookup_broadcast": (trip_tables.run_vendor_trip_lookup_broadcast, trip_tables.VENDOR_TRIP_LOOKUP_SQL),
