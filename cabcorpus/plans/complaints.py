@@ -378,6 +378,17 @@ def complaint_length_by_category(docs: DataFrame) -> DataFrame:
         F.max("words").cast("bigint").alias("max_words"))
 
 
+def monthly_term_trend(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per received month and vocabulary term, the number of valid complaints
+    whose narrative holds the term (tokens matched as in the restriction to
+    the vocabulary, each document counting a term once).  Counts combine in
+    every task; at most one row per (month, term) is shuffled per task."""
+    terms = vocabulary.terms
+    tokens = F.array_distinct(F.filter(split_on_spaces("narrative"), lambda t: t.isin(terms)))
+    return (docs.select(F.substring("received", 1, 7).alias("month"), F.explode(tokens).alias("term"))
+            .groupBy("month", "term").agg(F.count(F.lit(1)).alias("documents")))
+
+
 def monthly_complaints_by_category(docs: DataFrame) -> DataFrame:
     return (docs.select(F.substring("received", 1, 7).alias("month"), "category")
             .groupBy("month", "category").agg(F.count(F.lit(1)).alias("n")))
@@ -531,6 +542,11 @@ def run_complaint_length_by_category(spark: SparkSession, data_dir: str) -> Data
     return complaint_length_by_category(read_parsed_complaints(spark, data_dir))
 
 
+def run_monthly_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = read_parsed_complaints(spark, data_dir)
+    return monthly_term_trend(docs, fit_vocabulary(docs, read_stop_words(spark, data_dir)))
+
+
 def run_monthly_complaints_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_complaints_by_category(read_parsed_complaints(spark, data_dir))
 
@@ -616,3 +632,9 @@ COMPLAINT_LENGTH_BY_CATEGORY_SQL = f"""
     GROUP BY category"""
 MONTHLY_COMPLAINTS_BY_CATEGORY_SQL = f"""
     SELECT substr(received, 1, 7) AS month, category, count(*) AS n FROM ({_DUCK_DOCS}) GROUP BY 1, 2"""
+MONTHLY_TERM_TREND_SQL = f"""
+    SELECT month, t AS term, count(*) AS documents FROM (
+      SELECT DISTINCT d.doc_id, substr(d.received, 1, 7) AS month, p.t
+      FROM ({_DUCK_POSITIONED}) p JOIN ({_DUCK_DOCS}) d USING (doc_id)
+      WHERE p.t IN (SELECT term FROM ({_DUCK_VOCABULARY})))
+    GROUP BY month, t"""

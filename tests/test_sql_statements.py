@@ -67,6 +67,7 @@ CASES = {
     "category_top_terms": (complaints.run_category_top_terms, complaints.CATEGORY_TOP_TERMS_SQL),
     "complaint_length_by_category": (complaints.run_complaint_length_by_category, complaints.COMPLAINT_LENGTH_BY_CATEGORY_SQL),
     "monthly_complaints_by_category": (complaints.run_monthly_complaints_by_category, complaints.MONTHLY_COMPLAINTS_BY_CATEGORY_SQL),
+    "monthly_term_trend": (complaints.run_monthly_term_trend, complaints.MONTHLY_TERM_TREND_SQL),
 }
 
 
