@@ -1,39 +1,24 @@
 """Exact duplicates: a Bloom filter finds the texts that may repeat, and only
 those are shuffled.
 
-The first pass puts the digest of every text into a filter with two bits a
-slot: *seen* and *seen again*.  Tasks fill their own filters; merging keeps a
-slot as seen again if one task saw it twice or two tasks saw it.  The second
-pass asks the filter about every row.  A text that repeats always has all of
-its slots seen again, so rows that the filter clears are unique and pass
-straight through; the others are grouped by their digest, which is exact.  A
-false alarm costs the shuffle of one unique row, never a wrong answer.
-
-The filter takes ``BITS_PER_ROW`` bits a row, up to ``MAX_FILTER_BITS``
-(64 MB), so what the driver gathers and broadcasts has a fixed bound.  Beyond
-about 70 million rows the filter fills up and lets more unique rows into the
-shuffle; the result stays exact.
+The first pass puts the digest of every text into a filter of repeated keys;
+the second asks the filter about every row.  Rows that it clears are unique and
+pass straight through; the others are grouped by their digest, which is exact.
+A false alarm costs the shuffle of one unique row, never a wrong answer.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcorpus.llm.bloom import filter_of
 from cabcorpus.llm.tables import staged
 from cabcorpus.sources.files import read_table
 
-BITS_PER_ROW = 16
-MAX_FILTER_BITS = 2 ** 29
-SEGMENT_BYTES = 2 ** 15
-
 ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -51,81 +36,6 @@ def digest_of(text: Column) -> Column:
     return F.pandas_udf(_digests, "binary")(text.cast("binary"))
 
 
-def _slots(digests: list[bytes], bits: int) -> np.ndarray:
-    """Four slots of the filter for each digest."""
-    words = np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 4)
-    return words & np.uint64(bits - 1)
-
-
-class RepeatFilter:
-    """Slots seen, and slots seen again, as packed bits."""
-
-    def __init__(self, n_bytes: int):
-        self.seen = np.zeros(n_bytes, dtype=np.uint8)
-        self.again = np.zeros(n_bytes, dtype=np.uint8)
-
-    def add(self, slots: np.ndarray) -> None:
-        slot, hits = np.unique(slots, return_counts=True)
-        at, bit = (slot >> np.uint64(3)).astype(np.int64), np.left_shift(1, (slot & np.uint64(7))).astype(np.uint8)
-        repeated = (hits > 1) | (self.seen[at] & bit > 0)
-        np.bitwise_or.at(self.again, at[repeated], bit[repeated])
-        np.bitwise_or.at(self.seen, at, bit)
-
-    def merge(self, seen: np.ndarray, again: np.ndarray) -> None:
-        self.again |= again | (self.seen & seen)
-        self.seen |= seen
-
-
-def _filter_segments(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def fill(batches):
-        own = RepeatFilter(bits // 8)
-        for batch in batches:
-            if batch.num_rows:
-                own.add(_slots(batch.column(0).to_pylist(), bits))
-        size = min(SEGMENT_BYTES, bits // 8)
-        for k in range(bits // 8 // size):
-            seen, again = own.seen[k * size:(k + 1) * size], own.again[k * size:(k + 1) * size]
-            if seen.any():
-                yield pa.RecordBatch.from_pydict({
-                    "segment": pa.array([k], pa.int32()),
-                    "seen": [zlib.compress(seen.tobytes(), 1)], "again": [zlib.compress(again.tobytes(), 1)]})
-    return fill
-
-
-def _merge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged: dict[int, RepeatFilter] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            seen, again = (np.frombuffer(zlib.decompress(row[c]), dtype=np.uint8) for c in ("seen", "again"))
-            merged.setdefault(row["segment"], RepeatFilter(len(seen))).merge(seen, again)
-    for k, part in merged.items():
-        yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()),
-                                          "again": [zlib.compress(part.again.tobytes(), 1)]})
-
-
-def may_repeat(digests: DataFrame, digest: str, n_rows: int) -> Callable[[Column], Column]:
-    """Build the filter over column ``digest`` of ``n_rows`` rows; the returned
-    function tells of a digest column whether the filter takes it for a repeat."""
-    bits = min(MAX_FILTER_BITS, max(2 ** 12, 2 ** (BITS_PER_ROW * max(n_rows, 1) - 1).bit_length()))
-    segments = (digests.select(digest)
-                .mapInArrow(_filter_segments(bits), "segment int, seen binary, again binary")
-                .repartition("segment")
-                .mapInArrow(_merge_segments, "segment int, again binary"))
-    size = min(SEGMENT_BYTES, bits // 8)
-    again = np.zeros(bits // 8, dtype=np.uint8)
-    for row in segments.toLocalIterator():
-        again[row.segment * size:(row.segment + 1) * size] = np.frombuffer(zlib.decompress(row.again), dtype=np.uint8)
-    shared = digests.sparkSession.sparkContext.broadcast(again)
-
-    @F.pandas_udf("boolean")
-    def in_filter(values: pd.Series) -> pd.Series:
-        slots = _slots(list(values), bits)
-        set_bits = shared.value[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
-        return pd.Series(set_bits.all(axis=1))
-
-    return in_filter
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: the id kept for its text, how many rows share the text,
     and whether this row is the one kept.
@@ -137,8 +47,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     digests = staged(docs.select(F.col(id_col).alias("id"), digest_of(F.col(text_col)).alias("digest")),
                      "text-digests")
-    repeats = may_repeat(digests, "digest", digests.count())
-    marked = staged(digests.withColumn("repeats", repeats("digest")), "marked-digests")
+    repeats = filter_of(digests, "digest", digests.count(), repeated=True)
+    marked = staged(digests.withColumn("repeats", repeats(F.col("digest"))), "marked-digests")
     sha = F.lower(F.hex("digest")).alias("text_sha256")
     unique = marked.where(~F.col("repeats")).select(
         F.col("id").alias(id_col), F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
@@ -161,8 +71,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     columns = docs.columns
     digest = "digest of the text"
     with_digest = docs.withColumn(digest, digest_of(docs[text_col]))
-    repeats = may_repeat(with_digest, digest, docs.count())
-    marked = with_digest.withColumn("text may repeat", repeats(digest))
+    repeats = filter_of(with_digest, digest, docs.count(), repeated=True)
+    marked = with_digest.withColumn("text may repeat", repeats(F.col(digest)))
     unique = marked.where("not `text may repeat`").select(*columns)
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
     kept = (marked.where("`text may repeat`").groupBy(digest)
