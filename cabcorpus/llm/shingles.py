@@ -36,8 +36,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _hashes(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of some texts, and where each text's begin."""
+def hashed(data: list[bytes], width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles of some texts in word order, and where each text's begin."""
     joined = np.frombuffer(b"\n".join([b"", *data, b""]), dtype=np.uint8)
     edges = np.flatnonzero(np.diff(joined > 32))  # white space to word and back, in turn
     starts, ends = edges[::2] + 1, edges[1::2] + 1
@@ -51,11 +51,11 @@ def _hashes(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     first, last = np.repeat(offsets[:-1], counts), np.repeat(offsets[1:], counts)
     at = np.arange(len(words))
     total = np.zeros(len(words), dtype=np.uint64)
-    padded = np.concatenate([words, np.zeros(WIDTH, dtype=np.uint64)])
-    for k in range(WIDTH):
+    padded = np.concatenate([words, np.zeros(width, dtype=np.uint64)])
+    for k in range(width):
         total = total * _STEP + np.where(at + k < last, padded[k:k + len(words)], np.uint64(0))
-    whole = (at + WIDTH <= last) | (at == first)
-    return mixed(total[whole]), np.concatenate([[0], np.cumsum(np.where(counts > 0, np.maximum(1, counts - WIDTH + 1), 0))])
+    whole = (at + width <= last) | (at == first)
+    return mixed(total[whole]), np.concatenate([[0], np.cumsum(np.where(counts > 0, np.maximum(1, counts - width + 1), 0))])
 
 
 def shingles(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -65,12 +65,12 @@ def shingles(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]
     for text in texts:
         data = (text or "").lower().encode("utf-8", "replace")
         if group and size + len(data) > _CHUNK_BYTES:
-            yield _hashes(group)
+            yield hashed(group)
             group, size = [], 0
         group.append(data)
         size += len(data)
     if group:
-        yield _hashes(group)
+        yield hashed(group)
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:

@@ -15,8 +15,10 @@ score.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -89,21 +91,26 @@ def fit_sentence_model(texts: list[str], labels: np.ndarray, steps: int = 50, ra
     Features in fewer than ``min_documents`` training documents stay at zero.
     """
     index: dict[str, int] = {}
-    words, sentence_of, document_of = [], [], []
+    words, sentence_of, document_of = array("i"), array("i"), array("i")
     for doc, text in enumerate(texts):
         for part in sentences(text):
             own = {index.setdefault(w, len(index)) for w in part.split()}
             words.extend(own)
-            sentence_of.extend([len(document_of)] * len(own))
+            sentence_of.extend(repeat(len(document_of), len(own)))
             document_of.append(doc)
-    words, sentence_of, document_of = (np.array(x, dtype=np.int32) for x in (words, sentence_of, document_of))
-    slots = [word_slots(w) for w in index]
-    word_of_slot = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
-    slot_ids, slot = np.unique(np.array([s for own in slots for s in own], dtype=np.int64), return_inverse=True)
+    words, sentence_of, document_of = (np.frombuffer(x, dtype=np.int32) for x in (words, sentence_of, document_of))
+    n_words, slots, word_of_slot = len(index), array("i"), array("i")
+    for word, i in index.items():
+        own = word_slots(word)
+        slots.extend(own)
+        word_of_slot.extend(repeat(i, len(own)))
+    del index
+    slot_ids, slot = np.unique(np.frombuffer(slots, dtype=np.int32), return_inverse=True)
+    word_of_slot = np.frombuffer(word_of_slot, dtype=np.int32)
 
     # Documents that hold each feature, counted through the distinct (word, document) pairs.
     pairs = np.unique(words.astype(np.int64) * max(1, len(texts)) + document_of[sentence_of])
-    word_documents = np.bincount(pairs // max(1, len(texts)), minlength=len(slots))
+    word_documents = np.bincount(pairs // max(1, len(texts)), minlength=n_words)
     common = np.bincount(slot, word_documents[word_of_slot], len(slot_ids)) >= min_documents
     kept = common[slot]
     word_of_slot, slot = word_of_slot[kept], slot[kept]
@@ -111,12 +118,12 @@ def fit_sentence_model(texts: list[str], labels: np.ndarray, steps: int = 50, ra
     weights, bias = np.zeros(len(slot_ids)), -5.0
     mean, square = np.zeros(len(slot_ids) + 1), np.zeros(len(slot_ids) + 1)
     for step in range(1, steps + 1):
-        word_weight = np.bincount(word_of_slot, weights[slot], len(slots))
+        word_weight = np.bincount(word_of_slot, weights[slot], n_words)
         z = bias + np.bincount(sentence_of, word_weight[words], len(document_of))
         total = np.bincount(document_of, np.logaddexp(0, z), len(texts))
         pull = np.where(labels == 1, -1.0 / np.expm1(np.clip(total, 1e-6, 50)), 1.0) / max(1, len(texts))
         by_sentence = pull[document_of] * np.exp(-np.logaddexp(0, -z))
-        by_word = np.bincount(words, by_sentence[sentence_of], len(slots))
+        by_word = np.bincount(words, by_sentence[sentence_of], n_words)
         gradient = np.append(np.bincount(slot, by_word[word_of_slot], len(slot_ids)) + penalty * weights, by_sentence.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         change = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
