@@ -1,6 +1,7 @@
 """Find passages of a benchmark in documents, even when slightly edited.
 
-Texts are compared as lower-case words with single spaces.  A benchmark item
+Texts are compared as lower-case words with single spaces, without ASCII
+punctuation.  A benchmark item
 is found where some window of a document is within an edit distance of a fifth
 of the item's length.
 
@@ -13,7 +14,7 @@ of the item's length.
    so a small edit distance becomes a small Hamming distance.
 3. *Hashing.*  A few sampled steps of a walk are a key.  Many samples of several
    walks are compared with those of the items of that size; a window and an
-   item that agree in any sample are a candidate.
+   item that agree in enough of them are a candidate.
 4. *Verification.*  The exact edit distance between the item and the best
    matching part of the text around the window decides.
 
@@ -23,7 +24,6 @@ documents, so any number of items works.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -42,14 +42,17 @@ BLOCK_CHARS = 8_000_000
 
 WALKS = 8
 SAMPLES_PER_WALK = 24
-SAMPLED_STEPS = 5
+SAMPLED_STEPS = 3
+AGREEING = 8
 
-_NOT_WORD = re.compile(r"[\W_]+")
+# ASCII signs and white space part words; letters, digits and all other bytes of UTF-8 belong to them.
+_SIGNS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _GROUP_BYTES = 2 ** 21
 
 
-def normalised(text: str | None) -> str:
-    return _NOT_WORD.sub(" ", (text or "").lower()).strip()
+def normalised(text: str | None) -> bytes:
+    """Lower-case words with single spaces, as UTF-8."""
+    return b" ".join((text or "").lower().encode("utf-8", "replace").translate(_SIGNS_TO_SPACE).split())
 
 
 def edits_to_best_match(item: str, text: str) -> int:
@@ -80,7 +83,7 @@ class SizeClass:
     and the next."""
 
     def __init__(self, power: int, items: np.ndarray, texts: list[bytes]):
-        self.items = items
+        self.items, self.n_items, self.agreeing = items, int(items.max()) + 1, AGREEING
         self.steps = 2 ** (power + 1)  # a walk moves on every other step
         random = np.random.default_rng(power)
         self.moves = random.integers(0, 2, (WALKS, self.steps, 256), dtype=np.int64)
@@ -109,7 +112,7 @@ class SizeClass:
         return np.column_stack(found)
 
     def candidates(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct ``(start, item)`` pairs that agree in a sample."""
+        """Distinct ``(start, item)`` pairs that agree in ``AGREEING`` samples."""
         keys, pairs = self.keys(data, starts), []
         for t in range(keys.shape[1]):
             known = self.sorted_keys[:, t]
@@ -118,15 +121,16 @@ class SizeClass:
             counts = (high - low)[hit]
             rank = np.repeat(low[hit], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             pairs.append(np.column_stack([np.repeat(starts[hit], counts), self.items[self.order[rank, t]]]))
-        return np.unique(np.concatenate(pairs), axis=0)
+        start, item = np.concatenate(pairs).T
+        pair, agreeing = np.unique(start * self.n_items + item, return_counts=True)
+        return np.column_stack(np.divmod(pair[agreeing >= self.agreeing], self.n_items))
 
 
 class ItemIndex:
     """What a task needs to find a block of items."""
 
-    def __init__(self, ids: list, texts: list[str]):
-        self.ids, self.texts = ids, texts
-        data = [t.encode("utf-8", "replace") for t in texts]
+    def __init__(self, ids: list, data: list[bytes]):
+        self.ids, self.texts = ids, [d.decode() for d in data]
         runs, offsets = hashed(data, RUN_WORDS)
         item = np.repeat(np.arange(len(data)), np.diff(offsets))
         # Where each run begins in its item, in bytes.
@@ -134,6 +138,8 @@ class ItemIndex:
                                  for d, n in zip(data, np.diff(offsets))]).astype(np.int64)
         order = np.argsort(runs, kind="stable")
         self.runs, self.run_item, self.run_begin = runs[order], item[order], begins[order]
+        self.maybe_run = np.zeros(2 ** 20, dtype=bool)
+        self.maybe_run[self.runs >> np.uint64(44)] = True
         self.lengths = np.array([len(d) for d in data])
         power = np.frexp(self.lengths)[1] - 1
         self.power = power
@@ -142,10 +148,11 @@ class ItemIndex:
 
     def windows(self, runs: np.ndarray, word_starts: np.ndarray) -> dict[int, np.ndarray]:
         """For each size class, the word starts from which its items could be read."""
-        low, high = np.searchsorted(self.runs, runs, "left"), np.searchsorted(self.runs, runs, "right")
-        hit = np.flatnonzero(high > low)
-        counts = (high - low)[hit]
-        rank = np.repeat(low[hit], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        hit = np.flatnonzero(self.maybe_run[runs >> np.uint64(44)])
+        low, high = np.searchsorted(self.runs, runs[hit], "left"), np.searchsorted(self.runs, runs[hit], "right")
+        hit, low, high = hit[high > low], low[high > low], high[high > low]
+        counts = high - low
+        rank = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         expected = np.repeat(word_starts[hit], counts) - self.run_begin[rank]
         slack = (self.run_begin[rank] * MAX_EDITS).astype(np.int64) + 2
         first = np.searchsorted(word_starts, expected - slack, "left")
@@ -159,9 +166,8 @@ class ItemIndex:
             found[p] = word_starts[np.cumsum(change[:-1]) > 0]
         return found
 
-    def search(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
+    def search(self, data: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """``(text number, item number, edits)`` for each item found in a text."""
-        data = [t.encode("utf-8", "replace") for t in texts]
         runs, offsets = hashed(data, RUN_WORDS)
         text_starts = np.cumsum([0, *(len(d) + 1 for d in data)])
         joined = b" ".join([*data, bytes(max(c.steps for c in self.classes.values()) + 1)])
@@ -190,7 +196,7 @@ class ItemIndex:
         return ((text, item, edits) for (text, item), edits in sorted(best.items()))
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple[list, list[str]]]:
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple[list, list[bytes]]]:
     ids, texts, size = [], [], 0
     for row in benchmark.select(item_col, text_col).toLocalIterator():
         text = normalised(row[1])
