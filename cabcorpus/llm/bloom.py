@@ -3,7 +3,7 @@
 A filter has two bits a slot: *seen* and *seen again*.  Tasks fill their own
 filters; merging keeps a slot as seen again if one task saw it twice or two
 tasks saw it.  Keys are byte strings that are already evenly spread (digests);
-their first 16 bytes name four slots.  A filter never misses a key, and now
+their first 16 bytes name four slots.  Evenly spread 64-bit numbers are keys too.  A filter never misses a key, and now
 and then takes a foreign key for one of its own, so it may only decide what
 needs no closer look.
 
@@ -24,13 +24,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcorpus.llm.shingles import mixed
+
 BITS_PER_ROW = 16
 MAX_FILTER_BITS = 2 ** 29
 SEGMENT_BYTES = 2 ** 15
 
 
-def _slots(keys: Sequence[bytes], bits: int) -> np.ndarray:
-    words = np.frombuffer(b"".join(k[:16] for k in keys), dtype="<u4").reshape(-1, 4)
+def _slots(keys: Sequence[bytes] | np.ndarray, bits: int) -> np.ndarray:
+    if isinstance(keys, np.ndarray):  # evenly spread 64-bit numbers
+        words = np.column_stack([keys, mixed(keys)]).view("<u4")
+    else:
+        words = np.frombuffer(b"".join(k[:16] for k in keys), dtype="<u4").reshape(-1, 4)
     return words & np.uint32(bits - 1)
 
 
@@ -59,7 +64,7 @@ class KeyFilter:
     def __init__(self, bits: Broadcast):
         self.bits = bits
 
-    def contains(self, keys: Sequence[bytes]) -> np.ndarray:
+    def contains(self, keys: Sequence[bytes] | np.ndarray) -> np.ndarray:
         table = self.bits.value
         slots = _slots(keys, 8 * len(table))
         return (table[(slots >> 3).astype(np.int64)] >> (slots & 7).astype(np.uint8) & 1).all(axis=1)
@@ -76,7 +81,9 @@ def _fill(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
         own = _Counts(bits // 8)
         for batch in batches:
             if batch.num_rows:
-                own.add(_slots(batch.column(0).to_pylist(), bits))
+                keys = batch.column(0)
+                numbers = pa.types.is_int64(keys.type)
+                own.add(_slots(keys.to_numpy().view(np.uint64) if numbers else keys.to_pylist(), bits))
         size = min(SEGMENT_BYTES, bits // 8)
         for k in range(bits // 8 // size):
             seen, again = own.seen[k * size:(k + 1) * size], own.again[k * size:(k + 1) * size]
@@ -100,7 +107,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def filter_of(keys: DataFrame, key: str, n_rows: int, repeated: bool = False) -> KeyFilter:
-    """A filter of the binary column ``key`` of ``keys``, which has ``n_rows``
+    """A filter of the binary or bigint column ``key`` of ``keys``, which has ``n_rows``
     rows: of all its keys, or of those that occur in several rows."""
     bits = min(MAX_FILTER_BITS, max(2 ** 12, 2 ** (BITS_PER_ROW * max(n_rows, 1) - 1).bit_length()))
     schema = "segment int, seen binary, again binary"

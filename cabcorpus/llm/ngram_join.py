@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cabcorpus.llm.bloom import KeyFilter, filter_of, without_ids
 from cabcorpus.llm.components import connected_components
 from cabcorpus.llm.links import shared_buckets, verified_links
-from cabcorpus.llm.shingles import SIMILARITY, min_hashes, set_key, shingle_sets
+from cabcorpus.llm.shingles import SIMILARITY, set_key, shingle_sets, sketches
 from cabcorpus.llm.tables import list_column, staged
 from cabcorpus.sources.files import read_table
 
@@ -46,9 +46,9 @@ def _sketches(n_hashes: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, hashes = [], [np.empty(0, np.uint64)]
-            for own in shingle_sets(batch.column(1).to_pylist()):
-                keys.append(set_key(own))
-                hashes.append(min_hashes(own, n_hashes))
+            for key, own in sketches(batch.column(1).to_pylist(), n_hashes):
+                keys.append(key)
+                hashes.append(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.binary()),
                  list_column(np.concatenate(hashes).view(np.int64), np.arange(len(keys) + 1) * n_hashes, pa.int64())],
@@ -105,9 +105,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     runs = runs_for(recall, similarity, MAX_DEPTH)
-    sketches = staged(texts.mapInArrow(_sketches(runs * MAX_DEPTH), f"id {kind}, node binary, hashes array<bigint>"),
+    documents = staged(texts.mapInArrow(_sketches(runs * MAX_DEPTH), f"id {kind}, node binary, hashes array<bigint>"),
                       "shingle-sketches")
-    classes = staged(sketches.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("size"),
+    classes = staged(documents.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("size"),
                                                   F.first("hashes").alias("hashes")), "shingle-sets")
     members = shared_buckets(chosen_paths(classes.where("first_id is not null"), runs, MAX_DEPTH, SMALL_BUCKET))
 
@@ -129,7 +129,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(links.groupBy("node").agg(F.sum("n_links").alias("linked")), "node", "left")
         .select("node", F.coalesce("class_id", "first_id").alias("class_id"),
                 (F.col("size") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")), "document-classes")
-    return sketches.select("id", "node").join(labels, "node").select(F.col("id").alias(id_col), "class_id", "n_links")
+    return documents.select("id", "node").join(labels, "node").select(F.col("id").alias(id_col), "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

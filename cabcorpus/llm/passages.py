@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cabcorpus.llm.bloom import KeyFilter, filter_of
 from cabcorpus.llm.components import connected_components
 from cabcorpus.llm.links import shared_buckets, verified_links
-from cabcorpus.llm.shingles import SIMILARITY, min_hashes, mixed, set_key, shingle_sets
+from cabcorpus.llm.shingles import SIMILARITY, set_key, shingle_sets, sketches
 from cabcorpus.llm.tables import list_column, staged
 from cabcorpus.sources.files import read_table
 
@@ -56,10 +56,9 @@ def _sketches(bands: int, rows: int, min_words: int):
         for batch in batches:
             owners, numbers, lines = _batch_passages(batch, min_words)
             keys, band_keys = [], [np.empty(0, np.uint64)]
-            for own in shingle_sets(lines):
-                keys.append(set_key(own))
-                hashes = min_hashes(own, bands * rows).reshape(bands, rows)
-                band_keys.append(mixed((mixed(hashes) * factors).sum(axis=1, dtype=np.uint64)))
+            for key, hashes in sketches(lines, bands * rows):
+                keys.append(key)
+                band_keys.append((hashes.reshape(bands, rows) * factors).sum(axis=1, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(numbers, pa.int32()),
                  pa.array([len(line) for line in lines], pa.int32()), pa.array(keys, pa.binary()),
@@ -102,10 +101,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     bands, rows = tune_bands(similarity, RECALL, MAX_HASHES)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = staged(texts.mapInArrow(
+    found = staged(texts.mapInArrow(
         _sketches(bands, rows, min_words),
         f"id {kind}, passage_no int, n_chars int, node binary, bands array<bigint>"), "passage-sketches")
-    classes = staged(sketches.groupBy("node").agg(F.min(F.struct("id", "passage_no")).alias("first"),
+    classes = staged(found.groupBy("node").agg(F.min(F.struct("id", "passage_no")).alias("first"),
                                                   F.count("*").alias("size"), F.first("bands").alias("bands")), "passage-sets")
     members = shared_buckets(classes.select("node", F.posexplode("bands"))
                              .select("node", F.xxhash64("pos", "col").alias("bucket")))
@@ -125,7 +124,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     clusters = staged(repeated.groupBy("component").agg(F.min("first").alias("first"), F.sum("size").alias("cluster_size")),
                       "passage-clusters")
     named = staged(repeated.select("node", "component").join(clusters, "component").drop("component"), "named-passages")
-    return sketches.drop("bands").join(named, "node").select(
+    return found.drop("bands").join(named, "node").select(
         F.col("id").alias(id_col), "passage_no", "n_chars", F.col("first.id").alias("first_doc_id"),
         F.col("first.passage_no").alias("first_passage_no"), "cluster_size",
         (~F.struct("id", "passage_no").eqNullSafe(F.col("first"))).alias("removed"))

@@ -22,7 +22,7 @@ _CHUNK_BYTES = 2 ** 21
 
 
 @lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number modulo 2**64, and their inverses."""
     def run(base: int) -> np.ndarray:
         return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, dtype=np.uint64)]))
@@ -41,7 +41,7 @@ def hashed(data: list[bytes], width: int = WIDTH) -> tuple[np.ndarray, np.ndarra
     joined = np.frombuffer(b"\n".join([b"", *data, b""]), dtype=np.uint8)
     edges = np.flatnonzero(np.diff(joined > 32))  # white space to word and back, in turn
     starts, ends = edges[::2] + 1, edges[1::2] + 1
-    power, inverse = _powers(max(_CHUNK_BYTES * 2, 2 ** int(len(joined)).bit_length()))
+    power, inverse = powers(max(_CHUNK_BYTES * 2, 2 ** int(len(joined)).bit_length()))
     sums = np.cumsum((joined + np.uint64(1)) * power[:len(joined)])
     words = mixed((sums[ends - 1] - sums[starts - 1]) * inverse[starts])
 
@@ -73,27 +73,39 @@ def shingles(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield hashed(group)
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    own = np.sort(hashes)
+    return own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
+
+
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for hashes, offsets in shingles(texts):
         for a, b in zip(offsets[:-1], offsets[1:]):
-            own = np.sort(hashes[a:b])
-            yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
+            yield distinct(hashes[a:b])
 
 
-def set_key(distinct: np.ndarray) -> bytes:
+def set_key(elements: np.ndarray) -> bytes:
     """16 bytes that two texts share exactly if their shingle sets are equal."""
-    return blake2b(distinct.tobytes(), digest_size=16).digest()
+    return blake2b(elements.tobytes(), digest_size=16).digest()
 
 
-def min_hashes(distinct: np.ndarray, n: int, seed: int = 1) -> np.ndarray:
-    """``n`` sampled shingles: for each of ``n`` random orders of all shingles,
-    the first one in the set.  Two sets agree on one with a probability equal
-    to their Jaccard similarity.  An empty set gets zeros."""
-    if not len(distinct):
-        return np.zeros(n, dtype=np.uint64)
+def sketches(texts: list[str | None], n: int, seed: int = 1) -> Iterator[tuple[bytes, np.ndarray]]:
+    """The set key and ``n`` min-hashes of each text.
+
+    A min-hash is a sampled shingle: for a random order of all shingles, the
+    first one in the set.  Two sets agree on one with a probability equal to
+    their Jaccard similarity.  A blank text gets zeros.
+    """
     factors, shifts = _orders(n, seed)
-    return np.array([(mixed_once(distinct ^ s) * f).min() for f, s in zip(factors, shifts)], dtype=np.uint64)
+    for hashes, offsets in shingles(texts):
+        filled = np.flatnonzero(np.diff(offsets))
+        lowest = np.zeros((len(offsets) - 1, n), dtype=np.uint64)
+        if len(filled):
+            for k in range(n):
+                lowest[filled, k] = np.minimum.reduceat(mixed_once(hashes ^ shifts[k]) * factors[k], offsets[filled])
+        for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
+            yield set_key(distinct(hashes[a:b])), lowest[i]
 
 
 def mixed_once(h: np.ndarray) -> np.ndarray:
