@@ -10,19 +10,3 @@ def as_column(col: str | Column) -> Column:
     """Accept a column name or a Column."""
     return F.col(col) if isinstance(col, str) else col
 
-
-def is_finite_number(col: str | Column) -> Column:
-    """Non-null and not NaN.  Spark orders NaN above every number, so range
-    tests alone would let NaN through."""
-    c = as_column(col)
-    return c.isNotNull() & ~F.isnan(c)
-
-
-def strictly_between(col: str | Column, low: float, high: float) -> Column:
-    """``low < col < high`` with open bounds (``between`` is inclusive).
-
-    Bare comparisons on the stored column reach the Parquet reader as pushed
-    filters.
-    """
-    c = as_column(col)
-    return (c > F.lit(low)) & (c < F.lit(high))

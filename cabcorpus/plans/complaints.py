@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cabcorpus.functions.columns import as_column
 from cabcorpus.functions.text import clean_tokens, count_words, split_on_spaces, unit_hash
 from cabcorpus.operators.relational import top_k_global, top_ranked_per_group
-from cabcorpus.sources.files import read_table, spread_over_cores
+from cabcorpus.sources.files import read_table
 
 DEFAULT_VOCABULARY_SIZE = 200
 DATE_PREFIX = "201"
@@ -178,14 +178,15 @@ def with_term_counts(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame
     row's own stage, so no shuffle by (document, term) is needed.
     """
     counter = CountVectorizerModel.from_vocabulary(vocabulary.terms, inputCol="tokens", outputCol="_counts")
-    dense = vector_to_array("_counts")
-    positions = F.sequence(F.lit(0), F.lit(vocabulary.size - 1))
-    present = F.filter(positions, lambda i: dense[i] > 0)
+    # One pass over the positions: the array is converted once, outside the lambdas.
+    positioned = F.transform(vector_to_array("_counts"),
+                             lambda n, i: F.struct(i.alias("idx"), n.cast("bigint").alias("n")))
     return (counter.transform(restricted)
             .withColumn("_len", F.size("tokens"))
-            .withColumn("_idx", present)
-            .withColumn("_n", F.transform(present, lambda i: dense[i].cast("bigint")))
-            .drop("_counts"))
+            .withColumn("_present", F.filter(positioned, lambda p: p["n"] > 0))
+            .withColumn("_idx", F.col("_present.idx"))
+            .withColumn("_n", F.col("_present.n"))
+            .drop("_counts", "_present"))
 
 
 def _term_rows(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -343,11 +344,14 @@ def class_distribution(split: DataFrame) -> DataFrame:
 
 
 def distinct_test_set(split: DataFrame) -> DataFrame:
-    """Distinct test (label, indices, values) rows equal to no training row."""
+    """Distinct test (label, indices, values) rows equal to no training row.
+
+    One aggregate over both parts: equal vectors combine in each task before
+    the shuffle, so a vector that many short complaints share is no hot key.
+    """
     cols = ["label", "indices", "values"]
-    test = split.where(F.col("split") == "test").select(*cols)
-    train = split.where(F.col("split") == "train").select(*cols)
-    return test.subtract(train)
+    return (split.groupBy(*cols).agg(F.max(F.col("split") == "train").alias("trained_on"))
+            .where(~F.col("trained_on")).select(*cols))
 
 
 # ---------------------------------------------------------------- corpus reports
@@ -429,9 +433,7 @@ def approximate_vocabulary(docs: DataFrame, stop_words: list[str], k: int = DEFA
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 def read_parsed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed complaints of a folder of tables, spread over the cluster's
-    cores when the line table comes in fewer splits (text work is CPU-bound)."""
-    return parse_complaints(spread_over_cores(read_table(spark, data_dir, "complaint_lines"), "line_no"))
+    return parse_complaints(read_table(spark, data_dir, "complaint_lines"))
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -16,6 +16,7 @@ The bare range comparisons reach the Parquet reader as pushed filters.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cabcorpus.functions.datetime import duration_minutes, hour_of_day, parse_strict_datetime
@@ -221,6 +222,19 @@ def vendor_trip_summary(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
+def vendor_daily_share(trips: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Each vendor's share of the trips and fares of a pickup date.
+
+    The window runs over one row per date and vendor, never over trips.
+    """
+    daily = trip_vendor_pairs(trips, vendors).groupBy("pickup_date", "vendor").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("cost").alias("total_cost"))
+    date = Window.partitionBy("pickup_date")
+    return daily.select("pickup_date", "vendor", "trips", "total_cost",
+                        (F.col("trips") / F.sum("trips").over(date)).alias("trip_share"),
+                        (F.col("total_cost") / F.sum("total_cost").over(date)).alias("cost_share"))
+
+
 def hourly_pickup_centroid_by_vendor(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     pairs = trip_vendor_pairs(trips, vendors)
     return grouped_mean(pairs, ["vendor", "hour"], {"longitude": "start_lon", "latitude": "start_lat"},
@@ -311,6 +325,10 @@ def run_vendor_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_trip_summary(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_vendors"))
 
 
+def run_vendor_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor_daily_share(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_vendors"))
+
+
 def run_hourly_pickup_centroid_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_pickup_centroid_by_vendor(read_table(spark, data_dir, "trips"),
                                             read_table(spark, data_dir, "trip_vendors"))
@@ -444,6 +462,13 @@ SELECT vendor, count(*) AS trips, sum(cost_d) AS total_cost, avg(distance_km) AS
 FROM ({_PAIRS_SQL}) p GROUP BY vendor
 """
 
+VENDOR_DAILY_SHARE_SQL = f"""
+SELECT pickup_date, vendor, count(*) AS trips, sum(cost_d) AS total_cost,
+       count(*) / sum(count(*)) OVER (PARTITION BY pickup_date) AS trip_share,
+       sum(cost_d) / sum(sum(cost_d)) OVER (PARTITION BY pickup_date) AS cost_share
+FROM ({_PAIRS_SQL}) p GROUP BY pickup_date, vendor
+"""
+
 HOURLY_PICKUP_CENTROID_BY_VENDOR_SQL = f"""
 SELECT vendor, CAST(hour AS INTEGER) AS hour, count(*) AS trips, avg(start_lon) AS longitude, avg(start_lat) AS latitude
 FROM ({_PAIRS_SQL}) p GROUP BY vendor, hour

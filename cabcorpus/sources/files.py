@@ -61,18 +61,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
     return path
 
-
-def spread_over_cores(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` only when it arrives in fewer splits
-    than the cluster has cores.
-
-    A few large files (or one row group) would otherwise run every per-row
-    step of a CPU-heavy job in a handful of tasks.  Large inputs already come
-    in many splits and pass through untouched, so they pay no shuffle.  The
-    split count is known at planning time; no job runs.  Partitioning by a
-    key, not round-robin, keeps a re-run task's rows the same.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)

@@ -44,14 +44,20 @@ def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, glob:
     return reader.parquet(folder)
 
 
+# Files in one micro-batch, so that a large backlog is taken in parts.
+MAX_FILES_PER_TRIGGER = 1_000
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables, read as a stream.
 
-    The schema is taken from the table once, so the stream never infers it.
+    The table may be one file or a folder of part files.  A file stream only
+    takes a folder or a pattern, so the path is written as a pattern that
+    matches the table alone.  The schema is taken from the table once.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return stream_parquet(spark, data_dir, schema, glob=f"{name}.parquet",
+    path = table_path(data_dir, name)
+    return stream_parquet(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema,
                           max_files_per_trigger=max_files_per_trigger)
 
 

@@ -23,6 +23,7 @@ CASES = {
     "trip_speed_outliers": (trips.run_trip_speed_outliers, trips.TRIP_SPEED_OUTLIERS_SQL),
     "hourly_trip_stats": (trips.run_hourly_trip_stats, trips.HOURLY_TRIP_STATS_SQL),
     "fare_per_km_by_hour": (trips.run_fare_per_km_by_hour, trips.FARE_PER_KM_BY_HOUR_SQL),
+    "vendor_daily_share": (trips.run_vendor_daily_share, trips.VENDOR_DAILY_SHARE_SQL),
     "vendor_trip_summary": (trips.run_vendor_trip_summary, trips.VENDOR_TRIP_SUMMARY_SQL),
     "hourly_pickup_centroid_by_vendor": (trips.run_hourly_pickup_centroid_by_vendor,
                                          trips.HOURLY_PICKUP_CENTROID_BY_VENDOR_SQL),

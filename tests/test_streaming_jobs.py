@@ -71,3 +71,20 @@ def test_streaming_scoring_matches_batch_scoring(spark, small_dir):
     known = set(classifier.fitted_classifier(spark, small_dir).classifier.features.labels.categories)
     for row in scores.where(F.col("prediction").isNotNull()).collect():
         assert row.predicted_category in known
+
+
+@pytest.mark.parametrize("job, columns", [
+    (streaming_trips.run_streaming_hourly_pickup_centroid, ["hour"]),
+    (streaming_trips.run_streaming_trip_dedup, ["trip_id"]),
+    (streaming_trips.run_streaming_longest_trip_per_vendor, ["vendor"]),
+    (streaming_trips.run_streaming_trip_line_ingest, ["trip_id"]),
+    (streaming_trips.run_hourly_trip_windows, None),
+    (streaming_complaints.run_streaming_complaint_word_counts, ["term", "n"]),
+])
+def test_a_table_of_part_files_streams_like_a_single_file(spark, small_dir, scratch_dir, job, columns):
+    for name in ("trips", "trip_vendors", "trip_lines", "complaint_lines", "stop_words"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    single, parts = job(spark, small_dir), job(spark, scratch_dir)
+    columns = columns or single.columns[:1]
+    rows = sorted(map(str, single.select(*columns).collect()))
+    assert rows and rows == sorted(map(str, parts.select(*columns).collect()))
