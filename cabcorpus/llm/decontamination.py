@@ -47,7 +47,7 @@ AGREEING = 8
 
 # ASCII signs and white space part words; letters, digits and all other bytes of UTF-8 belong to them.
 _SIGNS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-_GROUP_BYTES = 2 ** 21
+_GROUP_BYTES = 2 ** 19
 
 
 def normalised(text: str | None) -> bytes:

@@ -37,7 +37,7 @@ LENGTH = 50
 ANCHOR_BYTES = 20
 PLACES = LENGTH - ANCHOR_BYTES + 1  # where an anchor can lie in a string
 
-_GROUP_BYTES = 2 ** 20
+_GROUP_BYTES = 2 ** 18
 _SORTED_CONTEXTS = 50_000
 
 

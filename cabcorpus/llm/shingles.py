@@ -18,7 +18,7 @@ SIMILARITY = 0.8
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_CHUNK_BYTES = 2 ** 21
+_CHUNK_BYTES = 2 ** 19
 
 
 @lru_cache(maxsize=1)
