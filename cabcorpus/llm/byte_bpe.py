@@ -115,8 +115,10 @@ def _encode_batches(content: bytes, text_col: str, finish: Callable) -> Callable
         words = vocabulary(content)
         for batch in batches:
             at = batch.schema.names.index(text_col)
-            ids = [words.encode(t or "") for t in batch.column(at).to_pylist()]
-            yield finish(batch, at, ids, words)
+            # In small parts: a batch's texts and ids are never held twice.
+            for part in (batch.slice(start, 500) for start in range(0, batch.num_rows, 500)):
+                ids = [words.encode(t or "") for t in part.column(at).to_pylist()]
+                yield finish(part, at, ids, words)
     return encode
 
 
