@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,17 +22,9 @@ def strip_non_letters(token: str | Column) -> Column:
     return F.regexp_replace(as_column(token), NON_LETTERS_REGEX, "")
 
 
-def clean_tokens(text: str | Column, stop_words: Sequence[str]) -> Column:
-    """Space-split tokens with non-letters stripped, minus the stop words.
-
-    The stop list becomes a hash-set membership test inside generated code;
-    include the empty string in it to drop empty tokens.
-    """
-    words = list(stop_words)
-    stripped = F.transform(split_on_spaces(text), strip_non_letters)
-    if not words:
-        return stripped
-    return F.filter(stripped, lambda t: ~t.isin(words))
+def clean_tokens(text: str | Column) -> Column:
+    """Space-split tokens with non-letters stripped; some may be left empty."""
+    return F.transform(split_on_spaces(text), strip_non_letters)
 
 
 def count_words(text: str | Column) -> Column:

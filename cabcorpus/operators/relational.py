@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcorpus.functions.columns import as_column
+from cabcorpus.session import new_work_dir
+from cabcorpus.sources.files import write_parquet
 
 # Largest side, in rows, that we ever copy to every executor.
 DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
@@ -69,17 +71,21 @@ def top_k_global(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
     return top.withColumn(rank_col, F.row_number().over(w))
 
 
-def broadcast_if_bounded(df: DataFrame, row_bound: int | None,
-                         limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is provably small.
+def number_in_order(df: DataFrame, order: Sequence[Column], position_col: str) -> DataFrame:
+    """Add each row's 0-based place in a total ``order``.
 
-    ``row_bound`` is a bound known from how ``df`` was built (a ``limit(n)``,
-    a fixed-size vocabulary ...).  Without such a bound the side is left to the
-    planner and to adaptive execution, which only broadcasts after measuring.
+    The rows are written in range partitions; a row's place is the size of the
+    ranges before its own plus its place in it.  No task sees all rows.
     """
-    if row_bound is not None and row_bound <= limit:
-        return F.broadcast(df)
-    return df
+    spark = df.sparkSession
+    ranges = spark.read.parquet(write_parquet(
+        df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), new_work_dir(spark, "ranges")))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_range", (F.sum("_size").over(before) - F.col("_size")).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return (ranges.withColumn("_place", place).join(F.broadcast(offsets), "_range")
+            .select(*df.columns, (F.col("_offset") + F.col("_place")).alias(position_col)))
 
 
 def count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -87,18 +93,6 @@ def count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_with_checked_side(large: DataFrame, small: DataFrame, on, how: str = "inner",
-                           limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``small`` only after checking it has <= ``limit`` rows.
-
-    The check stops after ``limit + 1`` rows.  Beyond the limit the join is
-    left to the planner (shuffle join, with adaptive skew handling).
-    """
-    if count_at_most(small, limit):
-        small = F.broadcast(small)
-    return large.join(small, on, how)
-
-
 def join_sort_merge(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
     """Equi-join forced to sort-merge by a per-query hint: both sides are
     shuffled and sorted on the key, nothing is broadcast, and no session
@@ -119,8 +113,3 @@ def join_broadcast(small: DataFrame, large: DataFrame, on, how: str = "inner",
     if row_bound is not None and row_bound > DEFAULT_BROADCAST_ROW_LIMIT:
         raise ValueError(f"a side of up to {row_bound} rows is too large to broadcast")
     return F.broadcast(small).join(large, on, how)
-
-
-def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` that occur nowhere in ``right`` (all columns)."""
-    return left.subtract(right)

@@ -9,9 +9,8 @@ checkpoint folder; each pass then reads that short lineage instead of
 recomputing the text pipeline from the raw lines, and a lost executor only
 re-reads its table blocks.
 
-Sparse ``(size, indices, values)`` rows become dense ML vectors through SQL
-array expressions (no Python on the hot path); the perceptron works on
-dense blocks of rows anyway.
+Features are sparse ML vectors, built by JVM transformers in time linear in the
+document's length; the trainer makes its own dense blocks of them.
 """
 
 from __future__ import annotations
@@ -26,16 +25,14 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcorpus.functions.columns import as_column
 from cabcorpus.functions.text import split_on_spaces, unit_hash
 from cabcorpus.plans.complaints import (DEFAULT_VOCABULARY_SIZE, ComplaintFeatures, LabelIndex, TfidfModel,
-                                        Vocabulary, fit_features, labelled_vectors, read_parsed_complaints,
-                                        read_stop_words, train_test_split)
+                                        Vocabulary, fit_features, read_parsed_complaints, read_stop_words,
+                                        restrict_to_vocabulary, train_test_split)
 from cabcorpus.session import new_work_dir
 from cabcorpus.sources.files import write_parquet
 
@@ -48,11 +45,30 @@ TRAIN_FRACTION = 0.7
 VOCABULARY_SWEEP = (150, 200)
 
 
-def dense_features(size: int, indices: str | Column = "indices", values: str | Column = "values") -> Column:
-    """An ML dense vector of width ``size`` from sparse index/value arrays."""
-    entries = F.map_from_arrays(as_column(indices), as_column(values))
-    positions = F.sequence(F.lit(0), F.lit(size - 1))
-    return array_to_vector(F.transform(positions, lambda i: F.coalesce(entries[i], F.lit(0.0))))
+def with_tfidf_features(restricted: DataFrame, tfidf: TfidfModel) -> DataFrame:
+    """Add the TF-IDF ``features`` vector of each row's ``tokens``.
+
+    Three JVM transformers: term counts over the fixed vocabulary, division by
+    the token count (L1 norm, since every token is a vocabulary term), then the
+    IDF weights.
+    """
+    terms = tfidf.vocabulary.columns
+    stages = PipelineModel([
+        CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="_counts"),
+        Normalizer(p=1.0, inputCol="_counts", outputCol="_tf"),
+        ElementwiseProduct(scalingVec=Vectors.dense([tfidf.idf.get(t, 0.0) for t in terms]), inputCol="_tf",
+                           outputCol="features"),
+    ])
+    return stages.transform(restricted).drop("_counts", "_tf")
+
+
+def labelled_features(docs: DataFrame, features: ComplaintFeatures) -> DataFrame:
+    """``(doc_id, label, features)`` for each document with a vocabulary token
+    and a known category."""
+    restricted = restrict_to_vocabulary(docs, features.vocabulary)
+    return (with_tfidf_features(restricted, features.tfidf)
+            .join(features.labels.table.select("category", "label"), "category")
+            .select("doc_id", "label", "features"))
 
 
 def layer_sizes(width: int, num_classes: int) -> list[int]:
@@ -70,10 +86,6 @@ def validate_layers(layers: list[int], width: int, num_classes: int) -> None:
         raise ValueError(f"output layer has {layers[-1]} units but there are {num_classes} labels")
 
 
-def with_features(vectors: DataFrame, width: int) -> DataFrame:
-    return vectors.withColumn("features", dense_features(width))
-
-
 @dataclass
 class ComplaintClassifier:
     """Fitted feature stages (vocabulary, IDF, labels) and the network."""
@@ -81,30 +93,9 @@ class ComplaintClassifier:
     features: ComplaintFeatures
     model: MultilayerPerceptronClassificationModel
 
-    @property
-    def width(self) -> int:
-        return self.features.vocabulary.size
-
     def predict_vectors(self, vectors: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows carrying ``size/indices/values``."""
-        return self.model.transform(with_features(vectors, self.width)).drop("features", "rawPrediction",
-                                                                             "probability")
-
-    def token_features(self, restricted: DataFrame) -> DataFrame:
-        """Add the TF-IDF ``features`` vector of each row's ``tokens``.
-
-        Three JVM transformers, linear in the document length: term counts
-        over the fixed vocabulary, division by the token count (L1 norm,
-        since every token is a vocabulary term), then the IDF weights.
-        """
-        terms = self.features.vocabulary.terms
-        idf = Vectors.dense([self.features.tfidf.idf.get(t, 0.0) for t in terms])
-        stages = PipelineModel([
-            CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="_counts"),
-            Normalizer(p=1.0, inputCol="_counts", outputCol="_tf"),
-            ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="features"),
-        ])
-        return stages.transform(restricted).drop("_counts", "_tf")
+        """Replace ``features`` by ``prediction``."""
+        return self.model.transform(vectors).drop("features", "rawPrediction", "probability")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per parsed complaint: its in-vocabulary tokens, the
@@ -112,10 +103,14 @@ class ComplaintClassifier:
         terms = self.features.vocabulary.terms
         tokens = F.filter(split_on_spaces("narrative"), lambda t: t.isin(terms))
         restricted = docs.select("doc_id", "category", tokens.alias("tokens"))
-        scored = self.model.transform(self.token_features(restricted))
+        scored = self.model.transform(with_tfidf_features(restricted, self.features.tfidf))
         prediction = F.when(F.size("tokens") > 0, F.col("prediction"))
-        return scored.select("doc_id", "tokens", prediction.alias("prediction")).withColumn(
-            "predicted_category", self.features.labels.category_of()[F.col("prediction")])
+        # One row for each output unit of the network.
+        categories = F.broadcast(self.features.labels.table.select(
+            F.col("label").alias("prediction"), F.col("category").alias("predicted_category")))
+        return (scored.select("doc_id", "tokens", prediction.alias("prediction"))
+                .join(categories, "prediction", "left")
+                .select("doc_id", "tokens", "prediction", "predicted_category"))
 
     def save(self, path: str) -> str:
         """Write the network and the feature stages beneath ``path``."""
@@ -126,9 +121,8 @@ class ComplaintClassifier:
             "idf": self.features.tfidf.idf,
             "doc_freq": self.features.tfidf.doc_freq,
             "n_docs": self.features.tfidf.n_docs,
-            "categories": self.features.labels.categories,
-            "category_docs": self.features.labels.counts,
         }
+        write_parquet(self.features.labels.table, f"{path}/labels")
         spark.createDataFrame([(json.dumps(stages),)], "stages string").coalesce(1).write.parquet(
             f"{path}/feature_stages")
         return path
@@ -138,7 +132,7 @@ class ComplaintClassifier:
         stages = json.loads(spark.read.parquet(f"{path}/feature_stages").first().stages)
         vocabulary = Vocabulary(stages["terms"])
         tfidf = TfidfModel(vocabulary, stages["idf"], stages["doc_freq"], stages["n_docs"])
-        labels = LabelIndex(stages["categories"], stages["category_docs"])
+        labels = LabelIndex(spark.read.parquet(f"{path}/labels"))
         model = MultilayerPerceptronClassificationModel.load(f"{path}/network")
         return ComplaintClassifier(ComplaintFeatures(tfidf, labels), model)
 
@@ -147,21 +141,21 @@ def write_training_table(spark: SparkSession, split: DataFrame, purpose: str) ->
     """Persist labelled, split vectors as a table and read it back: the
     lineage the optimiser iterates over starts at these files."""
     dest = f"{new_work_dir(spark, purpose)}/vectors"
-    write_parquet(split.select("doc_id", "label", "size", "indices", "values", "split"), dest)
+    write_parquet(split.select("doc_id", "label", "features", "split"), dest)
     return spark.read.parquet(dest)
 
 
 def fit_network(train: DataFrame, width: int, num_classes: int, layers: list[int] | None = None,
                 max_iter: int = MAX_ITERATIONS, seed: int = SEED, block_size: int = BLOCK_SIZE,
-                cache: bool = True) -> MultilayerPerceptronClassificationModel:
-    """Fit the perceptron on rows with ``label`` and sparse arrays.
+                cache: bool = False) -> MultilayerPerceptronClassificationModel:
+    """Fit the perceptron on rows with ``label`` and ``features``.
 
-    With ``cache`` the dense training rows are kept in executor memory
-    (spilling to disk) across the optimiser's passes and released after.
+    The trainer keeps its own blocks of rows in memory across its passes;
+    ``cache`` also keeps the rows themselves (spilling to disk) while it runs.
     """
     layers = layers or layer_sizes(width, num_classes)
     validate_layers(layers, width, num_classes)
-    rows = with_features(train, width).select("label", "features")
+    rows = train.select("label", "features")
     if cache:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -190,18 +184,28 @@ class ClassifierRun:
     predictions: DataFrame
     accuracy: float
 
+    def save(self, path: str) -> str:
+        """Write the fitted stages beneath ``path``, and how well they did on
+        the test part as the one-row table ``metrics``."""
+        train_docs, test_docs = self.split_counts()
+        metrics = [(self.classifier.features.vocabulary.size, train_docs, test_docs, self.accuracy)]
+        self.vectors.sparkSession.createDataFrame(
+            metrics, "vocabulary_size int, train_docs bigint, test_docs bigint, accuracy double").coalesce(
+            1).write.parquet(f"{path}/metrics")
+        return self.classifier.save(path)
+
     def split_counts(self) -> tuple[int, int]:
         row = self.vectors.agg(F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).alias("train"),
                                F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).alias("test")).first()
         return int(row.train or 0), int(row.test or 0)
 
 
-def run_classifier(spark: SparkSession, docs: DataFrame, stop_words: list[str],
+def run_classifier(spark: SparkSession, docs: DataFrame, stop_words: DataFrame,
                    k: int = DEFAULT_VOCABULARY_SIZE, max_iter: int = MAX_ITERATIONS) -> ClassifierRun:
     """Features fitted over all surviving documents, the stratified id-hash
     split, the network fitted on the train part, predictions on the rest."""
     features = fit_features(docs, stop_words, k)
-    table = write_training_table(spark, train_test_split(labelled_vectors(docs, features)), "classifier")
+    table = write_training_table(spark, train_test_split(labelled_features(docs, features)), "classifier")
     model = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
                         features.labels.num_classes, max_iter=max_iter)
     classifier = ComplaintClassifier(features, model)
@@ -212,7 +216,7 @@ def run_classifier(spark: SparkSession, docs: DataFrame, stop_words: list[str],
     return ClassifierRun(classifier, table, predictions, score)
 
 
-def run_classifier_fit_on_train(spark: SparkSession, docs: DataFrame, stop_words: list[str],
+def run_classifier_fit_on_train(spark: SparkSession, docs: DataFrame, stop_words: DataFrame,
                                 k: int = DEFAULT_VOCABULARY_SIZE, seed: int = SEED,
                                 fraction: float = TRAIN_FRACTION) -> ClassifierRun:
     """Split the parsed documents first, then fit vocabulary, IDF and labels
@@ -222,8 +226,8 @@ def run_classifier_fit_on_train(spark: SparkSession, docs: DataFrame, stop_words
     train_docs = split_docs.where(F.col("split") == "train").drop("split")
     test_docs = split_docs.where(F.col("split") == "test").drop("split")
     features = fit_features(train_docs, stop_words, k)
-    vectors = (labelled_vectors(train_docs, features).withColumn("split", F.lit("train"))
-               .unionByName(labelled_vectors(test_docs, features).withColumn("split", F.lit("test"))))
+    vectors = (labelled_features(train_docs, features).withColumn("split", F.lit("train"))
+               .unionByName(labelled_features(test_docs, features).withColumn("split", F.lit("test"))))
     table = write_training_table(spark, vectors, "classifier-train-only")
     model = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
                         features.labels.num_classes)
@@ -276,14 +280,30 @@ def fitted_classifier(spark: SparkSession, data_dir: str, k: int = DEFAULT_VOCAB
     return run_classifier(spark, read_parsed_complaints(spark, data_dir), read_stop_words(spark, data_dir), k)
 
 
-def run_complaint_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fitted_classifier(spark, data_dir).predictions
+def new_model_path(spark: SparkSession) -> str:
+    return f"{new_work_dir(spark, 'complaint-classifier')}/model"
+
+
+def run_complaint_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the classifier, keep it with its test accuracy at ``model_path`` (by
+    default a new folder beneath the checkpoint folder) and return its
+    predictions for the test part."""
+    run = fitted_classifier(spark, data_dir)
+    run.save(model_path or new_model_path(spark))
+    return run.predictions
+
+
+def saved_classifier(spark: SparkSession, data_dir: str, model_path: str | None) -> ComplaintClassifier:
+    """The classifier kept at ``model_path``; without a path, one fitted now."""
+    if model_path is None:
+        model_path = fitted_classifier(spark, data_dir).save(new_model_path(spark))
+    return ComplaintClassifier.load(spark, model_path)
 
 
 def run_complaint_mlp_training(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, stop_words = read_parsed_complaints(spark, data_dir), read_stop_words(spark, data_dir)
     features = fit_features(docs, stop_words)
-    table = write_training_table(spark, train_test_split(labelled_vectors(docs, features)), "mlp-training")
+    table = write_training_table(spark, train_test_split(labelled_features(docs, features)), "mlp-training")
     return time_training(spark, table, features)
 
 
@@ -302,12 +322,9 @@ def run_classifier_fit_on_train_only(spark: SparkSession, data_dir: str) -> Data
                                        read_stop_words(spark, data_dir)).predictions
 
 
-def run_score_complaint_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save and reload the classifier, then score every parsed line."""
-    fitted = fitted_classifier(spark, data_dir).classifier
-    path = fitted.save(f"{new_work_dir(spark, 'complaint-classifier')}/model")
-    classifier = ComplaintClassifier.load(spark, path)
-    return classifier.score(read_parsed_complaints(spark, data_dir)).select(
+def run_score_complaint_lines(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every parsed line with the classifier kept at ``model_path``."""
+    return saved_classifier(spark, data_dir, model_path).score(read_parsed_complaints(spark, data_dir)).select(
         "doc_id", "prediction", "predicted_category")
 
 

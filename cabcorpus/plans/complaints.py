@@ -2,10 +2,9 @@
 
 The pipeline has a *fit* half and an *apply* half:
 
-* fitting aggregates over the whole corpus but returns model-sized results
-  only: a vocabulary of at most ``k`` terms, their IDF, and the category
-  labels.  These are the only things collected to the driver, each behind a
-  bound.
+* fitting aggregates over the whole corpus into a vocabulary of at most ``k``
+  terms with their IDF, which is collected to the driver, and a table of
+  category labels, which stays a table.
 * applying is per document: restriction to the vocabulary, term
   frequencies, TF-IDF weights and sparse vectors are array expressions on
   the document's own row, so they need no shuffle at all.
@@ -29,16 +28,15 @@ from pyspark.sql import functions as F
 
 from cabcorpus.functions.columns import as_column
 from cabcorpus.functions.text import clean_tokens, count_words, split_on_spaces, unit_hash
-from cabcorpus.operators.relational import top_k_global, top_ranked_per_group
-from cabcorpus.sources.files import read_table
+from cabcorpus.operators.relational import number_in_order, top_k_global, top_ranked_per_group
+from cabcorpus.session import new_work_dir
+from cabcorpus.sources.files import read_table, write_parquet
 
 DEFAULT_VOCABULARY_SIZE = 200
 DATE_PREFIX = "201"
-# Largest lists ever collected to the driver as model parameters.
-MAX_STOP_WORDS = 100_000
-MAX_CATEGORIES = 10_000
-# Lossy counting: each task ships only terms above this share of its tokens.
-DEFAULT_SKETCH_ERROR = 0.0005
+# Terms that the approximate vocabulary's sketch tracks.  Its counts are off by
+# at most about 3.5 / 16,384 of all tokens (the sketch's size is a power of two).
+TRACKED_TERMS = 10_000
 
 REJECT_REASONS = ["field_count", "date_prefix", "blank_narrative"]
 
@@ -81,23 +79,22 @@ def complaint_line_rejects(lines: DataFrame, date_prefix: str = DATE_PREFIX) ->
 
 # ---------------------------------------------------------------- word counts and vocabulary
 
-def load_stop_words(stop_words: DataFrame, max_words: int = MAX_STOP_WORDS) -> list[str]:
-    """The stop-word list as Python strings, refusing an unexpectedly large
-    table (it is compiled into a hash-set expression)."""
-    rows = stop_words.select("word").limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"stop-word table has more than {max_words} rows")
-    return [r.word for r in rows if r.word is not None]
+def corpus_terms(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per cleaned token of every narrative, stop words included."""
+    return docs.select(*keep, F.explode(clean_tokens("narrative")).alias("term"))
 
 
-def corpus_terms(docs: DataFrame, stop_words: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per cleaned, non-stop-word token of every narrative."""
-    return docs.select(*keep, F.explode(clean_tokens("narrative", stop_words)).alias("term"))
+def without_stop_words(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Drop the rows whose ``term`` is a ``word`` of the stop-word table."""
+    kept = terms.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+    return kept.select(*terms.columns)
 
 
-def word_counts(docs: DataFrame, stop_words: list[str]) -> DataFrame:
-    """Corpus-wide ``(term, n)``; partial counts combine in every task."""
-    return corpus_terms(docs, stop_words).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+def word_counts(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Corpus-wide ``(term, n)``.  Partial counts combine in every task, and
+    stop words are taken out of the counts, not of the text."""
+    counts = corpus_terms(docs).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return without_stop_words(counts, stop_words)
 
 
 def top_vocabulary(counts: DataFrame, k: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
@@ -119,12 +116,14 @@ class Vocabulary:
     def size(self) -> int:
         return len(self.terms)
 
-    def index_map(self) -> Column:
-        """term -> term_index as a map literal (bounded by the vocabulary size)."""
-        return F.create_map(*[x for i, t in enumerate(self.terms) for x in (F.lit(t), F.lit(i))])
+    @property
+    def columns(self) -> list[str]:
+        """The terms, or one empty term when no corpus gave any: feature
+        stages need a column, and no document is left to fill it."""
+        return self.terms or [""]
 
 
-def fit_vocabulary(docs: DataFrame, stop_words: list[str], k: int = DEFAULT_VOCABULARY_SIZE) -> Vocabulary:
+def fit_vocabulary(docs: DataFrame, stop_words: DataFrame, k: int = DEFAULT_VOCABULARY_SIZE) -> Vocabulary:
     """Collect the top-``k`` vocabulary (at most ``k`` rows reach the driver)."""
     rows = top_vocabulary(word_counts(docs, stop_words), k).orderBy("term_index").collect()
     return Vocabulary([r.term for r in rows])
@@ -151,11 +150,6 @@ def document_frequency(restricted: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
 
 
-def inverse_document_frequency(doc_freq: DataFrame, n_docs: int) -> DataFrame:
-    """Unsmoothed ``ln(n_docs / doc_freq)``."""
-    return doc_freq.withColumn("idf", F.log(F.lit(float(n_docs)) / F.col("doc_freq")))
-
-
 @dataclass(frozen=True)
 class TfidfModel:
     """Fitted features: vocabulary and the IDF of each term found in a document."""
@@ -165,9 +159,6 @@ class TfidfModel:
     doc_freq: dict[str, int]
     n_docs: int
 
-    def idf_map(self) -> Column:
-        return F.create_map(*[x for t, v in self.idf.items() for x in (F.lit(t), F.lit(v))])
-
 
 def with_term_counts(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``_len`` (token count), ``_idx`` (ascending feature positions of
@@ -177,7 +168,7 @@ def with_term_counts(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame
     JVM hash lookup per token, linear in the document's length, inside the
     row's own stage, so no shuffle by (document, term) is needed.
     """
-    counter = CountVectorizerModel.from_vocabulary(vocabulary.terms, inputCol="tokens", outputCol="_counts")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary.columns, inputCol="tokens", outputCol="_counts")
     # One pass over the positions: the array is converted once, outside the lambdas.
     positioned = F.transform(vector_to_array("_counts"),
                              lambda n, i: F.struct(i.alias("idx"), n.cast("bigint").alias("n")))
@@ -191,7 +182,7 @@ def with_term_counts(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 def _term_rows(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, term_index, term, n, _len)`` per distinct term of each document."""
-    terms = F.array(*[F.lit(t) for t in vocabulary.terms])
+    terms = F.array(*[F.lit(t) for t in vocabulary.columns])
     counted = with_term_counts(restricted, vocabulary)
     return (counted.select("doc_id", "_len", F.inline(F.arrays_zip(F.col("_idx").alias("term_index"),
                                                                     F.col("_n").alias("n"))))
@@ -206,7 +197,7 @@ def term_frequency(restricted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _idf_array(model: TfidfModel) -> Column:
     """IDF by feature position as an array literal (0 for a term no document holds)."""
-    return F.array(*[F.lit(float(model.idf.get(t, 0.0))) for t in model.vocabulary.terms])
+    return F.array(*[F.lit(float(model.idf.get(t, 0.0))) for t in model.vocabulary.columns])
 
 
 def tfidf_weights(restricted: DataFrame, model: TfidfModel) -> DataFrame:
@@ -235,24 +226,13 @@ def tfidf_arrays(restricted: DataFrame, model: TfidfModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class LabelIndex:
-    """Categories by falling document count; ``categories[i]`` has label ``i``."""
+    """Categories by falling document count: ``(category, label, n_docs)``."""
 
-    categories: list[str]
-    counts: list[int]
+    table: DataFrame
 
     @property
     def num_classes(self) -> int:
-        return len(self.categories)
-
-    def label_of(self) -> Column:
-        return F.create_map(*[x for i, c in enumerate(self.categories) for x in (F.lit(c), F.lit(float(i)))])
-
-    def category_of(self) -> Column:
-        return F.create_map(*[x for i, c in enumerate(self.categories) for x in (F.lit(float(i)), F.lit(c))])
-
-
-def _binary_key(text: str | None) -> bytes:
-    return b"" if text is None else text.encode("utf-8")
+        return self.table.count()
 
 
 def split_assignment(doc_id: str | Column, label: str | Column | None, seed: int = 0,
@@ -284,35 +264,32 @@ class ComplaintFeatures:
         return self.tfidf.vocabulary
 
 
-def fit_idf_and_labels(restricted: DataFrame, vocabulary: Vocabulary,
-                       max_categories: int = MAX_CATEGORIES) -> tuple[TfidfModel, LabelIndex]:
-    """Document frequencies, the document count and the category counts in
+def fit_idf_and_labels(restricted: DataFrame, vocabulary: Vocabulary) -> tuple[TfidfModel, LabelIndex]:
+    """Document frequencies, the document count and the category labels from
     one pass over the restricted documents.
 
     Each document contributes one ``('term', t)`` key per distinct term and
-    one ``('category', c)`` key; a single grouped count (combined in every
-    task) yields at most ``k`` term rows plus one row per category, and only
-    those reach the driver.
+    one ``('category', c)`` key.  Their grouped count (combined in every task)
+    is written as a table; only its term rows, at most one for each term of
+    the vocabulary, reach the driver.
     """
+    spark = restricted.sparkSession
     keys = F.concat(
         F.transform(F.array_distinct("tokens"), lambda t: F.struct(F.lit("term").alias("kind"), t.alias("key"))),
         F.array(F.struct(F.lit("category").alias("kind"), F.col("category").alias("key"))))
-    counts = (restricted.select(F.explode(keys).alias("k"))
-              .groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    rows = counts.limit(vocabulary.size + max_categories + 1).collect()
-    doc_freq = {r.key: r.n for r in rows if r.kind == "term"}
-    categories = [r for r in rows if r.kind == "category"]
-    if len(categories) > max_categories:
-        raise ValueError(f"more than {max_categories} categories; not a classification label")
-    n_docs = sum(r.n for r in categories)
-    idf = {t: math.log(n_docs / df) for t, df in doc_freq.items()}
-    ordered = sorted(categories, key=lambda r: (-r.n, _binary_key(r.key)))
-    return (TfidfModel(vocabulary, idf, doc_freq, n_docs),
-            LabelIndex([r.key for r in ordered], [r.n for r in ordered]))
-
-
-def fit_features(docs: DataFrame, stop_words: list[str], k: int = DEFAULT_VOCABULARY_SIZE) -> ComplaintFeatures:
+    counts = spark.read.parquet(write_parquet(
+        restricted.select(F.explode(keys).alias("k"))
+        .groupBy(F.col("k.kind").alias("kind"), F.col("k.key").alias("key")).agg(F.count(F.lit(1)).alias("n")),
+        new_work_dir(spark, "complaint-counts")))
+    doc_freq = {r.key: r.n for r in counts.where("kind = 'term'").collect()}
+    categories = counts.where("kind = 'category'").select(F.col("key").alias("category"), F.col("n").alias("n_docs"))
+    n_docs = categories.agg(F.sum("n_docs")).first()[0] or 0
+    labels = number_in_order(categories, [F.col("n_docs").desc(), F.col("category").asc()], "label")
+    return (TfidfModel(vocabulary, {t: math.log(n_docs / df) for t, df in doc_freq.items()}, doc_freq, n_docs),
+            LabelIndex(labels.select("category", F.col("label").cast("double").alias("label"), "n_docs")))
+
+
+def fit_features(docs: DataFrame, stop_words: DataFrame, k: int = DEFAULT_VOCABULARY_SIZE) -> ComplaintFeatures:
     """Fit vocabulary, IDF and labels over ``docs`` (parsed complaints) in two
     passes: one for the vocabulary, one for everything that depends on it."""
     vocabulary = fit_vocabulary(docs, stop_words, k)
@@ -325,8 +302,7 @@ def labelled_vectors(docs: DataFrame, features: ComplaintFeatures) -> DataFrame:
     with a vocabulary token and a known category."""
     restricted = restrict_to_vocabulary(docs, features.vocabulary)
     arrays = tfidf_arrays(restricted, features.tfidf)
-    return (arrays.withColumn("label", features.labels.label_of()[F.col("category")])
-            .where(F.col("label").isNotNull())
+    return (arrays.join(features.labels.table.select("category", "label"), "category")
             .select("doc_id", "category", "label", "size", "indices", "values"))
 
 
@@ -362,14 +338,13 @@ def complaint_duplicate_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("occurrences") >= 2))
 
 
-def category_top_terms(docs: DataFrame, stop_words: list[str], k: int = 10) -> DataFrame:
+def category_top_terms(docs: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` cleaned terms per category.  The (category, term) count is
     combined in each task; the per-category window keeps only ``k`` rows per
     task before its shuffle, so a category holding a third of the corpus
     never gathers its whole vocabulary in one task."""
-    counts = corpus_terms(docs, stop_words, keep=("category",)).groupBy("category", "term").agg(
-        F.count(F.lit(1)).alias("n"))
-    top = top_ranked_per_group(counts, ["category"], [F.col("n").desc(), F.col("term").asc()], k,
+    counts = corpus_terms(docs, keep=("category",)).groupBy("category", "term").agg(F.count(F.lit(1)).alias("n"))
+    top = top_ranked_per_group(without_stop_words(counts, stop_words), ["category"], [F.col("n").desc(), F.col("term").asc()], k,
                                ranking="row_number")
     return top.select("category", F.col("rank").cast("int").alias("rank"), "term", "n")
 
@@ -398,36 +373,16 @@ def monthly_complaints_by_category(docs: DataFrame) -> DataFrame:
             .groupBy("month", "category").agg(F.count(F.lit(1)).alias("n")))
 
 
-def approximate_vocabulary(docs: DataFrame, stop_words: list[str], k: int = DEFAULT_VOCABULARY_SIZE,
-                           error: float = DEFAULT_SKETCH_ERROR) -> DataFrame:
-    """Approximate top-``k`` terms by lossy counting.
+def approximate_vocabulary(docs: DataFrame, stop_words: DataFrame, k: int = DEFAULT_VOCABULARY_SIZE,
+                           tracked: int = TRACKED_TERMS) -> DataFrame:
+    """Approximate top-``k`` terms from a sketch of the most frequent ones.
 
-    Every task counts its own tokens and ships only terms above ``error``
-    times its token count; the rest of the long tail never crosses the
-    network.  An estimate undercounts by at most ``error * T`` (``T`` the
-    corpus token count), so any term far enough above the ``k``-th count is
-    kept and any term far enough below it is left out.
+    Every task sends one sketch of bounded size instead of its whole
+    vocabulary, however long the tail of rare words is.
     """
-    terms = corpus_terms(docs, stop_words)
-
-    def heavy_terms(batches):
-        import pandas as pd
-        totals: dict[str, int] = {}
-        seen = 0
-        for batch in batches:
-            counts = batch["term"].value_counts()
-            seen += int(counts.sum())
-            for term, n in counts.items():
-                totals[term] = totals.get(term, 0) + int(n)
-        floor = error * seen
-        kept = [(t, n) for t, n in totals.items() if n > floor]
-        yield pd.DataFrame({"term": [t for t, _ in kept], "n": [n for _, n in kept]},
-                           columns=["term", "n"]).astype({"term": "object", "n": "int64"})
-
-    partial = terms.mapInPandas(heavy_terms, "term string, n bigint")
-    summed = partial.groupBy("term").agg(F.sum("n").alias("n_est"))
-    top = summed.orderBy(F.col("n_est").desc(), F.col("term").asc()).limit(k)
-    return top.select("term", F.col("n_est").cast("bigint").alias("n_est"))
+    terms = without_stop_words(corpus_terms(docs), stop_words)
+    top = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("term"), F.col("count").alias("n_est"))
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
@@ -436,8 +391,8 @@ def read_parsed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_complaints(read_table(spark, data_dir, "complaint_lines"))
 
 
-def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return load_stop_words(read_table(spark, data_dir, "stop_words"))
+def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stop_words")
 
 
 def fitted_corpus(spark: SparkSession, data_dir: str, k: int = DEFAULT_VOCABULARY_SIZE):
@@ -451,8 +406,6 @@ def run_parsed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_complaint_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine: write rejected lines with their reason, return the table."""
-    from cabcorpus.session import new_work_dir
-    from cabcorpus.sources.files import write_parquet
     dest = f"{new_work_dir(spark, 'complaint_rejects')}/quarantine"
     write_parquet(complaint_line_rejects(read_table(spark, data_dir, "complaint_lines")), dest)
     return spark.read.parquet(dest)
@@ -489,11 +442,10 @@ def run_complaint_document_frequency(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_complaint_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs, features = fitted_corpus(spark, data_dir)
-    restricted = restrict_to_vocabulary(docs, features.vocabulary)
-    idf = inverse_document_frequency(document_frequency(restricted), features.tfidf.n_docs)
-    return idf.select("term", features.vocabulary.index_map()[F.col("term")].alias("term_index"),
-                      "doc_freq", "idf")
+    """IDF of each vocabulary term that some document holds (at most one row a term)."""
+    tfidf = fitted_corpus(spark, data_dir)[1].tfidf
+    rows = [(t, i, tfidf.doc_freq[t], tfidf.idf[t]) for i, t in enumerate(tfidf.vocabulary.terms) if t in tfidf.idf]
+    return spark.createDataFrame(rows, "term string, term_index int, doc_freq bigint, idf double")
 
 
 def run_complaint_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,10 +458,7 @@ def run_complaint_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_complaint_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs, features = fitted_corpus(spark, data_dir)
-    restricted = restrict_to_vocabulary(docs, features.vocabulary)
-    counts = restricted.groupBy("category").agg(F.count(F.lit(1)).alias("n_docs"))
-    return counts.select("category", features.labels.label_of()[F.col("category")].alias("label"), "n_docs")
+    return fitted_corpus(spark, data_dir)[1].labels.table
 
 
 def run_complaint_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from cabcorpus.functions.datetime import parse_strict_datetime
 from cabcorpus.operators.relational import argmax_per_group
 from cabcorpus.plans.trips import TRIP_COLUMNS, hourly_pickup_centroid, valid_trips_sql
 from cabcorpus.session import new_work_dir
-from cabcorpus.sources.files import read_table, scan_csv_inferred, write_parquet
+from cabcorpus.sources.files import read_table, scan_csv_inferred, scan_text, write_parquet
 
 NUMBER_COLUMNS = ["start_longitude", "start_latitude", "end_longitude", "end_latitude", "cost"]
 TEXT_COLUMNS = ["trip_id", "start_datetime", "end_datetime"]
@@ -37,6 +37,9 @@ PLAIN_DECIMAL_REGEX = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A decimal as ingest accepts it (after trimming spaces): optional sign, digits and/or a fraction.
 LOOSE_DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+# The place of an empty field: between separators, with no quote left open.
+EMPTY_FIELD_REGEX = r'(?<![^,])(?=,|\z)(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+
 VALIDATION_REASONS = ["field_count", "trip_id", "datetime", "number"]
 
 
@@ -95,27 +98,46 @@ def write_validated_lines(validated: DataFrame, typed_dest: str, quarantine_dest
     return spark.read.parquet(typed_dest), spark.read.parquet(quarantine_dest)
 
 
+def quote_empty_fields(line: str | Column) -> Column:
+    """Write every empty field of a CSV line as ``""``, so that the parser
+    keeps it apart from a missing one.  Commas inside quotes stay."""
+    text = as_column(line)
+    has_empty = text.startswith(",") | text.contains(",,") | text.endswith(",")
+    return F.when(has_empty, F.regexp_replace(text, EMPTY_FIELD_REGEX, '""')).otherwise(text)
+
+
 def parse_trip_lines_csv(lines: DataFrame) -> DataFrame:
     """Every non-empty line (after one trailing carriage return is removed)
     as a typed trip row, parsed as CSV with a declared schema.
 
     Quoted fields may hold commas; missing trailing fields are NULL; fields
-    after the eighth are ignored.  Datetimes stay text exactly as in the
-    field.  A number is read after trimming spaces; anything that is not a
-    decimal (``N/A``, ``$12.50``, a decimal comma, empty) becomes NULL.
+    after the eighth are ignored.  Ids and datetimes stay text exactly as in
+    the field, also when empty.  A number is read after trimming spaces;
+    anything that is not a decimal (``N/A``, ``$12.50``, a decimal comma,
+    empty) becomes NULL.  Other columns of ``lines`` are carried along.
     """
+    others = [c for c in lines.columns if c != "line"]
     text = strip_carriage_return("line")
     schema = ", ".join(f"{name} string" for name in TEXT_COLUMNS + NUMBER_COLUMNS)
-    parsed = (lines.select("line_no", text.alias("text"))
+    options = {"mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
+    parsed = (lines.select(*others, text.alias("text"))
               .where(F.col("text") != "")
-              .select("line_no", F.from_csv("text", schema, {"mode": "PERMISSIVE"}).alias("r")))
-    cols = [F.col("line_no")] + [F.col(f"r.{name}").alias(name) for name in TEXT_COLUMNS]
+              .select(*others, F.from_csv(quote_empty_fields("text"), schema, options).alias("r")))
+    cols = [F.col(c) for c in others] + [F.col(f"r.{name}").alias(name) for name in TEXT_COLUMNS]
     for name in NUMBER_COLUMNS:
         raw = F.trim(F.col(f"r.{name}"))
         cols.append(F.when(raw.rlike(LOOSE_DECIMAL_REGEX), raw.try_cast("float")).alias(name))
     return parsed.select(*cols)
 
 
+def ingest_trip_files(spark: SparkSession, path: str, dest: str) -> DataFrame:
+    """Write the comma-separated text files under ``path`` as a typed trip
+    table at ``dest`` (refusing an existing destination) and return it."""
+    lines = scan_text(spark, path).select(F.col("value").alias("line"))
+    write_parquet(parse_trip_lines_csv(lines), dest)
+    return spark.read.parquet(dest)
+
+
 def ingest_trip_lines(lines: DataFrame, dest: str) -> DataFrame:
     """Write the typed copy of a delivery as Parquet at ``dest`` (refusing an
     existing destination) and return the written table.
@@ -228,7 +250,7 @@ def run_trip_upsert_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_infer_trip_line_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivery out as a CSV text file and read it back with
-    inferred types and positional names (``_c0`` ... renamed)."""
+    inferred types."""
     work = new_work_dir(spark, "infer_trip_line_schema")
     lines = read_table(spark, data_dir, "trip_lines")
     lines.select(strip_carriage_return("line").alias("value")).write.text(f"{work}/lines")

@@ -9,10 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabcorpus.session import table_path
 
+# Types that a column of text may turn out to hold, narrowest first.
+INFERRED_TYPES = ["int", "bigint", "double", "timestamp_ntz", "boolean"]
+
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Columnar scan; Catalyst pushes filters and column pruning into it."""
@@ -40,16 +44,18 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, **options: st
     return reader.csv(path)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Headerless CSV whose column types Spark guesses from the data.
+def scan_csv_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Headerless CSV with columns ``names``, each of the narrowest type that
+    all its values can be read as.
 
-    Costs an extra pass over the input; columns are ``_c0`` ... unless
-    ``names`` renames them by position.
+    One aggregate over all lines tests every column against every type, so no
+    single short or odd line decides about the columns.
     """
-    df = spark.read.option("header", "false").option("inferSchema", "true").csv(path)
-    if names:
-        df = df.toDF(*names[: len(df.columns)], *df.columns[len(names):])
-    return df
+    text = scan_csv(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    fits = text.agg(*[F.every(F.col(n).isNull() | F.col(n).try_cast(kind).isNotNull()).alias(f"{n} {kind}")
+                      for n in names for kind in INFERRED_TYPES]).first()
+    kinds = {n: next((kind for kind in INFERRED_TYPES if fits[f"{n} {kind}"]), "string") for n in names}
+    return text.select(*[F.col(n).cast(kinds[n]).alias(n) for n in names])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -60,4 +66,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-

@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cabcorpus.plans.classifier import ComplaintClassifier, fitted_classifier
+from cabcorpus.plans.classifier import ComplaintClassifier, saved_classifier
 from cabcorpus.plans.complaints import complaint_line_rejects, parse_complaints, read_stop_words, word_counts
-from cabcorpus.session import new_work_dir
 from cabcorpus.streaming.runner import (job_folders, overwrite_each_batch, read_batch_folders, run_until_caught_up,
                                         stream_table, write_batch_folder)
 
@@ -31,7 +30,7 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
-def complaint_word_counts_stream(lines: DataFrame, stop_words: list[str], checkpoint: str, dest: str) -> DataFrame:
+def complaint_word_counts_stream(lines: DataFrame, stop_words: DataFrame, checkpoint: str, dest: str) -> DataFrame:
     """Keep corpus-wide counts of cleaned words of valid lines at ``dest``."""
     counts = word_counts(parse_complaints(lines), stop_words)
     writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(dest))
@@ -66,12 +65,10 @@ def run_streaming_complaint_word_counts(spark: SparkSession, data_dir: str) -> D
                                         read_stop_words(spark, data_dir), checkpoint, dest)
 
 
-def run_streaming_complaint_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the classifier on the complaint table, save it, load the saved
-    stages once and score the complaint lines as a stream."""
-    model_path = fitted_classifier(spark, data_dir).classifier.save(
-        f"{new_work_dir(spark, 'complaint-classifier')}/model")
-    classifier = ComplaintClassifier.load(spark, model_path)
+def run_streaming_complaint_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the complaint lines as a stream with the classifier kept at
+    ``model_path``; without a path, one is fitted on the complaint table first."""
+    classifier = saved_classifier(spark, data_dir, model_path)
     checkpoint, dest = job_folders(spark, "stream-scoring")
     scores, _ = complaint_scoring_stream(stream_table(spark, data_dir, "complaint_lines"), classifier,
                                          checkpoint, dest)

@@ -92,18 +92,15 @@ def write_batch_folder(df: DataFrame, dest: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(dest, batch_id))
 
 
-def read_batch_folders(spark: SparkSession, dest: str, schema: T.StructType,
-                       before: int | None = None) -> DataFrame:
-    """Rows of all batch folders under ``dest`` (those below ``before`` only,
-    when given), without the batch id column; empty when none exist yet."""
+def read_batch_folders(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame:
+    """Rows of all batch folders under ``dest``, without the batch id column;
+    empty when none exist yet."""
     try:
         df = spark.read.option("basePath", dest).parquet(dest)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    if before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < before)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -118,18 +115,6 @@ def write_state_version(df: DataFrame, dest: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{dest}/{VERSION_COLUMN}={version}")
 
 
-def latest_state(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame:
-    """The newest version of a versioned state (empty when none was written)."""
-    try:
-        versions = spark.read.option("basePath", dest).parquet(dest)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    newest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
-    return read_state_version(spark, dest, int(newest), schema)
-
-
 def job_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     """A fresh (checkpoint, output) pair of folders for one streaming job."""
     root = new_work_dir(spark, purpose)

@@ -13,7 +13,8 @@ State stays bounded by the answer, never by the input:
   open new windows); no watermark, because late rows must still count;
 * longest trip: the rows at each vendor's current maximum distance;
 * dedup: the set of trip ids seen, in the state store;
-* line ingest: the trip table itself answers "seen before?".
+* line ingest: none; each batch appends its first line per trip, and reading
+  the trip table takes the first of all batches.
 """
 
 from __future__ import annotations
@@ -133,27 +134,25 @@ def trip_line_ingest_stream(lines: DataFrame, checkpoint: str, dest: str) -> tup
     """Validate raw trip lines as they land and append new trips to a table.
 
     Per micro-batch: malformed lines go to ``<dest>/quarantine`` with their
-    reason; well-formed lines keep the smallest line per trip id, minus ids
-    already in the trip table, and are appended to ``<dest>/trips``.  Both
-    writes go to the batch's own folder, so a replayed batch replaces
-    rather than repeats them.  Returns (trip table, quarantine table).
+    reason; of the well-formed lines, the smallest per trip id is appended to
+    ``<dest>/trips``.  Both writes go to the batch's own folder, so a replayed
+    batch replaces rather than repeats them, and no batch reads earlier ones.
+    Returns (trip table with the smallest line of all batches per id,
+    quarantine table).
     """
     spark = lines.sparkSession
     trips_dir, quarantine_dir = f"{dest}/trips", f"{dest}/quarantine"
-    ingested_cols = [f.name for f in INGESTED_TRIP_SCHEMA.fields]
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         validated = validate_trip_lines(batch)
         write_batch_folder(line_rejects(validated), quarantine_dir, batch_id)
         first = first_line_per_trip(typed_trip_rows(validated).select("line_no", *TRIP_COLUMNS))
-        earlier = read_batch_folders(spark, trips_dir, INGESTED_TRIP_SCHEMA, before=batch_id).select("trip_id")
-        new_trips = first.join(earlier, "trip_id", "left_anti").select(*ingested_cols)
-        write_batch_folder(new_trips, trips_dir, batch_id)
+        write_batch_folder(first, trips_dir, batch_id)
 
     run_until_caught_up(lines.writeStream.foreachBatch(ingest), checkpoint)
     quarantine_schema = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
                                       T.StructField("reason", T.StringType())])
-    return (read_batch_folders(spark, trips_dir, INGESTED_TRIP_SCHEMA),
+    return (first_line_per_trip(read_batch_folders(spark, trips_dir, INGESTED_TRIP_SCHEMA)),
             read_batch_folders(spark, quarantine_dir, quarantine_schema))
 
 

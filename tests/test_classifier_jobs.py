@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import brute_force_text as ref
 from cabcorpus.plans import classifier, complaints
+from cabcorpus.streaming.complaints import run_streaming_complaint_scoring
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,25 @@ def test_scoring_raw_lines_agrees_with_vector_predictions(spark, fitted, medium_
     assert joined.where(F.abs(F.col("prediction") - F.col("p")) > 0).count() == 0
 
 
+def test_kept_model_scores_new_runs_and_reports_its_accuracy(spark, small_dir, scratch_dir):
+    path = f"{scratch_dir}/model"
+    predictions = classifier.run_complaint_classifier(spark, small_dir, path)
+    held_out = {r.doc_id: (r.label, r.prediction) for r in predictions.collect()}
+    metrics = spark.read.parquet(f"{path}/metrics").collect()
+    assert len(metrics) == 1 and metrics[0].test_docs == len(held_out)
+    assert metrics[0].accuracy == pytest.approx(sum(a == b for a, b in held_out.values()) / len(held_out))
+    batch = {r.doc_id: r for r in classifier.run_score_complaint_lines(spark, small_dir, path).collect()}
+    assert all(batch[doc].prediction == prediction for doc, (_, prediction) in held_out.items())
+    stream = run_streaming_complaint_scoring(spark, small_dir, path).collect()
+    assert {r.doc_id: r for r in stream} == batch and len(stream) == len(batch)
+
+
+def test_vocabulary_sweep_reports_each_size(spark, small_dir):
+    sweep = {r.k: r for r in classifier.run_classifier_vocabulary_sweep(spark, small_dir).collect()}
+    assert set(sweep) == set(classifier.VOCABULARY_SWEEP)
+    assert all(r.train_docs > r.test_docs > 0 and 0 < r.accuracy <= 1 for r in sweep.values())
+
+
 def test_fit_on_train_only_learns_nothing_from_test_text(spark, small_dir):
     docs = complaints.read_parsed_complaints(spark, small_dir)
     stop = complaints.read_stop_words(spark, small_dir)
@@ -77,7 +97,8 @@ def test_fit_on_train_only_learns_nothing_from_test_text(spark, small_dir):
     expected_vocab = ref.vocabulary(ref.word_counts(train_docs, set(stop)))
     assert run.classifier.features.vocabulary.terms == expected_vocab
     kept = ref.restricted(train_docs, expected_vocab)
-    assert run.classifier.features.labels.categories == [c for c, _, _ in ref.labels(kept)]
+    labels = run.classifier.features.labels.table.orderBy("label").collect()
+    assert [r.category for r in labels] == [c for c, _, _ in ref.labels(kept)]
     train_ids = {d["doc_id"] for d in train_docs}
     assert not train_ids & {r.doc_id for r in run.predictions.select("doc_id").collect()}
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cabcorpus.plans import classifier, complaints
+from cabcorpus.plans import complaints, trips
 from cabcorpus.streaming import complaints as streaming_complaints
 from cabcorpus.streaming import trips as streaming_trips
 from cabcorpus.streaming.runner import stream_parquet
@@ -50,27 +51,46 @@ def test_word_counts_resume_after_a_stop(spark, small_dir, scratch_dir):
 
 
 def test_trip_dedup_resumes_without_repeating_an_id(spark, odd_dir, scratch_dir):
-    trips = spark.read.parquet(f"{odd_dir}/trips.parquet")
-    numbered = trips.withColumn("_pos", F.monotonically_increasing_id())
+    table = spark.read.parquet(f"{odd_dir}/trips.parquet")
+    numbered = table.withColumn("_pos", F.monotonically_increasing_id())
     inbox, checkpoint, dest = f"{scratch_dir}/inbox", f"{scratch_dir}/ck", f"{scratch_dir}/out"
     rest = two_deliveries(numbered, inbox, "_pos")
     schema = numbered.schema
     streaming_trips.trip_dedup_stream(stream_parquet(spark, inbox, schema), checkpoint, dest)
     deliver(rest, inbox, 1)
     got = streaming_trips.trip_dedup_stream(stream_parquet(spark, inbox, schema), checkpoint, dest)
-    assert got.count() == trips.select("trip_id").distinct().count()
+    assert got.count() == table.select("trip_id").distinct().count()
     assert got.select("trip_id").distinct().count() == got.count()
-    assert got.exceptAll(trips.select(*TRIP_COLUMNS)).count() == 0
+    assert got.exceptAll(table.select(*TRIP_COLUMNS)).count() == 0
 
 
-def test_streaming_scoring_matches_batch_scoring(spark, small_dir):
-    scores = streaming_complaints.run_streaming_complaint_scoring(spark, small_dir)
-    docs = complaints.read_parsed_complaints(spark, small_dir)
-    assert scores.count() == docs.count()
-    assert scores.select("doc_id").distinct().count() == docs.count()
-    known = set(classifier.fitted_classifier(spark, small_dir).classifier.features.labels.categories)
-    for row in scores.where(F.col("prediction").isNotNull()).collect():
-        assert row.predicted_category in known
+@pytest.mark.parametrize("job, batch_job", [
+    (streaming_trips.hourly_pickup_centroid_stream, trips.run_hourly_pickup_centroid),
+    (streaming_trips.hourly_trip_windows_stream, streaming_trips.run_hourly_trip_windows),
+    (streaming_trips.longest_trip_per_vendor_stream, trips.run_longest_trip_per_vendor),
+])
+def test_trip_reports_resume_after_a_stop(spark, small_dir, scratch_dir, job, batch_job):
+    table = spark.read.parquet(f"{small_dir}/trips.parquet")
+    inbox, checkpoint, dest = f"{scratch_dir}/inbox", f"{scratch_dir}/ck", f"{scratch_dir}/out"
+    static = ([spark.read.parquet(f"{small_dir}/trip_vendors.parquet")]
+              if job is streaming_trips.longest_trip_per_vendor_stream else [])
+    rest = two_deliveries(table, inbox, "start_longitude")
+    job(stream_parquet(spark, inbox, table.schema), *static, checkpoint, dest)
+    deliver(rest, inbox, 1)
+    got = job(stream_parquet(spark, inbox, table.schema), *static, checkpoint, dest)
+    assert_same_rows(got, batch_job(spark, small_dir).toPandas())
+
+
+def test_line_ingest_takes_the_smallest_line_whatever_arrives_first(spark, scratch_dir):
+    # Lines made up for the test.
+    line = "77,2015-03-01 10:00:00,2015-03-01 10:10:00,-73.9,40.7,-73.8,40.8,{}"
+    inbox, checkpoint, dest = f"{scratch_dir}/inbox", f"{scratch_dir}/ck", f"{scratch_dir}/out"
+    for part, rows in enumerate([[(9, line.format(9.0))], [(2, line.format(2.0)), (3, "broken")]]):
+        deliver(spark.createDataFrame(rows, "line_no bigint, line string"), inbox, part)
+        lines = stream_parquet(spark, inbox, T.StructType.fromDDL("line_no bigint, line string"))
+        ingested, quarantined = streaming_trips.trip_line_ingest_stream(lines, checkpoint, dest)
+    assert [(r.trip_id, r.line_no, r.cost) for r in ingested.collect()] == [("77", 2, 2.0)]
+    assert [(r.line_no, r.reason) for r in quarantined.collect()] == [(3, "field_count")]
 
 
 @pytest.mark.parametrize("job, columns", [

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcorpus.plans import trip_estimates, trip_lines, trip_quality, trips
+from cabcorpus.sources.files import scan_csv_inferred
 from cabcorpus.streaming import trips as streaming_trips
 from helpers import duckdb_over
 
@@ -69,7 +70,7 @@ def test_sampled_centroid_within_bounds(spark, request, folder):
     got = trip_estimates.run_sampled_hourly_pickup_centroid(spark, data_dir).collect()
     for row in got:
         n = full[row.hour].trips
-        assert abs(row.sampled - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+        assert abs(row.sampled - 0.01 * n) <= 4 * math.sqrt(0.01 * n)
         if row.sampled >= 100:
             assert abs(row.longitude - centroid[row.hour].longitude) <= 0.02
             assert abs(row.latitude - centroid[row.hour].latitude) <= 0.02
@@ -108,7 +109,6 @@ def _ingested_by_hand(lines: pd.DataFrame) -> list[tuple]:
             continue
         fields = next(csv.reader([text]))
         fields = (fields + [None] * 8)[:8]
-        fields = [None if f == "" else f for f in fields]
         rows.append((int(line_no), *fields[:3], *[_number(f) for f in fields[3:]]))
     return rows
 
@@ -147,3 +147,22 @@ def test_inferred_schema_keeps_every_non_empty_line(spark, small_dir):
     lines = spark.read.parquet(f"{small_dir}/trip_lines.parquet")
     non_empty = lines.where(F.regexp_replace("line", "\r$", "") != "").count()
     assert got.count() == non_empty
+
+
+def test_ingest_of_text_files_keeps_empty_fields_apart_from_missing_ones(spark, scratch_dir):
+    # Lines made up for the test.
+    lines = ['1,,2015-01-01 00:10:00,-73.9,40.7,-73.8,40.8,5.5', ',"a,,b",', '"",x', '3,"",y,,,,,1.0,extra,,', '', '4']
+    with open(f"{scratch_dir}/delivery.csv", "w") as f:
+        f.write("\n".join(lines))
+    got = trip_lines.ingest_trip_files(spark, f"{scratch_dir}/delivery.csv", f"{scratch_dir}/trips").collect()
+    assert [tuple(r)[:3] for r in got] == [("1", "", "2015-01-01 00:10:00"), ("", "a,,b", ""), ("", "x", None),
+                                           ("3", "", "y"), ("4", None, None)]
+    assert [r.cost for r in got] == [5.5, None, None, 1.0, None]
+
+
+def test_no_single_short_line_decides_about_inferred_columns(spark, scratch_dir):
+    with open(f"{scratch_dir}/delivery.csv", "w") as f:
+        f.write("1,2\n3,2015-01-01 00:00:00,1.5\n99999999999,x,2\n")
+    got = scan_csv_inferred(spark, f"{scratch_dir}/delivery.csv", ["a", "b", "c"])
+    assert dict(got.dtypes) == {"a": "bigint", "b": "string", "c": "double"}
+    assert [r.c for r in got.collect()] == [None, 1.5, 2.0]
