@@ -94,7 +94,7 @@ def test_fit_on_train_only_learns_nothing_from_test_text(spark, small_dir):
     run = classifier.run_classifier_fit_on_train(spark, docs, stop)
     pdocs = docs.toPandas().to_dict("records")
     train_docs = [d for d in pdocs if ref.unit_hash(0, d["doc_id"]) < 0.7]
-    expected_vocab = ref.vocabulary(ref.word_counts(train_docs, set(stop)))
+    expected_vocab = ref.vocabulary(ref.word_counts(train_docs, {r.word for r in stop.collect()}))
     assert run.classifier.features.vocabulary.terms == expected_vocab
     kept = ref.restricted(train_docs, expected_vocab)
     labels = run.classifier.features.labels.table.orderBy("label").collect()
