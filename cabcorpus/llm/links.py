@@ -140,3 +140,40 @@ def verified_links(members: DataFrame, sets: DataFrame, at_least: float, block:
     key = ["bucket", "low", "high"]
     return (parts.join(sets, "node").repartition(*key).sortWithinPartitions(*key)
             .mapInArrow(_compare_parts(at_least), "node binary, root binary, n_links bigint"))
+
+
+def linked_through_hubs(members: DataFrame, sets: DataFrame, at_least: float, block: int = BLOCK) -> DataFrame:
+    """``(node, root)`` links that connect what all links of a bucket connect.
+
+    Where only the connected groups matter, most pairs of a bucket need no
+    comparison: every set is first compared with the bucket's *hub*, the set
+    that stands for the most rows.  Two sets linked to the hub are connected
+    already, so only pairs with a set that is not linked to it are left.  A
+    large group of near copies thus costs one comparison for each of its sets.
+
+    ``members`` and ``sets`` are those of :func:`verified_links`.
+    """
+    sets = staged(sets, "compared-elements")
+    sized = members.join(sets.select("node", "size"), "node")
+    hubs = sized.groupBy("bucket").agg(F.max(F.struct("size", "node"))["node"].alias("hub"))
+    hub_sets = staged(hubs.join(sets.select(F.col("node").alias("hub"), F.col("elements").alias("hub_elements")), "hub"),
+                      "bucket-hubs")
+    shared = F.size(F.array_intersect("elements", "hub_elements"))
+    union = F.size("elements") + F.size("hub_elements") - shared
+    compared = staged(members.join(sets.select("node", "elements"), "node").join(hub_sets, "bucket")
+                      .select("node", "bucket", "hub", (shared >= at_least * union - 1e-9).alias("linked")), "hub-links")
+
+    # Blocks of sets without a link to the hub come first; each meets every block.
+    counts = compared.groupBy("bucket").agg(F.count_if(~F.col("linked")).alias("apart"), F.count_if("linked").alias("near"))
+    first, second = F.ceil(F.col("apart") / block), F.ceil(F.col("near") / block)
+    own = F.when(F.col("linked"), first + F.pmod(F.xxhash64("node"), second)).otherwise(F.pmod(F.xxhash64("node"), first))
+    partners = F.sequence(F.lit(0).cast("bigint"), F.when(F.col("linked"), first).otherwise(first + second) - 1)
+    parts = (compared.join(counts.where("apart > 0"), "bucket")
+             .select("node", "bucket", own.alias("own"), F.explode(partners).alias("other"))
+             .select("node", "bucket", F.array().cast("array<bigint>").alias("buckets"), "own",
+                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    key = ["bucket", "low", "high"]
+    rest = (parts.join(sets, "node").repartition(*key).sortWithinPartitions(*key)
+            .mapInArrow(_compare_parts(at_least), "node binary, root binary, n_links bigint"))
+    return (compared.where("linked and node <> hub").select("node", F.col("hub").alias("root"))
+            .unionByName(rest.select("node", "root")).distinct())

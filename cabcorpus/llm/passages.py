@@ -2,7 +2,8 @@
 
 A passage is a paragraph (a line) of at least ``MIN_WORDS`` words.  Passages
 are described by min-hashes of their five-word shingles, cut into bands: two
-that agree in a whole band are compared by their exact Jaccard similarity.
+that agree in a whole band are compared by their exact Jaccard similarity,
+unless both are linked to a third one already.
 Linked passages form clusters (connected components); of each cluster the first
 passage stays and the others can be removed.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabcorpus.llm.bloom import KeyFilter, filter_of
 from cabcorpus.llm.components import connected_components
-from cabcorpus.llm.links import shared_buckets, verified_links
+from cabcorpus.llm.links import linked_through_hubs, shared_buckets
 from cabcorpus.llm.shingles import SIMILARITY, set_key, shingle_sets, sketches
 from cabcorpus.llm.tables import list_column, staged
 from cabcorpus.sources.files import read_table
@@ -115,7 +116,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = filter_of(compared.select(F.unhex(F.md5(F.concat("node", name.cast("binary")))).alias("key")), "key", compared.count())
     sets = (texts.mapInArrow(_sets_of(wanted, min_words), "node binary, elements array<bigint>")
             .join(compared.select("node", "size"), "node").dropDuplicates(["node"]))
-    links = staged(verified_links(members, sets, similarity), "passage-links")
+    links = staged(linked_through_hubs(members, sets, similarity), "passage-links")
 
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     repeated = staged(classes.select("node", "first", "size").join(components, "node", "left")
