@@ -60,6 +60,22 @@ def test_repeated_passages(documents):
     assert bands * width <= 32 and 1 - (1 - 0.8 ** width) ** bands >= 0.999
 
 
+def test_passages_are_found_inside_and_across_lines(spark):
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    shared = words("shared", 60)
+    texts = {1: f"{words('a', 300)} {shared} {words('b', 300)}", 2: f"{words('c', 40)}\n{shared.replace(' ', chr(10))} {words('d', 9)}",
+             3: words("e", 200), 4: f"É {words('f', 90)} {shared.upper()}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    rows = {r.doc_id: r for r in repeated_passages(docs).collect()}
+    assert {i: (r.first_doc_id, r.cluster_size, r.removed) for i, r in rows.items()} == {1: (1, 3, False), 2: (1, 3, True), 4: (1, 3, True)}
+    for i, r in rows.items():
+        part = " ".join(texts[i][r.start:r.start + r.n_chars].lower().split())
+        assert part in shared and len(part.split()) >= 60 - 2 * 9
+        assert r.passage_no == texts[i][:r.start].count("\n")
+
+
 def test_repeated_bytes(documents):
     data = sorted((i, t.encode()) for i, t in texts_of(documents).items())
     oldest = {}
