@@ -5,18 +5,13 @@ punctuation.  A benchmark item
 is found where some window of a document is within an edit distance of a fifth
 of the item's length.
 
-1. *Windows.*  A passage with at most a fifth of its words edited still has
-   three words in a row in common with the item.  Such a run says where the
-   item would begin; windows of the item's size start at the words around it.
-2. *Embedding.*  A random walk reads a window: at each step it writes down the
-   letter it stands on and, depending on letter and step, stays or moves on.
-   After an insertion or deletion two walks soon read the same letters again,
-   so a small edit distance becomes a small Hamming distance.
-3. *Hashing.*  A few sampled steps of a walk are a key.  Many samples of several
-   walks are compared with those of the items of that size; a window and an
-   item that agree in enough of them are a candidate.
-4. *Verification.*  The exact edit distance between the item and the best
-   matching part of the text around the window decides.
+1. *Seeds.*  Scattered edits change nearly every word but leave some short runs of
+   letters.  Every run of a document's letters that an item has too says where
+   the item would lie.  Short items, which keep fewer runs, have shorter seeds.
+2. *Pieces.*  The ``PIECE`` letters of the item around the seed are compared with
+   the text there, for many seeds at once, with a margin above the edit limit.
+3. *Verification.*  The exact edit distance between the item and the best
+   matching part of the text around the seed decides.
 
 The benchmark is taken in blocks of bounded size, each searched in all
 documents, so any number of items works.
@@ -32,22 +27,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcorpus.llm.bloom import without_ids
-from cabcorpus.llm.shingles import hashed
+from cabcorpus.llm.shingles import mixed_once
 from cabcorpus.llm.tables import staged
 from cabcorpus.sources.files import read_table
 
 MAX_EDITS = 0.2
-RUN_WORDS = 3
-BLOCK_CHARS = 8_000_000
+SHORT_WORDS = 2
+BLOCK_CHARS = 1_000_000
 
-WALKS = 8
-SAMPLES_PER_WALK = 24
-SAMPLED_STEPS = 3
-AGREEING = 8
+# Items from so many bytes on, and the letters of their seeds.
+SEED_LETTERS = {256: 10, 128: 9, 64: 7, 40: 6}
+PIECE = 64
+PIECE_STEP = 16
+PIECE_EDITS = 0.3
+PIECE_SHIFT = 12
+MARGIN = 2 * PIECE
 
 # ASCII signs and white space part words; letters, digits and all other bytes of UTF-8 belong to them.
 _SIGNS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _GROUP_BYTES = 2 ** 19
+_COMPARED = 2 ** 13
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def normalised(text: str | None) -> bytes:
@@ -78,52 +78,21 @@ def edits_to_best_match(item: str, text: str) -> int:
     return best
 
 
-class SizeClass:
-    """Sampled walks of the items whose length lies between one power of two
-    and the next."""
-
-    def __init__(self, power: int, items: np.ndarray, texts: list[bytes]):
-        self.items, self.n_items, self.agreeing = items, int(items.max()) + 1, AGREEING
-        self.steps = 2 ** (power + 1)  # a walk moves on every other step
-        random = np.random.default_rng(power)
-        self.moves = random.integers(0, 2, (WALKS, self.steps, 256), dtype=np.int64)
-        self.samples = random.integers(0, self.steps, (WALKS, SAMPLES_PER_WALK, SAMPLED_STEPS))
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
-        data = np.frombuffer(b" ".join([*texts, bytes(self.steps)]), dtype=np.uint8)
-        keys = self.keys(data, starts)
-        self.order = np.argsort(keys, axis=0, kind="stable")
-        self.sorted_keys = np.take_along_axis(keys, self.order, axis=0)
-
-    def keys(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """One key for each start and sample; ``data`` goes on for at least
-        ``steps`` bytes behind every start."""
-        found = []
-        for moves, samples in zip(self.moves, self.samples):
-            read = np.empty((self.steps, len(starts)), dtype=np.uint8)
-            at = starts.copy()
-            for step in range(self.steps):
-                read[step] = letters = data[at]
-                at += moves[step][letters]
-            for sample in samples:
-                key = np.zeros(len(starts), dtype=np.int64)
-                for step in sample:
-                    key = key << 8 | read[step]
-                found.append(key)
-        return np.column_stack(found)
-
-    def candidates(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct ``(start, item)`` pairs that agree in ``AGREEING`` samples."""
-        keys, pairs = self.keys(data, starts), []
-        for t in range(keys.shape[1]):
-            known = self.sorted_keys[:, t]
-            low, high = np.searchsorted(known, keys[:, t], "left"), np.searchsorted(known, keys[:, t], "right")
-            hit = np.flatnonzero(high > low)
-            counts = (high - low)[hit]
-            rank = np.repeat(low[hit], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            pairs.append(np.column_stack([np.repeat(starts[hit], counts), self.items[self.order[rank, t]]]))
-        start, item = np.concatenate(pairs).T
-        pair, agreeing = np.unique(start * self.n_items + item, return_counts=True)
-        return np.column_stack(np.divmod(pair[agreeing >= self.agreeing], self.n_items))
+def seed_letters(length: int) -> int:
+    """Letters of the seeds of an item; short ones keep a run of that length
+    wherever their edits are."""
+    edits = int(length * MAX_EDITS)
+    return next((n for least, n in SEED_LETTERS.items() if length >= least), -(-(length - edits) // (edits + 1)))
+
+
+def _runs(letters: np.ndarray, widths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each width, hashes of the runs of so many letters that begin at each place."""
+    total = np.zeros(len(letters), dtype=np.uint64)
+    wide = letters.astype(np.uint64) + np.uint64(1)
+    for k in range(max(widths, default=0)):
+        total = total[:len(letters) - k] * _FACTOR + wide[k:]
+        if k + 1 in widths:
+            yield k + 1, mixed_once(total)
 
 
 class ItemIndex:
@@ -131,68 +100,112 @@ class ItemIndex:
 
     def __init__(self, ids: list, data: list[bytes]):
         self.ids, self.texts = ids, [d.decode() for d in data]
-        runs, offsets = hashed(data, RUN_WORDS)
-        item = np.repeat(np.arange(len(data)), np.diff(offsets))
-        # Where each run begins in its item, in bytes.
-        begins = np.concatenate([np.concatenate([[0], np.flatnonzero(np.frombuffer(d, np.uint8) == 32) + 1])[:n]
-                                 for d, n in zip(data, np.diff(offsets))]).astype(np.int64)
-        order = np.argsort(runs, kind="stable")
-        self.runs, self.run_item, self.run_begin = runs[order], item[order], begins[order]
-        self.maybe_run = np.zeros(2 ** 20, dtype=bool)
-        self.maybe_run[self.runs >> np.uint64(44)] = True
         self.lengths = np.array([len(d) for d in data])
-        power = np.frexp(self.lengths)[1] - 1
-        self.power = power
-        self.classes = {int(p): SizeClass(int(p), np.flatnonzero(power == p), [data[i] for i in np.flatnonzero(power == p)])
-                        for p in np.unique(power)}
-
-    def windows(self, runs: np.ndarray, word_starts: np.ndarray) -> dict[int, np.ndarray]:
-        """For each size class, the word starts from which its items could be read."""
-        hit = np.flatnonzero(self.maybe_run[runs >> np.uint64(44)])
-        low, high = np.searchsorted(self.runs, runs[hit], "left"), np.searchsorted(self.runs, runs[hit], "right")
-        hit, low, high = hit[high > low], low[high > low], high[high > low]
-        counts = high - low
-        rank = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        expected = np.repeat(word_starts[hit], counts) - self.run_begin[rank]
-        slack = (self.run_begin[rank] * MAX_EDITS).astype(np.int64) + 2
-        first = np.searchsorted(word_starts, expected - slack, "left")
-        last = np.searchsorted(word_starts, expected + slack, "right")
-        found = {}
-        for p in self.classes:
-            own = self.power[self.run_item[rank]] == p
-            change = np.zeros(len(word_starts) + 1, dtype=np.int64)
-            np.add.at(change, first[own], 1)
-            np.add.at(change, last[own], -1)
-            found[p] = word_starts[np.cumsum(change[:-1]) > 0]
-        return found
+        self.short: dict[bytes, list[int]] = {}
+        seeds: dict[int, list[tuple[np.ndarray, int]]] = {}
+        pieces, self.first_piece = [], np.zeros(len(data), dtype=np.int64)
+        for item, text in enumerate(data):
+            self.first_piece[item] = len(pieces)
+            if text.count(b" ") < SHORT_WORDS:
+                self.short.setdefault(text, []).append(item)
+                continue
+            for width, runs in _runs(np.frombuffer(text, dtype=np.uint8), [seed_letters(len(text))]):
+                seeds.setdefault(width, []).append((runs, item))
+            last = max(0, len(text) - PIECE)
+            pieces += [text[min(at, last):][:PIECE] for at in range(0, last + PIECE_STEP, PIECE_STEP)]
+        # Bit i of a piece's entry for a letter: whether its i-th letter is that one.  Letters
+        # that differ by 64 share an entry, which can only add candidates.
+        self.places = np.zeros((len(pieces), 64), dtype=np.uint64)
+        for number, piece in enumerate(pieces):
+            before = PIECE - len(piece)  # a shorter piece follows letters that equal all others
+            self.places[number] = (1 << before) - 1
+            for i, letter in enumerate(piece, before):
+                self.places[number, letter & 63] |= np.uint64(1 << i)
+        self.seeds = {}
+        for width, own in seeds.items():
+            runs = np.concatenate([r for r, _ in own])
+            item = np.repeat([i for _, i in own], [len(r) for r, _ in own])
+            offset = np.concatenate([np.arange(len(r)) for r, _ in own])
+            order = np.argsort(runs, kind="stable")
+            maybe = np.zeros(2 ** 20, dtype=bool)
+            maybe[runs >> np.uint64(44)] = True
+            self.seeds[width] = maybe, runs[order], item[order], offset[order]
+
+    def seeded(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``(place, item, offset)`` of the runs that a text shares with items."""
+        for width, runs in _runs(letters, list(self.seeds)):
+            maybe, known, items, offsets = self.seeds[width]
+            hit = np.flatnonzero(maybe[runs >> np.uint64(44)])
+            low, high = np.searchsorted(known, runs[hit], "left"), np.searchsorted(known, runs[hit], "right")
+            counts = high - low
+            ends = np.cumsum(counts)
+            for a in range(0, int(counts.sum()), _COMPARED):
+                number = np.arange(a, min(a + _COMPARED, int(ends[-1])))
+                row = np.searchsorted(ends, number, "right")
+                rank = low[row] + number - (ends[row] - counts[row])
+                yield hit[row], items[rank], offsets[rank]
+
+    def similar(self, letters: np.ndarray, place: np.ndarray, item: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """Whether the piece of the item around each seed resembles the text there.
+
+        ``letters`` has ``MARGIN`` more at both ends than the places count.
+        """
+        last = np.maximum(0, self.lengths[item] - PIECE)
+        number = np.minimum(np.maximum(0, offset - PIECE // 2 + PIECE_STEP // 2) // PIECE_STEP, -(-last // PIECE_STEP))
+        size = np.minimum(self.lengths[item], PIECE)
+        at = place - offset + np.minimum(number * PIECE_STEP, last) - (PIECE - size) - PIECE_SHIFT + MARGIN
+        piece = (self.first_piece[item] + number) * 64
+        one, places = np.uint64(1), self.places.ravel()
+        up, down = np.full(len(item), ~np.uint64(0)), np.zeros(len(item), dtype=np.uint64)
+        distance = np.full(len(item), PIECE, dtype=np.int8)
+        best = distance.copy()
+        for step in range(PIECE + 2 * PIECE_SHIFT):
+            same = places.take(piece + letters.take(at + step))
+            vertical = same | down
+            diagonal = same & up
+            diagonal += up
+            diagonal ^= up
+            diagonal |= same
+            fall = up & diagonal
+            diagonal |= up
+            rise = np.invert(diagonal, out=diagonal)
+            rise |= down
+            distance += rise.view(np.int64) < 0  # the last letter's bit
+            distance -= (fall.view(np.int64) < 0).view(np.int8)
+            np.minimum(best, distance, out=best)
+            rise <<= one
+            fall <<= one
+            down = rise & vertical
+            vertical |= rise
+            up = np.invert(vertical, out=vertical)
+            up |= fall
+        return best <= PIECE_EDITS * size
 
     def search(self, data: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """``(text number, item number, edits)`` for each item found in a text."""
-        runs, offsets = hashed(data, RUN_WORDS)
+        best = {(text, item): 0 for text, d in enumerate(data) for item in self.short.get(d, ())}
         text_starts = np.cumsum([0, *(len(d) + 1 for d in data)])
-        joined = b" ".join([*data, bytes(max(c.steps for c in self.classes.values()) + 1)])
+        joined = b" ".join(data)
         letters = np.frombuffer(joined, dtype=np.uint8)
-        # A text of n words has n - 2 runs; its last words begin none.
-        spaces = np.concatenate([[0], np.flatnonzero(letters == 32) + 1])
-        n_words = np.searchsorted(spaces, text_starts)
-        runs_of = np.diff(offsets)
-        word_starts = spaces[np.repeat(n_words[:-1] - offsets[:-1], runs_of) + np.arange(len(runs))]
-        best: dict[tuple[int, int], int] = {}
+        around = np.pad(letters & 63, MARGIN).astype(np.int64)
+        found = [np.empty((0, 2), dtype=np.int64)]
+        for place, item, offset in self.seeded(letters):
+            kept = np.flatnonzero(self.similar(around, place, item, offset))
+            text = np.searchsorted(text_starts, place[kept], "right") - 1
+            start = np.maximum(text_starts[text], place[kept] - offset[kept])
+            found.append(np.column_stack([start, item[kept]]))
         searched: dict[tuple[int, int], int] = {}
-        for p, starts in self.windows(runs, word_starts).items():
-            if not len(starts):
+        for start, item in np.unique(np.concatenate(found), axis=0).tolist():
+            text = int(np.searchsorted(text_starts, start, "right")) - 1
+            if start < searched.get((text, item), -1):
                 continue
-            for start, item in self.classes[p].candidates(letters, starts).tolist():
-                text = int(np.searchsorted(text_starts, start, "right")) - 1
-                if start < searched.get((text, item), -1):
-                    continue
-                slack = int(self.lengths[item] * MAX_EDITS) + 8
-                end = min(start + int(self.lengths[item]) + 2 * slack, int(text_starts[text + 1]) - 1)
-                searched[text, item] = start + slack
-                around = joined[max(int(text_starts[text]), start - slack):end].decode("utf-8", "ignore")
-                edits = edits_to_best_match(self.texts[item], around)
-                if edits <= MAX_EDITS * len(self.texts[item]):
-                    best[text, item] = min(edits, best.get((text, item), edits))
+            slack = int(self.lengths[item] * MAX_EDITS) + 8
+            end = min(start + int(self.lengths[item]) + 2 * slack, int(text_starts[text + 1]) - 1)
+            searched[text, item] = start + slack
+            part = joined[max(int(text_starts[text]), start - slack):end].decode("utf-8", "ignore")
+            edits = edits_to_best_match(self.texts[item], part)
+            if edits <= MAX_EDITS * len(self.texts[item]):
+                best[text, item] = min(edits, best.get((text, item), edits))
         return ((text, item, edits) for (text, item), edits in sorted(best.items()))
 
 

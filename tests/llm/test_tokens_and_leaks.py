@@ -47,3 +47,15 @@ def test_leaks_are_found_when_edited(spark):
     assert found.keys() == {1, 2} and found[1] == ("a", 0) and 0 < found[2][1] <= 12
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
     assert edits_to_best_match("abcd", "xxabdxx") == 1
+
+
+def test_leaks_are_found_when_letters_are_mistyped(spark):
+    # Made up for the test: a sentence whose typing errors leave no three words in a row unchanged.
+    item = ("The harbour master keeps a careful record of every vessel that enters the narrow channel before sunrise "
+            "and compares it with the lights seen from the old tower")
+    typed = ("Thx harbour maxter keeps x careful rexord of exery vessel txat enters xhe narrow chxnnel befoxe sunrise "
+             "xnd compares xt with thx lights sxen from thx old towxr")
+    docs = spark.createDataFrame([(1, f"Some words first. {typed} and more"), (2, "The harbour master keeps quiet about all this")],
+                                 "doc_id bigint, text string")
+    items = spark.createDataFrame([("a", item)], "item_id string, text string")
+    assert [tuple(r)[:3] for r in benchmark_leaks(docs, items).collect()] == [(1, "a", 15)]
