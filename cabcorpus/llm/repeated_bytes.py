@@ -16,6 +16,8 @@ neighbouring strings mostly share theirs.  Strings with a common anchor form a
 3. For the document with the smallest id, strings of other contexts with the
    same anchor may still be older.  The strings of all distinct contexts are
    sorted as suffixes cut at ``LENGTH`` bytes; equal neighbours show the oldest.
+   A phrase that many documents hold among different words is an anchor with very
+   many contexts; their strings are dealt out one by one, by their own hash.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +41,9 @@ ANCHOR_BYTES = 20
 PLACES = LENGTH - ANCHOR_BYTES + 1  # where an anchor can lie in a string
 
 _GROUP_BYTES = 2 ** 18
-_SORTED_CONTEXTS = 50_000
+_SORTED_CONTEXTS = 8_000
+BUSY_CONTEXTS = 5_000
+_BUSY_SAMPLED = 100
 
 
 def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,16 +90,28 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(contexts(group)[3].view(np.int64))], ["anchor"])
 
 
-def _contexts_of(repeated: KeyFilter, with_bytes: bool):
+def _busy_anchors(named: DataFrame, busy_contexts: int) -> np.ndarray:
+    """Anchors with about ``busy_contexts`` contexts or more, estimated from a
+    share of the documents.  The estimate decides only how strings are compared."""
+    every = max(1, busy_contexts // _BUSY_SAMPLED)
+    counts = (named.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).mapInArrow(_anchors, "anchor bigint")
+              .groupBy("anchor").count().where(F.col("count") >= busy_contexts / every))
+    return np.sort(np.array([row.anchor for row in counts.select("anchor").toLocalIterator()], dtype=np.int64)).view(np.uint64)
+
+
+def _contexts_of(repeated: KeyFilter, with_bytes: bool, busy: Broadcast | None = None, only_busy: bool = False):
     """The contexts whose anchor may repeat: with their bytes, or with the place
-    in their document."""
+    in their document.  ``busy`` anchors are left out, or the others."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, group in _groups(batch):
                 owner, start, count, anchor, data = contexts(group)
                 if not len(anchor):
                     continue
-                kept = np.flatnonzero(repeated.contains(anchor))
+                wanted = repeated.contains(anchor)
+                if busy is not None:
+                    wanted &= np.isin(anchor, busy.value) == only_busy
+                kept = np.flatnonzero(wanted)
                 owner, start, count, anchor = owner[kept], start[kept], count[kept], anchor[kept]
                 joined = data.tobytes()
                 own = [joined[a:a + n + LENGTH - 1] for a, n in zip(start.tolist(), count.tolist())]
@@ -117,8 +134,15 @@ def older_strings(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     owner = np.repeat(np.arange(len(texts)), counts)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), dtype=np.uint8), LENGTH)
-    strings = np.ascontiguousarray(windows[begins[owner] + number]).view(f"V{LENGTH}").ravel()
-    _, same = np.unique(strings, return_inverse=True)
+    strings = windows[begins[owner] + number]
+    # Numbers sort faster than strings; should two strings share a hash, the strings are sorted.
+    words = np.ascontiguousarray(np.pad(strings, ((0, 0), (0, -LENGTH % 8)))).view(np.uint64)
+    hashes = np.zeros(len(strings), dtype=np.uint64)
+    for word in words.T:
+        hashes = mixed(hashes ^ word)
+    _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+    if (words != words[first[same]]).any():
+        _, same = np.unique(np.ascontiguousarray(strings).view(f"V{LENGTH}").ravel(), return_inverse=True)
     oldest = np.full(same.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(oldest, same, ids[owner])
     covered = np.where(oldest[same] < ids[owner], np.left_shift(np.int64(1), number), 0)
@@ -148,6 +172,21 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield compared(pa.Table.from_batches(waiting))
 
 
+def _compare_strings(contexts_: DataFrame) -> DataFrame:
+    """``(context, oldest_id, covered)`` as from :func:`_compare_contexts`, with no
+    limit to the contexts of one anchor: each string finds its smallest id in a
+    partial aggregate."""
+    starts = F.sequence(F.lit(1), F.length("bytes") - (LENGTH - 1))
+    string = F.expr(f"substring(bytes, start, {LENGTH})")
+    strings = (contexts_.select("context", "id", "bytes", F.explode(starts).alias("start"))
+               .select("context", "id", "start", F.xxhash64(string).alias("hash"), F.xxhash64(F.lit(1), string).alias("hash2")))
+    oldest = staged(strings.groupBy("hash", "hash2").agg(F.min("id").alias("oldest"), F.max("id").alias("newest"))
+                    .where("oldest < newest").drop("newest"), "oldest-strings")
+    covered = (strings.join(oldest, ["hash", "hash2"]).where("id > oldest")
+               .groupBy("context").agg(F.bit_or(F.expr("shiftleft(1L, start - 1)")).alias("covered")))
+    return contexts_.select("context", F.col("id").alias("oldest_id")).join(covered, "context", "left").fillna(0, "covered")
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -171,7 +210,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [batch.schema.names[0], "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          busy_contexts: int = BUSY_CONTEXTS) -> DataFrame:
     """One row for each document: its length in bytes, how many were removed in
     how many runs, the remaining bytes (``kept``) and their SHA-256.
 
@@ -184,10 +224,17 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     n_anchors = (named.agg(F.sum(F.length("text"))).first()[0] or 0) // (PLACES // 2)
     repeated = filter_of(named.mapInArrow(_anchors, "anchor bigint"), "anchor", n_anchors // 3, repeated=True)
 
-    distinct = (named.mapInArrow(_contexts_of(repeated, True), "anchor bigint, context binary, id bigint, bytes binary")
+    busy = _busy_anchors(named, busy_contexts)
+    shared = docs.sparkSession.sparkContext.broadcast(busy)
+
+    def distinct(only_busy: bool) -> DataFrame:
+        return (named.mapInArrow(_contexts_of(repeated, True, shared, only_busy), "anchor bigint, context binary, id bigint, bytes binary")
                 .groupBy("anchor", "context", "bytes").agg(F.min("id").alias("id")))
-    oldest = staged(distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "context", "id", "bytes")
+
+    oldest = staged(distinct(False).repartition("anchor").sortWithinPartitions("anchor").select("anchor", "context", "id", "bytes")
                     .mapInArrow(_compare_contexts, "context binary, oldest_id bigint, covered bigint"), "oldest-contexts")
+    if len(busy):
+        oldest = oldest.unionByName(staged(_compare_strings(staged(distinct(True), "busy-contexts")), "oldest-busy-contexts"))
     places = named.mapInArrow(_contexts_of(repeated, False), "context binary, id bigint, start bigint, strings bigint")
     every = F.expr("shiftleft(1L, cast(strings as int)) - 1")
     spans = (places.join(oldest, "context")

@@ -7,6 +7,7 @@ import hashlib
 from cabcorpus.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from cabcorpus.llm.ngram_join import drop_near_duplicates, near_duplicates
 from cabcorpus.llm.passages import repeated_passages, tune_bands
+from cabcorpus.llm import repeated_bytes
 from cabcorpus.llm.repeated_bytes import remove_repeated_bytes
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -88,3 +89,15 @@ def test_repeated_bytes(documents):
         assert bytes(found[i].kept) == bytes(c for b, c in enumerate(text) if b not in gone)
         assert found[i].n_removed == len(gone) and found[i].n_spans == sum(b - 1 not in gone for b in gone)
     assert remove_repeated_bytes(documents.limit(0)).count() == 0
+
+
+def test_a_phrase_among_many_words_is_not_compared_in_one_task(spark, monkeypatch):
+    phrase = "the same forty or so bytes in all of them"
+    rows = [(i, f"{i * 7919 % 1000:04d} before {i % 9} {phrase} {i % 7} after {i * 104729 % 1000:04d}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    together = {r.doc_id: bytes(r.kept) for r in remove_repeated_bytes(docs).collect()}
+    compared = []
+    strings = repeated_bytes._compare_strings
+    monkeypatch.setattr(repeated_bytes, "_compare_strings", lambda c: compared.append(c.count()) or strings(c))
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeated_bytes(docs, busy_contexts=100).collect()} == together
+    assert compared and compared[0] >= 100 and any(len(together[i]) < len(text) for i, text in rows)
