@@ -39,7 +39,7 @@ UNKNOWN_LANGUAGE = "und"
 
 OVERLAP_WORDS = MAX_WORDS - 1
 TRIGGER_EVERY = 64  # words in a chunk, on average
-_GROUP_BYTES = 2 ** 22
+_GROUP_BYTES = 2 ** 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _SPACE, _BREAK = 0x20, 0x0A
@@ -91,7 +91,7 @@ class Words:
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Rows in groups of a few megabytes of text."""
+    """Rows in groups of about a megabyte of text."""
     for batch in batches:
         texts = binary_texts(batch.column(text_column))
         ends = np.cumsum([len(t) for t in texts])
