@@ -1,4 +1,4 @@
-"""Great-circle distance as a Catalyst expression (no UDF, stays in codegen)."""
+"""Great-circle distance and grid cells as Catalyst expressions (no UDF, stays in codegen)."""
 
 from __future__ import annotations
 
@@ -31,3 +31,8 @@ def haversine_km(lon1: str | Column, lat1: str | Column, lon2: str | Column, lat
     a = sin_dlat * sin_dlat + F.cos(y1) * F.cos(y2) * sin_dlon * sin_dlon
     a = F.when(a < 0.0, F.lit(0.0)).when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2.0 * radius) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
+
+
+def grid_cell(degrees: str | Column, cell_degrees: float = 0.01) -> Column:
+    """Number of the grid cell that a longitude or latitude lies in."""
+    return F.floor(as_column(degrees).cast("double") * (1.0 / cell_degrees)).cast("bigint")

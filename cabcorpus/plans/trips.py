@@ -20,7 +20,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cabcorpus.functions.datetime import duration_minutes, hour_of_day, parse_strict_datetime
-from cabcorpus.functions.geo import EARTH_RADIUS_KM, haversine_km
+from cabcorpus.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km
 from cabcorpus.operators.relational import argmax_per_group, grouped_mean, rows_at_group_max, top_k_global, \
     top_ranked_per_group
 from cabcorpus.sources.files import read_table
@@ -253,10 +253,9 @@ def daily_trip_counts(trips: DataFrame) -> DataFrame:
 def pickup_grid_density(trips: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
     """Valid pickups per grid cell.  A single taxi rank can hold a tenth of
     all trips; the map-side partial count collapses it before the shuffle."""
-    scale = 1.0 / cell_degrees
     cells = clean_trips(trips).select(
-        F.floor(F.col("start_longitude").cast("double") * scale).cast("bigint").alias("cell_lon"),
-        F.floor(F.col("start_latitude").cast("double") * scale).cast("bigint").alias("cell_lat"),
+        grid_cell("start_longitude", cell_degrees).alias("cell_lon"),
+        grid_cell("start_latitude", cell_degrees).alias("cell_lat"),
         F.col("cost").cast("double").alias("cost"),
     )
     return cells.groupBy("cell_lon", "cell_lat").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabcorpus.plans import complaints, trip_lines, trip_quality, trip_tables, trips
+from cabcorpus.plans import complaints, fleet, stands, trip_lines, trip_quality, trip_tables, trips
 from cabcorpus.streaming import trips as streaming_trips
 from helpers import assert_same_rows, duckdb_over
 
@@ -30,6 +30,9 @@ CASES = {
     "daily_trip_counts": (trips.run_daily_trip_counts, trips.DAILY_TRIP_COUNTS_SQL),
     "pickup_grid_density": (trips.run_pickup_grid_density, trips.PICKUP_GRID_DENSITY_SQL),
     "busiest_pickup_points": (trips.run_busiest_pickup_points, trips.BUSIEST_PICKUP_POINTS_SQL),
+    "peak_trips_under_way": (fleet.run_peak_trips_under_way, fleet.PEAK_TRIPS_UNDER_WAY_SQL),
+    "wait_for_next_pickup": (fleet.run_wait_for_next_pickup, fleet.WAIT_FOR_NEXT_PICKUP_SQL),
+    "trips_near_busiest_points": (stands.run_trips_near_busiest_points, stands.TRIPS_NEAR_BUSIEST_POINTS_SQL),
     "trip_filter_breakdown": (trip_quality.run_trip_filter_breakdown, trip_quality.TRIP_FILTER_BREAKDOWN_SQL),
     "repeated_trip_ids": (trip_quality.run_repeated_trip_ids, trip_quality.REPEATED_TRIP_IDS_SQL),
     "trips_without_vendor": (trip_quality.run_trips_without_vendor, trip_quality.TRIPS_WITHOUT_VENDOR_SQL),
