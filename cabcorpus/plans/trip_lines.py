@@ -37,8 +37,10 @@ PLAIN_DECIMAL_REGEX = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A decimal as ingest accepts it (after trimming spaces): optional sign, digits and/or a fraction.
 LOOSE_DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
-# The place of an empty field: between separators, with no quote left open.
-EMPTY_FIELD_REGEX = r'(?<![^,])(?=,|\z)(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field with the comma before it: in quotes, where a doubled quote stands for one, or plain.
+# No part gives back what it has matched, so a line with many quotes is read in one pass.
+CSV_FIELD_REGEX = r',(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+QUOTED_FIELD_REGEX = r'^,"((?:[^"]++|"")*+)"?((?s:.*+))'
 
 VALIDATION_REASONS = ["field_count", "trip_id", "datetime", "number"]
 
@@ -98,17 +100,26 @@ def write_validated_lines(validated: DataFrame, typed_dest: str, quarantine_dest
     return spark.read.parquet(typed_dest), spark.read.parquet(quarantine_dest)
 
 
-def quote_empty_fields(line: str | Column) -> Column:
-    """Write every empty field of a CSV line as ``""``, so that the parser
-    keeps it apart from a missing one.  Commas inside quotes stay."""
-    text = as_column(line)
-    has_empty = text.startswith(",") | text.contains(",,") | text.endswith(",")
-    return F.when(has_empty, F.regexp_replace(text, EMPTY_FIELD_REGEX, '""')).otherwise(text)
+def csv_fields(line: str | Column, n: int) -> list[Column]:
+    """The first ``n`` fields of a comma-separated line; NULL where it has fewer.
+
+    A field that begins with a quote ends at the next single quote, or with the
+    line; it may hold commas and loses its quotes.  Quotes elsewhere in a field
+    are ordinary signs.
+    """
+    found = F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(CSV_FIELD_REGEX), 0)
+
+    def content(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, QUOTED_FIELD_REGEX, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith(',"'), F.concat(inner, F.regexp_extract(field, QUOTED_FIELD_REGEX, 2))).otherwise(
+            F.substring(field, 2, 2 ** 31 - 1))
+
+    return [content(F.get(found, i)) for i in range(n)]
 
 
 def parse_trip_lines_csv(lines: DataFrame) -> DataFrame:
     """Every non-empty line (after one trailing carriage return is removed)
-    as a typed trip row, parsed as CSV with a declared schema.
+    as a typed trip row, with declared column types.
 
     Quoted fields may hold commas; missing trailing fields are NULL; fields
     after the eighth are ignored.  Ids and datetimes stay text exactly as in
@@ -116,14 +127,12 @@ def parse_trip_lines_csv(lines: DataFrame) -> DataFrame:
     anything that is not a decimal (``N/A``, ``$12.50``, a decimal comma,
     empty) becomes NULL.  Other columns of ``lines`` are carried along.
     """
-    others = [c for c in lines.columns if c != "line"]
+    others = [F.col(f"`{c}`") for c in lines.columns if c != "line"]
     text = strip_carriage_return("line")
-    schema = ", ".join(f"{name} string" for name in TEXT_COLUMNS + NUMBER_COLUMNS)
-    options = {"mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
-    parsed = (lines.select(*others, text.alias("text"))
-              .where(F.col("text") != "")
-              .select(*others, F.from_csv(quote_empty_fields("text"), schema, options).alias("r")))
-    cols = [F.col(c) for c in others] + [F.col(f"r.{name}").alias(name) for name in TEXT_COLUMNS]
+    names = TEXT_COLUMNS + NUMBER_COLUMNS
+    fields = [field.alias(name) for field, name in zip(csv_fields(text, len(names)), names)]
+    parsed = lines.where(text != "").select(*others, F.struct(*fields).alias("r"))
+    cols = others + [F.col(f"r.{name}").alias(name) for name in TEXT_COLUMNS]
     for name in NUMBER_COLUMNS:
         raw = F.trim(F.col(f"r.{name}"))
         cols.append(F.when(raw.rlike(LOOSE_DECIMAL_REGEX), raw.try_cast("float")).alias(name))

@@ -166,3 +166,14 @@ def test_no_single_short_line_decides_about_inferred_columns(spark, scratch_dir)
     got = scan_csv_inferred(spark, f"{scratch_dir}/delivery.csv", ["a", "b", "c"])
     assert dict(got.dtypes) == {"a": "bigint", "b": "string", "c": "double"}
     assert [r.c for r in got.collect()] == [None, 1.5, 2.0]
+
+
+def test_quotes_in_a_line(spark):
+    # Lines made up for the test.
+    many = '""' * 50_000
+    lines = {'"a,""b""",x,y': ('a,"b"', "x", "y"), '1,,2015-01-01 00:10:00,-73.9,"40.7': ("1", "", "2015-01-01 00:10:00"),
+             '5" disc,,z': ('5" disc', "", "z"), '"open,to the end': ("open,to the end", None, None), '"a"b"c",d': ('ab"c"', "d", None),
+             f'"{many}",e,"{many}': ('"' * 50_000, "e", '"' * 50_000), f"1,2,3,{'a' * 9}{many}": ("1", "2", "3"), '"","",': ("", "", "")}
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    found = {r.line_no: (r.trip_id, r.start_datetime, r.end_datetime) for r in trip_lines.parse_trip_lines_csv(table).collect()}
+    assert found == dict(enumerate(lines.values()))
