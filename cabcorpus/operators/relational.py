@@ -88,6 +88,22 @@ def number_in_order(df: DataFrame, order: Sequence[Column], position_col: str) -
             .select(*df.columns, (F.col("_offset") + F.col("_place")).alias(position_col)))
 
 
+def join_runs(df: DataFrame, keys: Sequence[str], first: str, last: str, gap_seconds: int,
+              sums: Sequence[str]) -> DataFrame:
+    """Spans of time that follow each other within ``gap_seconds`` as one span.
+
+    Rows hold a span from ``first`` to ``last``; a joined one also holds the
+    total of each column in ``sums``.  Joining already joined spans with others
+    gives the same as joining all at once.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(first)
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = reached.isNull() | (F.timestamp_diff("SECOND", reached, F.col(first)) > gap_seconds)
+    run = F.sum(F.col("_begins").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (df.withColumn("_begins", begins).withColumn("_run", run).groupBy(*keys, "_run")
+            .agg(F.min(first).alias(first), F.max(last).alias(last), *[F.sum(c).alias(c) for c in sums]).drop("_run"))
+
+
 def count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -242,7 +242,10 @@ def hourly_pickup_centroid_by_vendor(trips: DataFrame, vendors: DataFrame) -> Da
 
 
 def daily_trip_counts(trips: DataFrame) -> DataFrame:
-    facts = valid_trip_facts(trips)
+    return daily_counts(valid_trip_facts(trips))
+
+
+def daily_counts(facts: DataFrame) -> DataFrame:
     return facts.groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("cost").alias("total_cost"),

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from cabcorpus.plans.classifier import ComplaintClassifier, saved_classifier
 from cabcorpus.plans.complaints import complaint_line_rejects, parse_complaints, read_stop_words, word_counts
-from cabcorpus.streaming.runner import (job_folders, overwrite_each_batch, read_batch_folders, run_until_caught_up,
-                                        stream_table, write_batch_folder)
+from cabcorpus.streaming.runner import (job_folders, keep_current, open_batch_folders, read_batch_folders,
+                                        run_until_caught_up, stream_table, write_batch_folder)
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -32,10 +32,7 @@ REJECT_SCHEMA = T.StructType([
 
 def complaint_word_counts_stream(lines: DataFrame, stop_words: DataFrame, checkpoint: str, dest: str) -> DataFrame:
     """Keep corpus-wide counts of cleaned words of valid lines at ``dest``."""
-    counts = word_counts(parse_complaints(lines), stop_words)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(dest))
-    run_until_caught_up(writer, checkpoint)
-    return lines.sparkSession.read.parquet(dest).select("term", "n")
+    return keep_current(word_counts(parse_complaints(lines), stop_words), checkpoint, dest).select("term", "n")
 
 
 def complaint_scoring_stream(lines: DataFrame, classifier: ComplaintClassifier, checkpoint: str,
@@ -46,6 +43,8 @@ def complaint_scoring_stream(lines: DataFrame, classifier: ComplaintClassifier,
     """
     spark = lines.sparkSession
     scores_dir, quarantine_dir = f"{dest}/scores", f"{dest}/quarantine"
+    open_batch_folders(spark, scores_dir, SCORE_SCHEMA)
+    open_batch_folders(spark, quarantine_dir, REJECT_SCHEMA)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         write_batch_folder(complaint_line_rejects(batch), quarantine_dir, batch_id)

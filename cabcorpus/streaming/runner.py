@@ -8,10 +8,9 @@ micro-batch after a failure rewrites the same files instead of adding rows:
 * append-only outputs use Spark's file sink (its commit log makes it
   exactly-once), or write each micro-batch to a folder named after the
   batch id and overwrite that folder on replay;
-* aggregates in complete mode overwrite the result table with the full
-  answer on every micro-batch;
-* small running states (a handful of rows per key) are versioned by batch
-  id: batch ``n`` reads version ``n - 1`` and writes version ``n``.
+* aggregates in complete mode, and small running states (a handful of rows
+  per key), are published as a new version of their table by every
+  micro-batch, so a reader always finds the last whole answer.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabcorpus.session import new_work_dir, table_path
+from cabcorpus.sources.versions import newest_version, open_versions, publish_version, read_newest
 
-VERSION_COLUMN = "state_version"
 BATCH_COLUMN = "batch_id"
 
 
@@ -75,12 +74,18 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQ
     return query
 
 
-def overwrite_each_batch(dest: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces ``dest`` with the batch
-    (for complete-mode aggregates, whose every batch is the full answer)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(dest)
-    return write
+def keep_current(results: DataFrame, checkpoint: str, dest: str) -> DataFrame:
+    """Run an aggregate whose every micro-batch is the full answer, and publish
+    each as the next version of the table at ``dest``; returns the newest."""
+    spark = results.sparkSession
+    open_versions(spark, dest)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if newest_version(spark, dest) < batch_id:  # else the batch is replayed
+            publish_version(batch, dest, batch_id)
+
+    run_until_caught_up(results.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return read_newest(spark, dest, results.schema)
 
 
 def batch_folder(dest: str, batch_id: int) -> str:
@@ -92,27 +97,14 @@ def write_batch_folder(df: DataFrame, dest: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(dest, batch_id))
 
 
+def open_batch_folders(spark: SparkSession, dest: str, schema: T.StructType) -> None:
+    """Make sure that ``dest`` can be read before the first micro-batch is written."""
+    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(batch_folder(dest, -1))
+
+
 def read_batch_folders(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame:
-    """Rows of all batch folders under ``dest``, without the batch id column;
-    empty when none exist yet."""
-    try:
-        df = spark.read.option("basePath", dest).parquet(dest)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def read_state_version(spark: SparkSession, dest: str, version: int, schema: T.StructType) -> DataFrame:
-    """Version ``version`` of a small versioned state; empty before version 0."""
-    if version < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{dest}/{VERSION_COLUMN}={version}")
-
-
-def write_state_version(df: DataFrame, dest: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{dest}/{VERSION_COLUMN}={version}")
+    """Rows of all batch folders under ``dest``, without the batch id column."""
+    return spark.read.schema(schema).option("basePath", dest).parquet(dest).select(*schema.names)
 
 
 def job_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:

@@ -27,9 +27,9 @@ from cabcorpus.operators.relational import grouped_mean, rows_at_group_max
 from cabcorpus.plans.trip_lines import first_line_per_trip, line_rejects, typed_trip_rows, validate_trip_lines
 from cabcorpus.plans.trips import TRIP_COLUMNS, trip_vendor_pairs, valid_trip_facts
 from cabcorpus.sources.files import read_table
-from cabcorpus.streaming.runner import (VERSION_COLUMN, job_folders, overwrite_each_batch, read_batch_folders,
-                                        read_state_version, run_until_caught_up, stream_table, write_batch_folder,
-                                        write_state_version)
+from cabcorpus.sources.versions import newest_version, open_versions, publish_version, read_newest
+from cabcorpus.streaming.runner import (job_folders, keep_current, open_batch_folders, read_batch_folders,
+                                        run_until_caught_up, stream_table, write_batch_folder)
 
 # Pickup times outside this span are clock errors: [start, end).
 TRIP_SPAN = ("2015-01-01 00:00:00", "2015-07-01 00:00:00")
@@ -51,14 +51,15 @@ INGESTED_TRIP_SCHEMA = T.StructType([
       ["start_longitude", "start_latitude", "end_longitude", "end_latitude", "cost"]],
 ])
 
+QUARANTINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
+                                  T.StructField("reason", T.StringType())])
+
 
 def hourly_pickup_centroid_stream(trips: DataFrame, checkpoint: str, dest: str) -> DataFrame:
     """Keep the hourly pickup centroid of all valid trip rows so far at ``dest``."""
     facts = valid_trip_facts(trips)
     centroid = grouped_mean(facts, ["hour"], {"longitude": "start_lon", "latitude": "start_lat"})
-    writer = centroid.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(dest))
-    run_until_caught_up(writer, checkpoint)
-    return trips.sparkSession.read.parquet(dest).select("hour", "longitude", "latitude")
+    return keep_current(centroid, checkpoint, dest)
 
 
 def hourly_trip_windows_stream(trips: DataFrame, checkpoint: str, dest: str,
@@ -74,23 +75,7 @@ def hourly_trip_windows_stream(trips: DataFrame, checkpoint: str, dest: str,
         F.count(F.lit(1)).alias("trips"), F.sum("cost").alias("total_cost"))
     result = windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             "trips", "total_cost")
-    writer = result.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(dest))
-    run_until_caught_up(writer, checkpoint)
-    return trips.sparkSession.read.parquet(dest)
-
-
-def _latest_version_before(spark: SparkSession, dest: str, batch_id: int) -> int:
-    """Newest state version written by an earlier batch, or -1."""
-    if batch_id == 0:
-        return -1
-    try:
-        versions = spark.read.option("basePath", dest).parquet(dest)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return -1
-        raise
-    newest = versions.where(F.col(VERSION_COLUMN) < batch_id).agg(F.max(VERSION_COLUMN)).first()[0]
-    return -1 if newest is None else int(newest)
+    return keep_current(result, checkpoint, dest)
 
 
 def longest_trip_per_vendor_stream(trips: DataFrame, vendors: DataFrame, checkpoint: str,
@@ -102,19 +87,19 @@ def longest_trip_per_vendor_stream(trips: DataFrame, vendors: DataFrame, checkpo
     those few rows with the previous state version and writes the next one.
     """
     spark = trips.sparkSession
-    state_dir = f"{dest}/state"
+    open_versions(spark, dest)
     pairs = trip_vendor_pairs(trips, vendors).select("vendor", "trip_id", "distance_km", "duration_min")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if newest_version(spark, dest) >= batch_id:  # the batch is replayed
+            return
         candidates = rows_at_group_max(batch, ["vendor"], "distance_km").distinct()
-        previous = read_state_version(spark, state_dir, _latest_version_before(spark, state_dir, batch_id),
-                                      LONGEST_STATE_SCHEMA)
+        previous = read_newest(spark, dest, LONGEST_STATE_SCHEMA)
         merged = rows_at_group_max(candidates.unionByName(previous), ["vendor"], "distance_km").distinct()
-        write_state_version(merged.coalesce(1), state_dir, batch_id)
+        publish_version(merged.coalesce(1), dest, batch_id)
 
     run_until_caught_up(pairs.writeStream.foreachBatch(merge), checkpoint)
-    return read_state_version(spark, state_dir, _latest_version_before(spark, state_dir, 1 << 62),
-                              LONGEST_STATE_SCHEMA)
+    return read_newest(spark, dest, LONGEST_STATE_SCHEMA)
 
 
 def trip_dedup_stream(trips: DataFrame, checkpoint: str, dest: str) -> DataFrame:
@@ -142,6 +127,8 @@ def trip_line_ingest_stream(lines: DataFrame, checkpoint: str, dest: str) -> tup
     """
     spark = lines.sparkSession
     trips_dir, quarantine_dir = f"{dest}/trips", f"{dest}/quarantine"
+    open_batch_folders(spark, trips_dir, INGESTED_TRIP_SCHEMA)
+    open_batch_folders(spark, quarantine_dir, QUARANTINE_SCHEMA)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         validated = validate_trip_lines(batch)
@@ -150,10 +137,8 @@ def trip_line_ingest_stream(lines: DataFrame, checkpoint: str, dest: str) -> tup
         write_batch_folder(first, trips_dir, batch_id)
 
     run_until_caught_up(lines.writeStream.foreachBatch(ingest), checkpoint)
-    quarantine_schema = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
-                                      T.StructField("reason", T.StringType())])
     return (first_line_per_trip(read_batch_folders(spark, trips_dir, INGESTED_TRIP_SCHEMA)),
-            read_batch_folders(spark, quarantine_dir, quarantine_schema))
+            read_batch_folders(spark, quarantine_dir, QUARANTINE_SCHEMA))
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from cabcorpus.plans import complaints, fleet, stands, trip_lines, trip_quality, trip_tables, trips
+from cabcorpus.plans import complaints, daily_table, fleet, stands, trip_lines, trip_quality, trip_tables, trips
+from cabcorpus.streaming import demand
 from cabcorpus.streaming import trips as streaming_trips
 from helpers import assert_same_rows, duckdb_over
 
@@ -33,6 +34,8 @@ CASES = {
     "peak_trips_under_way": (fleet.run_peak_trips_under_way, fleet.PEAK_TRIPS_UNDER_WAY_SQL),
     "wait_for_next_pickup": (fleet.run_wait_for_next_pickup, fleet.WAIT_FOR_NEXT_PICKUP_SQL),
     "trips_near_busiest_points": (stands.run_trips_near_busiest_points, stands.TRIPS_NEAR_BUSIEST_POINTS_SQL),
+    "refresh_daily_trip_counts": (daily_table.run_refresh_daily_trip_counts, daily_table.REFRESH_DAILY_TRIP_COUNTS_SQL),
+    "pickup_spells": (demand.run_pickup_spells, demand.PICKUP_SPELLS_SQL),
     "trip_filter_breakdown": (trip_quality.run_trip_filter_breakdown, trip_quality.TRIP_FILTER_BREAKDOWN_SQL),
     "repeated_trip_ids": (trip_quality.run_repeated_trip_ids, trip_quality.REPEATED_TRIP_IDS_SQL),
     "trips_without_vendor": (trip_quality.run_trips_without_vendor, trip_quality.TRIPS_WITHOUT_VENDOR_SQL),

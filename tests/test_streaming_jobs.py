@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabcorpus.plans import complaints, trips
+from cabcorpus.plans import complaints, trip_lines, trips
+from cabcorpus.sources.versions import open_versions, publish_version, read_newest
+from cabcorpus.streaming import demand
 from cabcorpus.streaming import complaints as streaming_complaints
 from cabcorpus.streaming import trips as streaming_trips
 from cabcorpus.streaming.runner import stream_parquet
@@ -68,6 +70,7 @@ def test_trip_dedup_resumes_without_repeating_an_id(spark, odd_dir, scratch_dir)
     (streaming_trips.hourly_pickup_centroid_stream, trips.run_hourly_pickup_centroid),
     (streaming_trips.hourly_trip_windows_stream, streaming_trips.run_hourly_trip_windows),
     (streaming_trips.longest_trip_per_vendor_stream, trips.run_longest_trip_per_vendor),
+    (demand.pickup_spells_stream, demand.run_pickup_spells),
 ])
 def test_trip_reports_resume_after_a_stop(spark, small_dir, scratch_dir, job, batch_job):
     table = spark.read.parquet(f"{small_dir}/trips.parquet")
@@ -108,3 +111,47 @@ def test_a_table_of_part_files_streams_like_a_single_file(spark, small_dir, scra
     columns = columns or single.columns[:1]
     rows = sorted(map(str, single.select(*columns).collect()))
     assert rows and rows == sorted(map(str, parts.select(*columns).collect()))
+
+
+def corrections_in_batch(trip_table, lines):
+    found = trip_lines.trip_line_corrections(trip_table, trip_lines.typed_trip_rows(trip_lines.validate_trip_lines(lines)))
+    return found.select("trip_id", "old_end_datetime", "old_cost", "line_no", "new_end_datetime", "new_cost", "cost_change").toPandas()
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_corrections_equal_those_of_the_whole_tables(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    trip_table, lines = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("trips", "trip_lines"))
+    want = corrections_in_batch(trip_table, lines)
+    assert len(want)
+    assert_same_rows(demand.run_streaming_trip_corrections(spark, data_dir), want)
+
+
+def test_corrections_may_arrive_before_their_trips(spark, small_dir, scratch_dir):
+    trip_table, lines = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("trips", "trip_lines"))
+    inbox, checkpoint, dest = f"{scratch_dir}/inbox", f"{scratch_dir}/ck", f"{scratch_dir}/out"
+    rest = two_deliveries(lines, f"{inbox}/lines", "line_no")
+    later = two_deliveries(trip_table, f"{inbox}/trips", "start_longitude")
+
+    def run():
+        return demand.trip_corrections_stream(stream_parquet(spark, f"{inbox}/trips", trip_table.schema),
+                                              stream_parquet(spark, f"{inbox}/lines", lines.schema), checkpoint, dest)
+
+    run()
+    deliver(later.unionByName(trip_table.where("start_longitude is null")), f"{inbox}/trips", 1)
+    run()
+    deliver(rest, f"{inbox}/lines", 1)
+    assert_same_rows(run(), corrections_in_batch(trip_table, lines))
+
+
+def test_readers_keep_the_old_answer_while_a_new_one_is_written(spark, scratch_dir):
+    schema = T.StructType.fromDDL("n bigint")
+    table = f"{scratch_dir}/table"
+    open_versions(spark, table)
+    assert read_newest(spark, table, schema).count() == 0
+    publish_version(spark.range(3).toDF("n"), table, 0)
+    old = read_newest(spark, table, schema)
+    spark.range(9).toDF("n").write.parquet(f"{table}/version-1-stopped")  # a writer that never finished
+    assert read_newest(spark, table, schema).count() == 3
+    publish_version(spark.range(5).toDF("n"), table, 1)
+    assert (old.count(), read_newest(spark, table, schema).count()) == (3, 5)
