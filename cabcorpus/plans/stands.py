@@ -17,10 +17,10 @@ from cabcorpus.sources.files import read_table, write_parquet
 NEAR_KM = 0.2
 CENTRES = 20
 # Runs of the clustering from different seeds; the best one counts.
-CLUSTERING_RUNS = 4
+CLUSTERING_RUNS = 3
 CLUSTERING_STEPS = 100
 # A centre stands still when it is within this many degrees of the mean of its trips.
-STILL_DEGREES = 0.0002
+STILL_DEGREES = 0.0005
 
 
 def pickup_points(trips: DataFrame) -> DataFrame:
@@ -57,20 +57,19 @@ def trips_near_busiest_points(trips: DataFrame, k: int = 20, near_km: float = NE
 
 def _members(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
     """``points`` with the number of the nearest centre and the squared distance to it."""
-    distances = [F.struct(((F.col("longitude") - lon) ** 2 + (F.col("latitude") - lat) ** 2).alias("squared"), F.lit(i).alias("centre"))
-                 for i, (lon, lat) in enumerate(centres)]
-    nearest = F.least(*distances) if len(distances) > 1 else distances[0]
-    return points.withColumn("nearest", nearest).select("longitude", "latitude", "trips", "nearest.squared", "nearest.centre")
+    distances = F.array(*[(F.col("longitude") - lon) ** 2 + (F.col("latitude") - lat) ** 2 for lon, lat in centres])
+    return (points.withColumn("distances", distances).withColumn("squared", F.array_min("distances"))
+            .withColumn("centre", F.array_position("distances", F.col("squared")).cast("int") - 1).drop("distances"))
 
 
-def _settle(points: DataFrame, centres: list[tuple[float, float]], k: int) -> tuple[float, list[tuple[float, float, int]]]:
+def _settle(points: DataFrame, centres: list[tuple[float, float]], k: int) -> list[tuple[float, float, int]]:
     """Move centres to the mean of their trips until all stand still; a missing
-    centre starts anew at the point that is farthest from any.  Returns the sum
-    of squared distances and each centre with its trips."""
+    centre starts anew at the point that is farthest from any.  Returns each
+    centre with its trips."""
     for _ in range(CLUSTERING_STEPS):
         members = _members(points, centres)
         groups = members.groupBy("centre").agg(
-            F.sum("trips").alias("n"), F.sum(F.col("trips") * F.col("squared")).alias("squared"),
+            F.sum("trips").alias("n"),
             *[(F.sum(F.col("trips") * F.col(c)) / F.sum("trips")).alias(c) for c in ("longitude", "latitude")]).collect()
         moved = max(math.hypot(g.longitude - centres[g.centre][0], g.latitude - centres[g.centre][1]) for g in groups)
         if len(groups) == k and moved <= STILL_DEGREES:
@@ -79,7 +78,7 @@ def _settle(points: DataFrame, centres: list[tuple[float, float]], k: int) -> tu
         if len(groups) < k:
             farthest = members.orderBy(F.desc("squared"), "longitude", "latitude").limit(k - len(groups)).collect()
             centres += [(p.longitude, p.latitude) for p in farthest]
-    return sum(g.squared for g in groups), [(*centres[g.centre], g.n) for g in groups]
+    return [(*centres[g.centre], g.n) for g in groups]
 
 
 def pickup_centres(trips: DataFrame, k: int = CENTRES, runs: int = CLUSTERING_RUNS) -> DataFrame:
@@ -97,14 +96,14 @@ def pickup_centres(trips: DataFrame, k: int = CENTRES, runs: int = CLUSTERING_RU
     if not first:
         return spark.createDataFrame([], schema)
     if len(first) <= k:
-        found = [_settle(points, [tuple(p) for p in first], len(first))]
+        centres = [tuple(p) for p in first]
     else:
         vectors = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="point").transform(points)
-        found = []
-        for seed in range(runs):
-            model = KMeans(k=k, featuresCol="point", weightCol="trips", seed=seed, maxIter=CLUSTERING_STEPS, tol=STILL_DEGREES / 2).fit(vectors)
-            found.append(_settle(points, [tuple(map(float, c)) for c in model.clusterCenters()], k))
-    _, centres = min(found)
+        models = [KMeans(k=k, featuresCol="point", weightCol="trips", seed=seed, maxIter=CLUSTERING_STEPS // 4, tol=STILL_DEGREES).fit(vectors)
+                  for seed in range(runs)]
+        best = min(models, key=lambda m: m.summary.trainingCost)
+        centres = [tuple(map(float, c)) for c in best.clusterCenters()]
+    centres = _settle(points, centres, min(k, len(first)))
     ordered = sorted(centres, key=lambda c: (-c[2], c))
     return spark.createDataFrame([(i, *c) for i, c in enumerate(ordered, 1)], schema)
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cabcorpus.functions.text import clean_tokens
 from cabcorpus.plans.complaints import parse_complaints, read_stop_words, without_stop_words
-from cabcorpus.sources.files import read_table
+from cabcorpus.session import new_work_dir
+from cabcorpus.sources.files import read_table, write_parquet
 
 MIN_SHARE = 0.1
 MIN_DOCUMENTS = 10
@@ -34,7 +35,7 @@ def complaint_word_sets(docs: DataFrame, stop_words: DataFrame, min_share: float
     if not frequent:
         return spark.createDataFrame([], "words array<string>, documents bigint, support double")
     known = F.array(*map(F.lit, frequent))
-    items = words.select(F.array_intersect("words", known).alias("items"))
+    items = spark.read.parquet(write_parquet(words.select(F.array_intersect("words", known).alias("items")), new_work_dir(spark, "word-sets")))
     sets = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(items).freqItemsets
     return sets.where(F.size("items") > 1).select(F.array_sort("items").alias("words"), F.col("freq").alias("documents"),
                                                   (F.col("freq") / n).alias("support"))
