@@ -3,9 +3,9 @@
 A filter has two bits a slot: *seen* and *seen again*.  Tasks fill their own
 filters; merging keeps a slot as seen again if one task saw it twice or two
 tasks saw it.  Keys are byte strings that are already evenly spread (digests);
-their first 16 bytes name four slots.  Evenly spread 64-bit numbers are keys too.  A filter never misses a key, and now
-and then takes a foreign key for one of its own, so it may only decide what
-needs no closer look.
+their first 16 bytes name four slots.  Evenly spread 64-bit numbers are keys too.
+A filter never misses a key, and now and then takes a foreign key for one of its
+own, so it may only decide what needs no closer look.
 
 A filter takes ``BITS_PER_ROW`` bits a row, up to ``MAX_FILTER_BITS`` (64 MB),
 so what the driver gathers and broadcasts has a fixed bound.  Beyond about 70
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcorpus.llm.shingles import mixed
+from cabcorpus.llm.tables import discard, staged
 
 BITS_PER_ROW = 16
 MAX_FILTER_BITS = 2 ** 29
@@ -111,11 +112,13 @@ def filter_of(keys: DataFrame, key: str, n_rows: int, repeated: bool = False) ->
     rows: of all its keys, or of those that occur in several rows."""
     bits = min(MAX_FILTER_BITS, max(2 ** 12, 2 ** (BITS_PER_ROW * max(n_rows, 1) - 1).bit_length()))
     schema = "segment int, seen binary, again binary"
-    segments = keys.select(key).mapInArrow(_fill(bits), schema).repartition("segment").mapInArrow(_merge, schema)
+    segments = staged(keys.select(key).mapInArrow(_fill(bits), schema).repartition("segment").mapInArrow(_merge, schema),
+                      "filter-segments")
     size = min(SEGMENT_BYTES, bits // 8)
     table = np.zeros(bits // 8, dtype=np.uint8)
     for row in segments.select("segment", F.col("again" if repeated else "seen").alias("bits")).toLocalIterator():
         table[row.segment * size:(row.segment + 1) * size] = np.frombuffer(zlib.decompress(row.bits), dtype=np.uint8)
+    discard(segments)
     return KeyFilter(keys.sparkSession.sparkContext.broadcast(table))
 
 

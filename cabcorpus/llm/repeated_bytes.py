@@ -4,36 +4,39 @@ A byte is removed if some string of ``LENGTH`` bytes around it also occurs in a
 document with a smaller id.  The result is exact.
 
 Comparing all strings with all others would mean shuffling each byte 50 times.
-Instead every string is represented by its *anchor*, the first 20 bytes in it
-with the lowest hash: equal strings have equal anchors at the same place, and
-neighbouring strings mostly share theirs.  Strings with a common anchor form a
-*context* of at most 80 bytes.
-
-1. A filter finds the anchors that may occur more than once; only their
-   contexts are shuffled.
-2. Equal contexts are counted as one, with the smallest id that holds them.
-   All strings of a context are covered in every later document.
-3. For the document with the smallest id, strings of other contexts with the
-   same anchor may still be older.  The strings of all distinct contexts are
-   sorted as suffixes cut at ``LENGTH`` bytes; equal neighbours show the oldest.
-   A phrase that many documents hold among different words is an anchor with very
-   many contexts; their strings are dealt out one by one, by their own hash.
+Instead every string is represented by its *anchor*, the 20 bytes in it with the
+lowest hash: equal strings have equal anchors, and neighbouring strings mostly
+share theirs.  Neighbouring strings with a common anchor form a *context* of at
+most 80 bytes.
+
+1. A filter finds the anchors that may occur more than once.  Their contexts are
+   written as hashes, with their places.
+2. Where all contexts of an anchor are equal, their strings are covered in every
+   document but the first.  Only hashes travel for that.
+3. Other anchors stand among different words.  Their distinct contexts are
+   compared byte by byte: the strings are sorted as suffixes cut at ``LENGTH``
+   bytes, and equal neighbours show the oldest.  A phrase that many documents hold
+   among different words is an anchor with very many contexts; their strings are
+   dealt out one by one, by their own hash.
+
+In a corpus of more than about 10 GB the filter lets most anchors pass.  The
+hashes of all contexts are then written and exchanged, about three bytes for each
+byte of text; the answer stays the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b, sha256
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcorpus.llm.bloom import KeyFilter, filter_of
 from cabcorpus.llm.shingles import mixed, powers
-from cabcorpus.llm.tables import binary_texts, staged
+from cabcorpus.llm.tables import binary_texts, discard, staged
 from cabcorpus.sources.files import read_table
 
 LENGTH = 50
@@ -43,87 +46,92 @@ PLACES = LENGTH - ANCHOR_BYTES + 1  # where an anchor can lie in a string
 _GROUP_BYTES = 2 ** 18
 _SORTED_CONTEXTS = 8_000
 BUSY_CONTEXTS = 5_000
-_BUSY_SAMPLED = 100
+_PLACE_BITS = np.uint64(63)
 
 
 def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first string, number of strings and anchor hash of every
-    context, and the joined bytes that the string positions refer to."""
+    """Text number, first string (a place in the joined texts), number of strings,
+    anchor hash and own hash of every context."""
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     n = len(data) - LENGTH + 1
     if n <= 0:
         empty = np.empty(0, dtype=np.int64)
-        return empty, empty, empty, empty.view(np.uint64), data
-    power, inverse = powers(len(data))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[:len(data)])])
+        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
+    power, inverse = powers(max(len(data), 2 * _GROUP_BYTES + LENGTH))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * power[:len(data)], out=sums[1:])
     value = mixed((sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * inverse[:len(data) - ANCHOR_BYTES + 1])
-    lowest, place, width = value, np.arange(len(value)), 1
-    while width < PLACES:  # the first lowest of ``width`` places, for twice the width each time
+    # The lowest hash of each string, with the place of its anchor in the last bits.
+    lowest, width = value & ~_PLACE_BITS | np.arange(len(value), dtype=np.uint64) & _PLACE_BITS, 1
+    while width < PLACES:
         step = min(width, PLACES - width)
-        later = lowest[step:] < lowest[:-step]
-        lowest, place = np.where(later, lowest[step:], lowest[:-step]), np.where(later, place[step:], place[:-step])
+        lowest = np.minimum(lowest[step:], lowest[:-step])
         width += step
-    ends = np.cumsum([len(t) for t in texts])
-    owner = np.searchsorted(ends, np.arange(n), side="right")
-    whole = np.arange(n) + LENGTH <= ends[owner]
-    start = np.flatnonzero(whole & np.concatenate([[True], (place[1:] != place[:-1]) | ~whole[:-1] | (owner[1:] != owner[:-1])]))
-    stop = np.flatnonzero(whole & np.concatenate([(place[1:] != place[:-1]) | ~whole[1:] | (owner[1:] != owner[:-1]), [True]]))
-    return owner[start], start, stop - start + 1, value[place[start]], data
-
-
-def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts of a batch, and the number of the first."""
-    group, size, first = [], 0, 0
+    lengths = np.array([len(t) for t in texts])
+    ends = np.cumsum(lengths)
+    whole = np.repeat(ends, lengths)[:n] >= np.arange(LENGTH, n + LENGTH)
+    same = np.zeros(n + 1, dtype=bool)  # whether a string goes on with the context of the one before
+    same[1:-1] = (lowest[1:] == lowest[:-1]) & whole[:-1] & whole[1:]
+    start, last = np.flatnonzero(whole & ~same[:-1]), np.flatnonzero(whole & ~same[1:])
+    place = start + ((lowest[start] - start.astype(np.uint64)) & _PLACE_BITS).astype(np.int64)
+    own = mixed((sums[last + LENGTH] - sums[start]) * inverse[start])
+    return np.searchsorted(ends, start, side="right"), start, last - start + 1, value[place], own
+
+
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """The texts of a batch in groups of bounded size: rows, places in the text, and bytes.
+
+    Long texts come in pieces that overlap by ``LENGTH - 1`` bytes, so that each
+    string lies in one piece.
+    """
+    rows, places, parts, size = [], [], [], 0
     for row, text in enumerate(binary_texts(batch.column(1))):
-        group.append(text)
-        size += len(text)
-        if size >= _GROUP_BYTES:
-            yield first, group
-            group, size, first = [], 0, row + 1
-    if group:
-        yield first, group
+        for place in range(0, max(1, len(text) - LENGTH + 1), _GROUP_BYTES):
+            parts.append(text[place:place + _GROUP_BYTES + LENGTH - 1])
+            rows.append(row)
+            places.append(place)
+            size += len(parts[-1])
+            if size >= _GROUP_BYTES:
+                yield np.array(rows), np.array(places), parts
+                rows, places, parts, size = [], [], [], 0
+    if parts:
+        yield np.array(rows), np.array(places), parts
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, group in _groups(batch):
-            yield pa.RecordBatch.from_arrays([pa.array(contexts(group)[3].view(np.int64))], ["anchor"])
+        for _, _, parts in _groups(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(contexts(parts)[3].view(np.int64))], ["anchor"])
 
 
-def _busy_anchors(named: DataFrame, busy_contexts: int) -> np.ndarray:
-    """Anchors with about ``busy_contexts`` contexts or more, estimated from a
-    share of the documents.  The estimate decides only how strings are compared."""
-    every = max(1, busy_contexts // _BUSY_SAMPLED)
-    counts = (named.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).mapInArrow(_anchors, "anchor bigint")
-              .groupBy("anchor").count().where(F.col("count") >= busy_contexts / every))
-    return np.sort(np.array([row.anchor for row in counts.select("anchor").toLocalIterator()], dtype=np.int64)).view(np.uint64)
+def _contexts_of(repeated: KeyFilter):
+    """The contexts whose anchor may repeat, with their places."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, places, parts in _groups(batch):
+                owner, start, strings, anchor, own = contexts(parts)
+                kept = np.flatnonzero(repeated.contains(anchor)) if len(anchor) else owner
+                owner, start = owner[kept], start[kept]
+                start += places[owner] - np.cumsum([0, *map(len, parts)])[owner]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor[kept].view(np.int64)), pa.array(own[kept].view(np.int64)), batch.column(0).take(pa.array(rows[owner])),
+                     pa.array(start, pa.int32()), pa.array(strings[kept], pa.int32())], ["anchor", "context", "id", "start", "strings"])
+    return find
 
 
-def _contexts_of(repeated: KeyFilter, with_bytes: bool, busy: Broadcast | None = None, only_busy: bool = False):
-    """The contexts whose anchor may repeat: with their bytes, or with the place
-    in their document.  ``busy`` anchors are left out, or the others."""
+def _bytes_of(wanted: KeyFilter, busy: KeyFilter):
+    """The contexts of some anchors, with their bytes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, group in _groups(batch):
-                owner, start, count, anchor, data = contexts(group)
-                if not len(anchor):
-                    continue
-                wanted = repeated.contains(anchor)
-                if busy is not None:
-                    wanted &= np.isin(anchor, busy.value) == only_busy
-                kept = np.flatnonzero(wanted)
-                owner, start, count, anchor = owner[kept], start[kept], count[kept], anchor[kept]
-                joined = data.tobytes()
-                own = [joined[a:a + n + LENGTH - 1] for a, n in zip(start.tolist(), count.tolist())]
-                keys = pa.array([blake2b(c, digest_size=16).digest() for c in own], pa.binary())
-                ids = batch.column(0).take(pa.array(owner + first))
-                if with_bytes:
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), keys, ids, pa.array(own, pa.binary())],
-                                                     ["anchor", "context", "id", "bytes"])
-                else:
-                    begins = np.cumsum([0, *map(len, group)])
-                    yield pa.RecordBatch.from_arrays([keys, ids, pa.array(start - begins[owner]), pa.array(count)],
-                                                     ["context", "id", "start", "strings"])
+            for rows, _, parts in _groups(batch):
+                owner, start, strings, anchor, own = contexts(parts)
+                kept = np.flatnonzero(wanted.contains(anchor)) if len(anchor) else owner
+                anchor, joined = anchor[kept], b"".join(parts)
+                texts = [joined[a:b] for a, b in zip(start[kept].tolist(), (start + strings + LENGTH - 1)[kept].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor.view(np.int64)), pa.array(own[kept].view(np.int64)), pa.array(texts, pa.binary()),
+                     pa.array(busy.contains(anchor) if len(anchor) else [], pa.bool_()), batch.column(0).take(pa.array(rows[owner[kept]]))],
+                    ["anchor", "context", "bytes", "busy", "id"])
     return find
 
 
@@ -150,14 +158,14 @@ def older_strings(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
 
 
 def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(context, oldest id, covered)`` from contexts sorted by anchor."""
+    """``(anchor, context, oldest id, covered)`` from contexts sorted by anchor."""
     waiting: list[pa.RecordBatch] = []
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         ids = rows["id"].to_numpy()
         return pa.RecordBatch.from_arrays(
-            [rows["context"].combine_chunks(), rows["id"].combine_chunks(),
-             pa.array(older_strings(rows["bytes"].to_pylist(), ids))], ["context", "oldest_id", "covered"])
+            [rows["anchor"].combine_chunks(), rows["context"].combine_chunks(), rows["id"].combine_chunks(),
+             pa.array(older_strings(rows["bytes"].to_pylist(), ids))], ["anchor", "context", "oldest_id", "covered"])
 
     for batch in batches:
         waiting.append(batch)
@@ -173,18 +181,49 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _compare_strings(contexts_: DataFrame) -> DataFrame:
-    """``(context, oldest_id, covered)`` as from :func:`_compare_contexts`, with no
-    limit to the contexts of one anchor: each string finds its smallest id in a
-    partial aggregate."""
+    """The same as :func:`_compare_contexts`, with no limit to the contexts of one
+    anchor: each string finds its smallest id in a partial aggregate."""
+    key = ["anchor", "context"]
     starts = F.sequence(F.lit(1), F.length("bytes") - (LENGTH - 1))
     string = F.expr(f"substring(bytes, start, {LENGTH})")
-    strings = (contexts_.select("context", "id", "bytes", F.explode(starts).alias("start"))
-               .select("context", "id", "start", F.xxhash64(string).alias("hash"), F.xxhash64(F.lit(1), string).alias("hash2")))
+    strings = (contexts_.select(*key, "id", "bytes", F.explode(starts).alias("start"))
+               .select(*key, "id", "start", F.xxhash64(string).alias("hash"), F.xxhash64(F.lit(1), string).alias("hash2")))
     oldest = staged(strings.groupBy("hash", "hash2").agg(F.min("id").alias("oldest"), F.max("id").alias("newest"))
                     .where("oldest < newest").drop("newest"), "oldest-strings")
     covered = (strings.join(oldest, ["hash", "hash2"]).where("id > oldest")
-               .groupBy("context").agg(F.bit_or(F.expr("shiftleft(1L, start - 1)")).alias("covered")))
-    return contexts_.select("context", F.col("id").alias("oldest_id")).join(covered, "context", "left").fillna(0, "covered")
+               .groupBy(*key).agg(F.bit_or(F.expr("shiftleft(1L, start - 1)")).alias("covered")))
+    return contexts_.select(*key, F.col("id").alias("oldest_id")).join(covered, key, "left").fillna(0, "covered")
+
+
+def _removed_spans(named: DataFrame, busy_contexts: int) -> DataFrame:
+    """``(id, spans)``: for each document with bytes to remove, its contexts that
+    hold older strings, as ``start`` and the bits of those strings."""
+    n_anchors = (named.agg(F.sum(F.length("text"))).first()[0] or 0) // (PLACES // 2)
+    repeated = filter_of(named.mapInArrow(_anchors, "anchor bigint"), "anchor", n_anchors // 3, repeated=True)
+    places = staged(named.mapInArrow(_contexts_of(repeated), "anchor bigint, context bigint, id bigint, start int, strings int"),
+                    "context-places")
+    anchors = staged(places.groupBy("anchor").agg(
+        F.min("context").alias("context"), F.max("context").alias("last"), F.min("id").alias("oldest_id"), F.max("id").alias("newest"),
+        F.count("*").alias("n")).where("oldest_id < newest"), "repeated-anchors")
+
+    different = anchors.where("context <> last")
+    busy = different.where(F.col("n") >= busy_contexts)
+    wanted, crowded = (filter_of(a.select("anchor"), "anchor", a.count()) for a in (different, busy))
+    distinct = staged(named.mapInArrow(_bytes_of(wanted, crowded), "anchor bigint, context bigint, bytes binary, busy boolean, id bigint")
+                      .groupBy("anchor", "context", "bytes", "busy").agg(F.min("id").alias("id")), "different-contexts")
+    compared = (distinct.where("not busy").repartition("anchor").sortWithinPartitions("anchor").select("anchor", "context", "id", "bytes")
+                .mapInArrow(_compare_contexts, "anchor bigint, context bigint, oldest_id bigint, covered bigint"))
+    crowds = _compare_strings(distinct.where("busy"))
+    oldest = staged(anchors.where("context = last").select("anchor", "context", "oldest_id", F.lit(0).cast("bigint").alias("covered"))
+                    .unionByName(compared).unionByName(crowds), "oldest-contexts")
+    discard(anchors, distinct)
+
+    every = F.expr("shiftleft(1L, strings) - 1")
+    spans = staged(places.join(oldest, ["anchor", "context"])
+                   .select("id", "start", F.when(F.col("id") > F.col("oldest_id"), every).otherwise(F.col("covered")).alias("covered"))
+                   .where("covered <> 0").groupBy("id").agg(F.collect_list(F.struct("start", "covered")).alias("spans")), "removed-spans")
+    discard(places, oldest)
+    return spans
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,28 +259,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     their bytes.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    named = texts.where("id is not null")
-    n_anchors = (named.agg(F.sum(F.length("text"))).first()[0] or 0) // (PLACES // 2)
-    repeated = filter_of(named.mapInArrow(_anchors, "anchor bigint"), "anchor", n_anchors // 3, repeated=True)
-
-    busy = _busy_anchors(named, busy_contexts)
-    shared = docs.sparkSession.sparkContext.broadcast(busy)
-
-    def distinct(only_busy: bool) -> DataFrame:
-        return (named.mapInArrow(_contexts_of(repeated, True, shared, only_busy), "anchor bigint, context binary, id bigint, bytes binary")
-                .groupBy("anchor", "context", "bytes").agg(F.min("id").alias("id")))
-
-    oldest = staged(distinct(False).repartition("anchor").sortWithinPartitions("anchor").select("anchor", "context", "id", "bytes")
-                    .mapInArrow(_compare_contexts, "context binary, oldest_id bigint, covered bigint"), "oldest-contexts")
-    if len(busy):
-        oldest = oldest.unionByName(staged(_compare_strings(staged(distinct(True), "busy-contexts")), "oldest-busy-contexts"))
-    places = named.mapInArrow(_contexts_of(repeated, False), "context binary, id bigint, start bigint, strings bigint")
-    every = F.expr("shiftleft(1L, cast(strings as int)) - 1")
-    spans = (places.join(oldest, "context")
-             .select("id", "start", F.when(F.col("id") > F.col("oldest_id"), every).otherwise(F.col("covered")).alias("covered"))
-             .where("covered <> 0").groupBy("id").agg(F.collect_list(F.struct("start", "covered")).alias("spans")))
-    spans = staged(spans, "removed-spans")
-
+    spans = _removed_spans(texts.where("id is not null"), busy_contexts)
     key = F.unhex(F.md5(F.coalesce(F.col("id").cast("string"), F.lit("no id"))))
     touched = filter_of(spans.select(key.alias("key")), "key", spans.count())
     marked = texts.withColumn("touched", touched(key))

@@ -2,23 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cabcorpus.session import new_work_dir
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Where each table of staged() lies, for as long as it is in use.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@contextmanager
+def _without_old_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of a query when it is done."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _hadoop_file(spark: SparkSession, path: str) -> tuple:
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()), file
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet beneath the session's checkpoint folder and
     return the written table.
 
     The result no longer depends on the executors that made it, and a join
-    on it sees its real size, so that Spark can split a hot key.
+    on it sees its real size, so that Spark can split a hot key.  The table goes
+    when the application ends, or before with :func:`discard`.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    with _without_old_shuffles(spark):
+        df.write.parquet(path)
+    files, file = _hadoop_file(spark, path)
+    files.deleteOnExit(file)
+    table = spark.read.parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables of :func:`staged` that nothing reads any more."""
+    for table in tables:
+        files, file = _hadoop_file(table.sparkSession, _paths.pop(table))
+        files.delete(file, True)
 
 
 def binary_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
