@@ -1,11 +1,13 @@
 """Bloom filters built by tasks and shared with tasks.
 
-A filter has two bits a slot: *seen* and *seen again*.  Tasks fill their own
-filters; merging keeps a slot as seen again if one task saw it twice or two
-tasks saw it.  Keys are byte strings that are already evenly spread (digests);
-their first 16 bytes name four slots.  Evenly spread 64-bit numbers are keys too.
-A filter never misses a key, and now and then takes a foreign key for one of its
-own, so it may only decide what needs no closer look.
+A filter knows the keys of a table, or those that occur in several of its rows.
+Keys are byte strings that are already evenly spread (digests) or evenly spread
+64-bit numbers; each names two slots.  A filter never misses a key, and now and
+then takes a foreign key for one of its own, so it may only decide what needs no
+closer look.
+
+Tasks exchange the slots of their keys by *segments* of the filter; one task
+marks those of a segment that were named at all, or named again.
 
 A filter takes ``BITS_PER_ROW`` bits a row, up to ``MAX_FILTER_BITS`` (64 MB),
 so what the driver gathers and broadcasts has a fixed bound.  Beyond about 70
@@ -14,8 +16,7 @@ million rows a filter fills up and lets more foreign keys pass.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -29,36 +30,18 @@ from cabcorpus.llm.tables import discard, staged
 
 BITS_PER_ROW = 16
 MAX_FILTER_BITS = 2 ** 29
-SEGMENT_BYTES = 2 ** 15
+SEGMENT_SLOTS = 2 ** 16  # a slot's place in its segment takes two bytes
+_HELD_SLOTS = 2 ** 22
 
 
 def _slots(keys: Sequence[bytes] | np.ndarray, bits: int) -> np.ndarray:
     if isinstance(keys, np.ndarray):  # evenly spread 64-bit numbers
-        words = np.column_stack([keys, mixed(keys)]).view("<u4")
+        words = mixed(keys).view("<u4").reshape(-1, 2)
     else:
-        words = np.frombuffer(b"".join(k[:16] for k in keys), dtype="<u4").reshape(-1, 4)
+        words = np.frombuffer(b"".join(k[:8] for k in keys), dtype="<u4").reshape(-1, 2)
     return words & np.uint32(bits - 1)
 
 
-class _Counts:
-    """Slots seen, and slots seen again, as packed bits."""
-
-    def __init__(self, n_bytes: int):
-        self.seen = np.zeros(n_bytes, dtype=np.uint8)
-        self.again = np.zeros(n_bytes, dtype=np.uint8)
-
-    def add(self, slots: np.ndarray) -> None:
-        slot, hits = np.unique(slots, return_counts=True)
-        at, bit = (slot >> 3).astype(np.int64), np.left_shift(1, slot & 7).astype(np.uint8)
-        repeated = (hits > 1) | (self.seen[at] & bit > 0)
-        np.bitwise_or.at(self.again, at[repeated], bit[repeated])
-        np.bitwise_or.at(self.seen, at, bit)
-
-    def merge(self, seen: np.ndarray, again: np.ndarray) -> None:
-        self.again |= again | (self.seen & seen)
-        self.seen |= seen
-
-
 class KeyFilter:
     """A finished filter, held once in each Python process that asks it."""
 
@@ -68,7 +51,7 @@ class KeyFilter:
     def contains(self, keys: Sequence[bytes] | np.ndarray) -> np.ndarray:
         table = self.bits.value
         slots = _slots(keys, 8 * len(table))
-        return (table[(slots >> 3).astype(np.int64)] >> (slots & 7).astype(np.uint8) & 1).all(axis=1)
+        return (table[slots >> np.uint32(3)] >> (slots & np.uint32(7)).astype(np.uint8) & 1).all(axis=1)
 
     def __call__(self, key: Column) -> Column:
         """Whether the filter takes the key for one of its own."""
@@ -77,47 +60,79 @@ class KeyFilter:
         return F.pandas_udf(ask, "boolean")(key)
 
 
-def _fill(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def fill(batches):
-        own = _Counts(bits // 8)
+def _first_column(batch: pa.RecordBatch) -> Iterator[Sequence[bytes] | np.ndarray]:
+    keys = batch.column(0)
+    yield keys.to_numpy().view(np.uint64) if pa.types.is_int64(keys.type) else keys.to_pylist()
+
+
+def _name_slots(bits: int, keys_of: Callable[[pa.RecordBatch], Iterable[Sequence[bytes] | np.ndarray]]):
+    """``(segment, named, again)``: slots that the keys of a task name, and those named by several."""
+    def ordered(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        slots = np.sort(np.concatenate(waiting))
+        new = np.concatenate([[True], slots[1:] != slots[:-1]])
+        parts = []
+        for own in (slots[new], np.unique(slots[~new])):
+            cuts = np.searchsorted(own, np.arange(0, bits + 1, SEGMENT_SLOTS))
+            data = pa.py_buffer(own.astype("<u2").tobytes())
+            parts.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((2 * cuts).astype(np.int32).tobytes()), data]))
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts[0]), dtype=np.int32)), *parts], ["segment", "named", "again"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for batch in batches:
-            if batch.num_rows:
-                keys = batch.column(0)
-                numbers = pa.types.is_int64(keys.type)
-                own.add(_slots(keys.to_numpy().view(np.uint64) if numbers else keys.to_pylist(), bits))
-        size = min(SEGMENT_BYTES, bits // 8)
-        for k in range(bits // 8 // size):
-            seen, again = own.seen[k * size:(k + 1) * size], own.again[k * size:(k + 1) * size]
-            if seen.any():
-                yield pa.RecordBatch.from_pydict({
-                    "segment": pa.array([k], pa.int32()),
-                    "seen": [zlib.compress(seen.tobytes(), 1)], "again": [zlib.compress(again.tobytes(), 1)]})
-    return fill
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged: dict[int, _Counts] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            seen, again = (np.frombuffer(zlib.decompress(row[c]), dtype=np.uint8) for c in ("seen", "again"))
-            merged.setdefault(row["segment"], _Counts(len(seen))).merge(seen, again)
-    for k, part in merged.items():
-        yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()),
-                                          "seen": [zlib.compress(part.seen.tobytes(), 1)],
-                                          "again": [zlib.compress(part.again.tobytes(), 1)]})
-
-
-def filter_of(keys: DataFrame, key: str, n_rows: int, repeated: bool = False) -> KeyFilter:
-    """A filter of the binary or bigint column ``key`` of ``keys``, which has ``n_rows``
-    rows: of all its keys, or of those that occur in several rows."""
-    bits = min(MAX_FILTER_BITS, max(2 ** 12, 2 ** (BITS_PER_ROW * max(n_rows, 1) - 1).bit_length()))
-    schema = "segment int, seen binary, again binary"
-    segments = staged(keys.select(key).mapInArrow(_fill(bits), schema).repartition("segment").mapInArrow(_merge, schema),
+            for keys in keys_of(batch) if batch.num_rows else ():
+                # A key that names one slot twice does not make it named again.
+                slots = _slots(keys, bits)
+                slots = np.concatenate([slots[:, 0], slots[slots[:, 0] != slots[:, 1], 1]])
+                waiting.append(slots)
+                held += len(slots)
+                if held >= _HELD_SLOTS:
+                    yield ordered(waiting)
+                    waiting, held = [], 0
+        if held:
+            yield ordered(waiting)
+    return name
+
+
+def _mark(repeated: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The bits of each segment, from rows sorted by segment."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment, named, again = None, np.zeros(SEGMENT_SLOTS, dtype=bool), np.zeros(SEGMENT_SLOTS, dtype=bool)
+
+        def done() -> pa.RecordBatch:
+            bits = np.packbits(again if repeated else named, bitorder="little")
+            return pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "bits": [bits.tobytes()]})
+
+        for batch in batches:
+            for key, *slots in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != segment:
+                    if segment is not None:
+                        yield done()
+                    segment = key
+                    named[:], again[:] = False, False
+                own, own_again = (np.frombuffer(s, dtype="<u2") for s in slots)
+                again[own[named[own]]] = True
+                again[own_again] = True
+                named[own] = True
+        if segment is not None:
+            yield done()
+    return mark
+
+
+def filter_of(keys: DataFrame, n_rows: int, repeated: bool = False,
+              keys_of: Callable[[pa.RecordBatch], Iterable[Sequence[bytes] | np.ndarray]] = _first_column) -> KeyFilter:
+    """A filter of about ``n_rows`` keys: of all, or of those that occur several times.
+
+    The keys are the first column of ``keys``, binary or bigint, or what
+    ``keys_of`` finds in its batches.
+    """
+    bits = min(MAX_FILTER_BITS, max(SEGMENT_SLOTS, 2 ** (BITS_PER_ROW * max(n_rows, 1) - 1).bit_length()))
+    segments = staged(keys.mapInArrow(_name_slots(bits, keys_of), "segment int, named binary, again binary")
+                      .repartition("segment").sortWithinPartitions("segment").mapInArrow(_mark(repeated), "segment int, bits binary"),
                       "filter-segments")
-    size = min(SEGMENT_BYTES, bits // 8)
     table = np.zeros(bits // 8, dtype=np.uint8)
-    for row in segments.select("segment", F.col("again" if repeated else "seen").alias("bits")).toLocalIterator():
-        table[row.segment * size:(row.segment + 1) * size] = np.frombuffer(zlib.decompress(row.bits), dtype=np.uint8)
+    for row in segments.toLocalIterator():
+        table[row.segment * SEGMENT_SLOTS // 8:(row.segment + 1) * SEGMENT_SLOTS // 8] = np.frombuffer(row.bits, dtype=np.uint8)
     discard(segments)
     return KeyFilter(keys.sparkSession.sparkContext.broadcast(table))
 
@@ -130,9 +145,8 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     an id stay.
     """
     key = F.unhex(F.md5(F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("no id"))))
-    listed = filter_of(dropped.select(key.alias("key")), "key", dropped.count())
-    marked = docs.withColumn("id may be dropped", listed(key))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    suspects = marked.where("`id may be dropped`").select(*columns)
-    return marked.where("not `id may be dropped`").select(*columns).unionByName(
-        suspects.join(dropped.select(id_col).distinct(), id_col, "left_anti").select(*columns))
+    listed = filter_of(dropped.select(key.alias("key")), dropped.count())
+    marked = docs.select(F.struct("*").alias("row"), listed(key).alias("listed"))
+    ids = dropped.select(F.col(f"`{id_col}`").alias("dropped")).distinct()
+    suspects = marked.where("listed").join(ids, F.col(f"row.`{id_col}`") == F.col("dropped"), "left_anti")
+    return marked.where("not listed").unionByName(suspects).select("row.*")

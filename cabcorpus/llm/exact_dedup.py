@@ -9,9 +9,8 @@ A false alarm costs the shuffle of one unique row, never a wrong answer.
 
 from __future__ import annotations
 
-import hashlib
+from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +18,10 @@ from cabcorpus.llm.bloom import filter_of
 from cabcorpus.llm.tables import staged
 from cabcorpus.sources.files import read_table
 
-ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-
-
-def normalised_digest(text: bytes) -> bytes:
-    """SHA-256 of the text with A-Z lower-cased; all other bytes count as they are."""
-    return hashlib.sha256(text.translate(ASCII_LOWER)).digest()
-
-
-def _digests(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: normalised_digest(t or b""))
-
-
 def digest_of(text: Column) -> Column:
-    """Column with the normalised digest of each text; null counts as empty."""
-    return F.pandas_udf(_digests, "binary")(text.cast("binary"))
+    """Column with the SHA-256 of each text after lower-casing A-Z; null counts as empty."""
+    lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.unhex(F.sha2(lower.cast("binary"), 256))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,7 +35,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     digests = staged(docs.select(F.col(id_col).alias("id"), digest_of(F.col(text_col)).alias("digest")),
                      "text-digests")
-    repeats = filter_of(digests, "digest", digests.count(), repeated=True)
+    repeats = filter_of(digests.select("digest"), digests.count(), repeated=True)
     marked = staged(digests.withColumn("repeats", repeats(F.col("digest"))), "marked-digests")
     sha = F.lower(F.hex("digest")).alias("text_sha256")
     unique = marked.where(~F.col("repeats")).select(
@@ -68,16 +56,12 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are.  Copies meet in partial aggregates first, so thousands of copies of
     one text reach the shuffle as one row a task.
     """
-    columns = docs.columns
-    digest = "digest of the text"
-    with_digest = docs.withColumn(digest, digest_of(docs[text_col]))
-    repeats = filter_of(with_digest, digest, docs.count(), repeated=True)
-    marked = with_digest.withColumn("text may repeat", repeats(F.col(digest)))
-    unique = marked.where("not `text may repeat`").select(*columns)
-    row = F.struct(*[F.col(f"`{c}`") for c in columns])
-    kept = (marked.where("`text may repeat`").groupBy(digest)
-            .agg(F.max_by(row, F.struct(F.col(f"`{id_col}`"))).alias("row")).select("row.*"))
-    return unique.unionByName(kept)
+    rows = docs.select(F.struct("*").alias("row"), digest_of(F.col(f"`{text_col}`")).alias("digest"))
+    repeats = filter_of(rows.select("digest"), docs.count(), repeated=True)
+    marked = rows.withColumn("repeats", repeats(F.col("digest")))
+    kept = (marked.where("repeats").groupBy("digest")
+            .agg(F.max_by("row", F.struct(F.col(f"row.`{id_col}`"))).alias("row")))
+    return marked.where("not repeats").select("row").unionByName(kept.select("row")).select("row.*")
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     compared = staged(classes.select("node", "first_id", "size").join(members.select("node").distinct(), "node", "left_semi"),
                       "compared-sets")
     key = F.unhex(F.md5(F.concat("node", F.col("first_id").cast("string").cast("binary"))))
-    wanted = filter_of(compared.select(key.alias("key")), "key", compared.count())
+    wanted = filter_of(compared.select(key.alias("key")), compared.count())
     elements = texts.mapInArrow(_sets_of(wanted), f"id {kind}, node binary, elements array<bigint>")
     sets = (elements.join(compared.withColumnRenamed("first_id", "id"), ["node", "id"])
             .dropDuplicates(["node"]).select("node", "size", "elements"))

@@ -134,11 +134,10 @@ def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str | None]]
         yield first, group
 
 
-def _unit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, group in _text_groups(batch):
-            _, unit, _, _, leading = units(group)
-            yield pa.RecordBatch.from_arrays([pa.array(unit[leading])], ["unit"])
+def _unit_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for _, group in _text_groups(batch):
+        _, unit, _, _, leading = units(group)
+        yield unit[leading].view(np.uint64)
 
 
 def _units_of(repeated: KeyFilter):
@@ -208,7 +207,7 @@ def repeated_runs(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     kind = texts.schema["id"].dataType.simpleString()
     n_units = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // 30
-    repeated = filter_of(texts.mapInArrow(_unit_keys, "unit bigint"), "unit", n_units, repeated=True)
+    repeated = filter_of(texts, n_units, repeated=True, keys_of=_unit_keys)
     places = staged(texts.mapInArrow(
         _units_of(repeated), f"unit bigint, id {kind}, copy bigint, leading boolean, word int, end_word int, start int, stop int, line int"),
         "repeated-units")
@@ -255,7 +254,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     compared = staged(classes.select("node", "first", "size").join(members.select("node").distinct(), "node", "left_semi"),
                       "compared-passages")
     name = F.concat(F.coalesce(F.col("first.id").cast("string"), F.lit("None")), F.lit(" "), F.col("first.passage_no"))
-    wanted = filter_of(compared.select(F.unhex(F.md5(F.concat("node", name.cast("binary")))).alias("key")), "key", compared.count())
+    wanted = filter_of(compared.select(F.unhex(F.md5(F.concat("node", name.cast("binary")))).alias("key")), compared.count())
     sets = (texts.mapInArrow(_sets_of(wanted, min_words), "node binary, elements array<bigint>")
             .join(compared.select("node", "size"), "node").dropDuplicates(["node"]))
     links = staged(linked_through_hubs(members, sets, similarity), "passage-links")

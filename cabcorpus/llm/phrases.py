@@ -190,7 +190,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                         .groupBy("lang", "chunk", "own").agg(F.count("*").alias("copies")), "phrase-dictionary")
     pairs = staged(dictionary.mapInArrow(_count_pairs, "pair bigint, n bigint")
                    .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("pair"), "frequent-pairs")
-    frequent = filter_of(pairs, "pair", pairs.count())
+    frequent = filter_of(pairs, pairs.count())
     counts = staged(dictionary.mapInArrow(_count_phrases(frequent, max_words), "lang string, words int, phrase string, n bigint")
                     .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
                     .where((F.col("words") == 1) | (F.col("n") >= min_count)), "phrase-counts")

@@ -98,10 +98,8 @@ def _groups(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, lis
         yield np.array(rows), np.array(places), parts
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, parts in _groups(batch):
-            yield pa.RecordBatch.from_arrays([pa.array(contexts(parts)[3].view(np.int64))], ["anchor"])
+def _anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (contexts(parts)[3] for _, _, parts in _groups(batch))
 
 
 def _contexts_of(repeated: KeyFilter):
@@ -199,7 +197,7 @@ def _removed_spans(named: DataFrame, busy_contexts: int) -> DataFrame:
     """``(id, spans)``: for each document with bytes to remove, its contexts that
     hold older strings, as ``start`` and the bits of those strings."""
     n_anchors = (named.agg(F.sum(F.length("text"))).first()[0] or 0) // (PLACES // 2)
-    repeated = filter_of(named.mapInArrow(_anchors, "anchor bigint"), "anchor", n_anchors // 3, repeated=True)
+    repeated = filter_of(named, n_anchors // 3, repeated=True, keys_of=_anchors)
     places = staged(named.mapInArrow(_contexts_of(repeated), "anchor bigint, context bigint, id bigint, start int, strings int"),
                     "context-places")
     anchors = staged(places.groupBy("anchor").agg(
@@ -208,7 +206,7 @@ def _removed_spans(named: DataFrame, busy_contexts: int) -> DataFrame:
 
     different = anchors.where("context <> last")
     busy = different.where(F.col("n") >= busy_contexts)
-    wanted, crowded = (filter_of(a.select("anchor"), "anchor", a.count()) for a in (different, busy))
+    wanted, crowded = (filter_of(a.select("anchor"), a.count()) for a in (different, busy))
     distinct = staged(named.mapInArrow(_bytes_of(wanted, crowded), "anchor bigint, context bigint, bytes binary, busy boolean, id bigint")
                       .groupBy("anchor", "context", "bytes", "busy").agg(F.min("id").alias("id")), "different-contexts")
     compared = (distinct.where("not busy").repartition("anchor").sortWithinPartitions("anchor").select("anchor", "context", "id", "bytes")
@@ -228,20 +226,20 @@ def _removed_spans(named: DataFrame, busy_contexts: int) -> DataFrame:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for text, spans in zip(binary_texts(batch.column(1)), batch.column(2).to_pylist()):
-            change = np.zeros(len(text) + 1, dtype=np.int64)
-            for span in spans or ():
-                bits, start = span["covered"], span["start"]
-                while bits:
-                    low = (bits & -bits).bit_length() - 1
-                    run = (~(bits >> low) & (bits >> low) + 1).bit_length() - 1
-                    change[start + low] += 1
-                    change[start + low + run - 1 + LENGTH] -= 1
-                    bits = bits >> low + run << low + run
+        spans, out = batch.column(2), []
+        offsets = spans.offsets.to_numpy()
+        starts, covered = (spans.values.field(c).to_numpy(zero_copy_only=False) for c in ("start", "covered"))
+        for row, text in enumerate(binary_texts(batch.column(1))):
+            change = np.zeros(len(text) + 1, dtype=np.int32)
+            for first in range(offsets[row], offsets[row + 1], _SORTED_CONTEXTS):
+                own = slice(first, min(first + _SORTED_CONTEXTS, offsets[row + 1]))
+                context, string = np.nonzero(covered[own, None] >> np.arange(PLACES) & 1)
+                at = starts[own][context] + string
+                np.add.at(change, at, 1)
+                np.add.at(change, at + LENGTH, -1)
             gone = np.cumsum(change[:-1]) > 0
-            kept = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
-            n_spans = int(np.count_nonzero(np.diff(np.concatenate([[0], gone.astype(np.int8)])) == 1))
+            kept = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes() if gone.any() else text
+            n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             out.append((len(text), len(text) - len(kept), n_spans, sha256(kept).hexdigest(), kept))
         columns = list(zip(*out)) or [()] * 5
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
@@ -261,7 +259,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     spans = _removed_spans(texts.where("id is not null"), busy_contexts)
     key = F.unhex(F.md5(F.coalesce(F.col("id").cast("string"), F.lit("no id"))))
-    touched = filter_of(spans.select(key.alias("key")), "key", spans.count())
+    touched = filter_of(spans.select(key.alias("key")), spans.count())
     marked = texts.withColumn("touched", touched(key))
     schema = f"`{id_col}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     whole = marked.where("not touched").select("id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))

@@ -12,24 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabcorpus.session import new_work_dir
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written, Spark removes the shuffle files of its query at the end,
+# and hands Python few rows at a time, since a row can hold a whole text.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+             "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 # Where each table of staged() lies, for as long as it is in use.
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @contextmanager
-def _without_old_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark remove the shuffle files of a query when it is done."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _with_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _hadoop_file(spark: SparkSession, path: str) -> tuple:
@@ -47,7 +51,7 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    with _without_old_shuffles(spark):
+    with _with_settings(spark):
         df.write.parquet(path)
     files, file = _hadoop_file(spark, path)
     files.deleteOnExit(file)
