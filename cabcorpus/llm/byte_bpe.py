@@ -9,9 +9,10 @@ merged to ids on its own.  A long text is therefore encoded in parallel:
 3. the pieces between the stitches are encoded in parallel and their ids
    concatenated.
 
-If two chunks never agree (one run of letters longer than the overlap), the
-text from the last stitch on stays one piece, so the ids are always those of
-the whole text.  Decoding concatenates the bytes of the ids.
+If two neighbours never agree (one run of letters longer than the overlap), the
+piece goes on to the next end of a word, where a pre-token ends whatever came
+before.  The ids are always those of the whole text.  Decoding concatenates the
+bytes of the ids.
 """
 
 from __future__ import annotations
@@ -90,18 +91,27 @@ def _stitch_points_of(texts: pd.Series) -> pd.Series:
 def _stitch(chunks: pd.DataFrame, chunk_chars: int) -> pd.DataFrame:
     """Cut the chunks of one text where neighbours agree; one row a piece."""
     rows = list(chunks.sort_values("chunk").itertuples(index=False))
-    pieces, rest, begin = [], [], 0
-    for row, following in zip(rows, rows[1:]):
+    pieces, open_, begin = [], [], 0
+    for row, following in zip(rows, [*rows[1:], None]):
+        if open_:  # after a missed stitch: up to the end of the first word that ends in this chunk
+            word_end = next((s for s in row.starts if s <= chunk_chars and row.text[s - 1].isalpha() and not row.text[s].isalpha()), None)
+            if word_end is None:
+                open_.append(row.text[:chunk_chars])
+                continue
+            pieces.append("".join([*open_, row.text[:word_end]]))
+            open_, begin = [], word_end
+        if following is None:
+            pieces.append(row.text[begin:])
+            break
         left = np.asarray(row.starts) - chunk_chars
         common = np.intersect1d(left[left > 0], np.asarray(following.starts))
-        if rest or not len(common):
-            # Chunks after a missed stitch have no proven starts: the rest of the text stays together.
-            rest.append(row.text[begin:chunk_chars])
-            begin = 0
-        else:
+        if len(common):
             pieces.append(row.text[begin:chunk_chars + common[0]])
             begin = common[0]
-    pieces.append("".join([*rest, rows[-1].text[begin:]]))
+        else:
+            open_, begin = [row.text[begin:chunk_chars]], 0
+    if open_:
+        pieces.append("".join(open_))
     return pd.DataFrame({"text_key": rows[0].text_key, "piece": range(len(pieces)), "text": pieces})
 
 
@@ -134,12 +144,13 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ranks: bytes | None =
                  chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
     """Replace the text column by ``ids``, the token ids of the whole text.
 
-    Null and empty texts get no ids.  All other columns stay; none of them may
-    be called ``ids``.  Only texts of more than ``chunk_chars`` characters are
+    Null and empty texts get no ids.  All other columns stay, but for one called
+    ``ids``, which the new one replaces.  Only texts of more than ``chunk_chars`` characters are
     shuffled, as chunks and pieces.
     """
     content = ranks if ranks is not None else read_ranks()
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, "ids")]
+    docs = docs.select(*[F.col(f"`{c}`") for c in [*others, text_col]])
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text_col),
                         "ids array<int>"])
     is_long = F.length(text_col) > chunk_chars

@@ -1,9 +1,9 @@
 """Find passages of a benchmark in documents, even when slightly edited.
 
-Texts are compared as lower-case words with single spaces, without ASCII
-punctuation.  A benchmark item
-is found where some window of a document is within an edit distance of a fifth
-of the item's length.
+Texts are compared as lower-case words with a space before and after each,
+without ASCII punctuation.  A benchmark item, be it a single word, is found where
+some window of a document is within an edit distance of a fifth of the item's
+length.
 
 1. *Seeds.*  Scattered edits change nearly every word but leave some short runs of
    letters.  Every run of a document's letters that an item has too says where
@@ -32,10 +32,9 @@ from cabcorpus.llm.tables import staged
 from cabcorpus.sources.files import read_table
 
 MAX_EDITS = 0.2
-SHORT_WORDS = 2
 BLOCK_CHARS = 1_000_000
 
-# Items from so many bytes on, and the letters of their seeds.
+# Items from so many bytes on, and the letters of their seeds; for shorter ones see seed_letters().
 SEED_LETTERS = {256: 10, 128: 9, 64: 7, 40: 6}
 PIECE = 64
 PIECE_STEP = 16
@@ -51,8 +50,14 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def normalised(text: str | None) -> bytes:
-    """Lower-case words with single spaces, as UTF-8."""
-    return b" ".join((text or "").lower().encode("utf-8", "replace").translate(_SIGNS_TO_SPACE).split())
+    """Lower-case words with a space before and after each, as UTF-8."""
+    words = (text or "").lower().encode("utf-8", "replace").translate(_SIGNS_TO_SPACE).split()
+    return b" ".join([b"", *words, b""]) if words else b""
+
+
+def allowed_edits(length: int) -> int:
+    """Edits that an item may have; the spaces around it do not count in its length."""
+    return int((length - 2) * MAX_EDITS + 1e-9)
 
 
 def edits_to_best_match(item: str, text: str) -> int:
@@ -81,7 +86,7 @@ def edits_to_best_match(item: str, text: str) -> int:
 def seed_letters(length: int) -> int:
     """Letters of the seeds of an item; short ones keep a run of that length
     wherever their edits are."""
-    edits = int(length * MAX_EDITS)
+    edits = allowed_edits(length)
     return next((n for least, n in SEED_LETTERS.items() if length >= least), -(-(length - edits) // (edits + 1)))
 
 
@@ -101,14 +106,10 @@ class ItemIndex:
     def __init__(self, ids: list, data: list[bytes]):
         self.ids, self.texts = ids, [d.decode() for d in data]
         self.lengths = np.array([len(d) for d in data])
-        self.short: dict[bytes, list[int]] = {}
         seeds: dict[int, list[tuple[np.ndarray, int]]] = {}
         pieces, self.first_piece = [], np.zeros(len(data), dtype=np.int64)
         for item, text in enumerate(data):
             self.first_piece[item] = len(pieces)
-            if text.count(b" ") < SHORT_WORDS:
-                self.short.setdefault(text, []).append(item)
-                continue
             for width, runs in _runs(np.frombuffer(text, dtype=np.uint8), [seed_letters(len(text))]):
                 seeds.setdefault(width, []).append((runs, item))
             last = max(0, len(text) - PIECE)
@@ -183,7 +184,7 @@ class ItemIndex:
 
     def search(self, data: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """``(text number, item number, edits)`` for each item found in a text."""
-        best = {(text, item): 0 for text, d in enumerate(data) for item in self.short.get(d, ())}
+        best: dict[tuple[int, int], int] = {}
         text_starts = np.cumsum([0, *(len(d) + 1 for d in data)])
         joined = b" ".join(data)
         letters = np.frombuffer(joined, dtype=np.uint8)
@@ -204,7 +205,7 @@ class ItemIndex:
             searched[text, item] = start + slack
             part = joined[max(int(text_starts[text]), start - slack):end].decode("utf-8", "ignore")
             edits = edits_to_best_match(self.texts[item], part)
-            if edits <= MAX_EDITS * len(self.texts[item]):
+            if edits <= allowed_edits(len(self.texts[item])):
                 best[text, item] = min(edits, best.get((text, item), edits))
         return ((text, item, edits) for (text, item), edits in sorted(best.items()))
 
@@ -230,8 +231,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """``(doc_id, item_id, edits, similarity)`` for every benchmark item found in
     a document; ``similarity`` is 1 less the edits' share of the item's length.
 
-    Null and blank texts and items match nothing.  Items of one or two words
-    are found only as whole texts.  Repeated rows are each searched.
+    Null and blank texts and items match nothing.  Items of fewer than five letters
+    are found as they are, longer ones also with edits.  Repeated rows are each
+    searched; an empty table of documents or items gives no rows.
     """
     spark = docs.sparkSession
     kinds = [docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()]
@@ -254,7 +256,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows, pa.int64())), pa.array([index.ids[i] for i in items]).cast(item_type),
                      pa.array(edits, pa.int32()),
-                     pa.array([1 - e / len(index.texts[i]) for i, e in zip(items, edits)], pa.float64())],
+                     pa.array([1 - e / (len(index.texts[i]) - 2) for i, e in zip(items, edits)], pa.float64())],
                     [id_col, item_col, "edits", "similarity"])
         return search
 
