@@ -225,26 +225,31 @@ def labelled_pages(n: int = 400, seed: int = 7) -> list[str]:
                   "form": lambda: f"<label>{sentence(1, 4)}</label><input><p>{prose(1)}</p>"}
         return f"<{tag}{named}>{inside.get(kind, lambda: random.choice([prose(2), sentence(1, 6), f'<p>{prose(2)}</p>']))()}</{tag}>"
 
-    def article() -> str:
-        parts = [f"<h1 data-main>{sentence(3, 12)}</h1>"] if random.random() < 0.8 else []
-        for _ in range(random.randint(1, 10)):
+    def article(plain: bool) -> str:
+        parts = [f"<h1 data-main>{sentence(3, 12)}</h1>"] if random.random() < (0.3 if plain else 0.8) else []
+        for _ in range(random.randint(1, 3 if plain else 10)):
             parts.append(random.choice([
                 f"<p data-main>{prose(6)}</p>", f"<p data-main>{prose(6)}</p>", f"<p data-main>{sentence(1, 4)}.</p>",
                 f"<p data-main>{prose(3)}</p>", f"<h2 data-main>{sentence(1, 6)}</h2>", f"<blockquote data-main>{prose(2)}</blockquote>",
                 f"<ul data-main><li>{sentence(2, 9)}</li><li>{sentence(2, 9)}</li></ul>", f"<div data-main>{prose(3)}</div>"]))
-            if random.random() < 0.08:
+            if random.random() < (0.2 if plain else 0.08):
                 parts.append(other(random.choice(["div ad", "div share", "form", "aside"])))
         if random.random() < 0.25:
             parts.append(other("section comments"))
+        if plain and random.random() < 0.4:
+            return "".join(parts)
         tag = random.choice(["article", "article", "main", "div", "section"])
-        name = f" class='{random.choice(MAIN_NAMES)}'" if tag in ("div", "section") or random.random() < 0.3 else ""
+        named = random.random() < (0.3 if plain or tag not in ("div", "section") else 1)
+        name = f" class='{random.choice(MAIN_NAMES)}'" if named else ""
         return f"<{tag}{name}>{''.join(parts)}</{tag}>"
 
     pages = []
     for _ in range(n):
-        before = [other(k) for k in ("div notice", "header", "nav", "div ad", "form") if random.random() < 0.5]
-        after = [other(k) for k in ("section comments", "aside", "div ad", "footer", "div notice") if random.random() < 0.5]
-        main = article() if random.random() < 0.97 else ""
+        plain = random.random() < 0.4  # little more than the text itself
+        share = 0.1 if plain else 0.5
+        before = [other(k) for k in ("div notice", "header", "nav", "div ad", "form") if random.random() < share]
+        after = [other(k) for k in ("form", "section comments", "aside", "div ad", "footer", "div notice") if random.random() < 2 * share / (2 - plain)]
+        main = article(plain) if random.random() < 0.97 else ""
         pages.append("<html><body>" + "".join([*before, main, *after]) + "</body></html>")
     return pages
 
@@ -259,8 +264,11 @@ def extract_main_text(pages: DataFrame, model: BlockModel, html_col: str = "html
     """Replace the page source by ``text``, its main text, and ``n_chars``.
 
     Null and empty pages, and pages without main text, give an empty text.
-    All other columns stay; none of them may be called ``text`` or ``n_chars``.
+    All other columns stay, but for those called ``text`` or ``n_chars``, which the
+    new ones replace.
     """
+    pages = pages.select(*[F.col(f"`{c}`") for c in pages.columns if c == html_col or c not in ("text", "n_chars")])
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.names.index(html_col)

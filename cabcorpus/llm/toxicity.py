@@ -79,9 +79,17 @@ class SentenceModel:
         weight = self._words.__getitem__
         return np.array([self.bias + sum(map(weight, set(part.split()))) for part in parts])
 
-    def document_score(self, text: str) -> float:
+    def judged(self, text: str) -> tuple[float, list[int]]:
+        """Probability that a text is toxic, and the numbers of its sentences that
+        are more likely toxic than not."""
         parts = sentences(text)
-        return float(-np.expm1(-np.logaddexp(0, self.sentence_scores(parts)).sum())) if parts else 0.0
+        if not parts:
+            return 0.0, []
+        scores = self.sentence_scores(parts)
+        return float(-np.expm1(-np.logaddexp(0, scores).sum())), np.flatnonzero(scores >= 0).tolist()
+
+    def document_score(self, text: str) -> float:
+        return self.judged(text)[0]
 
 
 def fit_sentence_model(texts: list[str], labels: np.ndarray, steps: int = 50, rate: float = 0.15,
@@ -140,14 +148,18 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_T
     return fit_sentence_model([r.text for r in rows], np.array([r.label for r in rows]))
 
 
-def score_toxicity(docs: DataFrame, model: SentenceModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """Add the probability that a text is toxic; 0 for null, empty and blank texts."""
+def score_toxicity(docs: DataFrame, model: SentenceModel, text_col: str = "text", score_col: str = "score",
+                   sentences_col: str = "toxic_sentences") -> DataFrame:
+    """Add the probability that a text is toxic, and the numbers (from 0) of its
+    toxic sentences; 0 and none for null, empty and blank texts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scores(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shared.value.document_score(t or "")).astype("float64")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.judged(t or "") for t in texts], columns=["score", "sentences"])
 
-    return docs.withColumn(score_col, F.pandas_udf(scores, "double")(F.col(text_col)))
+    judged = F.pandas_udf(judge, "score double, sentences array<int>")(F.col(text_col))
+    return docs.select(F.struct("*").alias("row"), judged.alias("judged")).select("row.*", "judged.*").toDF(
+        *docs.columns, score_col, sentences_col)
 
 
 def toxic_sentences(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text",
@@ -176,4 +188,4 @@ def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 4, 2)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "toxic_sentences")
