@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcorpus.llm.tables import staged
+from cabcorpus.llm.tables import discard, staged
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -29,9 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = staged(both.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
         larger = staged(both.join(lowest, "a").where("b > a")
                         .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct(), "larger-neighbours")
+        discard(edges, lowest)
         lowest = staged(larger.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
         smaller = larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = staged(smaller.unionByName(lowest.withColumnRenamed("low", "b")).distinct(), "edges")
+        discard(larger, lowest)
         after = _fingerprint(edges)
         if after == before:
             break

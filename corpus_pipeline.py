@@ -22,8 +22,8 @@ from cabcorpus.sources.files import read_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the labels rejects."""
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
-    scored = score_quality(docs, model, score_col="quality score")
-    return scored.where(F.col("quality score") >= KEEP_SCORE).drop("quality score")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return score_quality(rows, model).where(F.col("score") >= KEEP_SCORE).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from cabcorpus.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from cabcorpus.llm.ngram_join import drop_near_duplicates, near_duplicates
 from cabcorpus.llm.passages import repeated_passages, tune_bands
@@ -34,6 +36,9 @@ def test_exact_duplicates(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(max(ids) for ids in groups.values())
     assert drop_exact_duplicates(documents.unionByName(documents)).count() == len(groups)
     assert exact_duplicates(documents.limit(0)).count() == 0
+    clash = documents.withColumnRenamed("node", "digest").withColumnRenamed("id", "row")
+    assert drop_exact_duplicates(clash).columns == clash.columns
+    assert {r.digest for r in drop_exact_duplicates(clash).collect()} == {"clash"}
 
 
 def test_near_duplicates(documents):
@@ -77,7 +82,14 @@ def test_passages_are_found_inside_and_across_lines(spark):
         assert r.passage_no == texts[i][:r.start].count("\n")
 
 
-def test_repeated_bytes(documents):
+@pytest.mark.parametrize("given", ["invented", "odd"])
+def test_repeated_bytes(spark, documents, odd_dir, given):
+    if given == "odd":
+        documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    else:  # with texts that are cut into several pieces
+        numbers = " ".join(str(i * i) for i in range(60_000))
+        documents = documents.select("doc_id", "text").unionByName(spark.createDataFrame(
+            [(20, numbers), (21, "x" * 99 + numbers[200_000:] + " and " + numbers[:70_000])], "doc_id bigint, text string"))
     data = sorted((i, t.encode()) for i, t in texts_of(documents).items())
     oldest = {}
     for i, text in data:
