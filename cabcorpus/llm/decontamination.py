@@ -45,7 +45,7 @@ MARGIN = 2 * PIECE
 # ASCII signs and white space part words; letters, digits and all other bytes of UTF-8 belong to them.
 _SIGNS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _GROUP_BYTES = 2 ** 19
-_COMPARED = 2 ** 13
+_COMPARED = 2 ** 15
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,15 +130,18 @@ class ItemIndex:
             order = np.argsort(runs, kind="stable")
             maybe = np.zeros(2 ** 20, dtype=bool)
             maybe[runs >> np.uint64(44)] = True
-            self.seeds[width] = maybe, runs[order], item[order], offset[order]
+            known, first = np.unique(runs[order], return_index=True)
+            self.seeds[width] = maybe, known, np.append(first, len(order)), item[order], offset[order]
 
     def seeded(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """``(place, item, offset)`` of the runs that a text shares with items."""
         for width, runs in _runs(letters, list(self.seeds)):
-            maybe, known, items, offsets = self.seeds[width]
+            maybe, known, first, items, offsets = self.seeds[width]
             hit = np.flatnonzero(maybe[runs >> np.uint64(44)])
-            low, high = np.searchsorted(known, runs[hit], "left"), np.searchsorted(known, runs[hit], "right")
-            counts = high - low
+            number = np.minimum(np.searchsorted(known, runs[hit]), len(known) - 1)
+            found = known[number] == runs[hit]
+            hit, number = hit[found], number[found]
+            low, counts = first[number], first[number + 1] - first[number]
             ends = np.cumsum(counts)
             for a in range(0, int(counts.sum()), _COMPARED):
                 number = np.arange(a, min(a + _COMPARED, int(ends[-1])))
@@ -146,21 +149,32 @@ class ItemIndex:
                 rank = low[row] + number - (ends[row] - counts[row])
                 yield hit[row], items[rank], offsets[rank]
 
+    def piece_around(self, item: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """Number, within its item, of the piece around each seed."""
+        last = np.maximum(0, self.lengths[item] - PIECE)
+        return np.minimum(np.maximum(0, offset - PIECE // 2 + PIECE_STEP // 2) // PIECE_STEP, -(-last // PIECE_STEP))
+
     def similar(self, letters: np.ndarray, place: np.ndarray, item: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        """Whether the piece of the item around each seed resembles the text there.
+        """Numbers of the seeds around which a piece of the item resembles the text there.
 
         ``letters`` has ``MARGIN`` more at both ends than the places count.
         """
         last = np.maximum(0, self.lengths[item] - PIECE)
-        number = np.minimum(np.maximum(0, offset - PIECE // 2 + PIECE_STEP // 2) // PIECE_STEP, -(-last // PIECE_STEP))
+        number = self.piece_around(item, offset)
         size = np.minimum(self.lengths[item], PIECE)
         at = place - offset + np.minimum(number * PIECE_STEP, last) - (PIECE - size) - PIECE_SHIFT + MARGIN
         piece = (self.first_piece[item] + number) * 64
         one, places = np.uint64(1), self.places.ravel()
         up, down = np.full(len(item), ~np.uint64(0)), np.zeros(len(item), dtype=np.uint64)
         distance = np.full(len(item), PIECE, dtype=np.int8)
-        best = distance.copy()
-        for step in range(PIECE + 2 * PIECE_SHIFT):
+        best, limit = distance.copy(), PIECE_EDITS * size
+        going, steps = np.arange(len(item)), PIECE + 2 * PIECE_SHIFT
+        for step in range(steps):
+            if step >= PIECE and step % 4 == 0:
+                # A distance falls by one a letter at most, so most comparisons end early.
+                open_ = np.flatnonzero(np.minimum(best, distance - (steps - step)) <= limit)
+                going, piece, at, up, down, distance, best, limit = (
+                    a[open_] for a in (going, piece, at, up, down, distance, best, limit))
             same = places.take(piece + letters.take(at + step))
             vertical = same | down
             diagonal = same & up
@@ -180,7 +194,7 @@ class ItemIndex:
             vertical |= rise
             up = np.invert(vertical, out=vertical)
             up |= fall
-        return best <= PIECE_EDITS * size
+        return going[best <= limit]
 
     def search(self, data: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """``(text number, item number, edits)`` for each item found in a text."""
@@ -188,10 +202,14 @@ class ItemIndex:
         text_starts = np.cumsum([0, *(len(d) + 1 for d in data)])
         joined = b" ".join(data)
         letters = np.frombuffer(joined, dtype=np.uint8)
-        around = np.pad(letters & 63, MARGIN).astype(np.int64)
+        around = np.pad(letters & 63, MARGIN)
         found = [np.empty((0, 2), dtype=np.int64)]
         for place, item, offset in self.seeded(letters):
-            kept = np.flatnonzero(self.similar(around, place, item, offset))
+            # The seeds of one shared run lead to the same comparison.
+            piece = self.first_piece[item] + self.piece_around(item, offset)
+            _, one = np.unique((place - offset) * len(self.places) + piece, return_index=True)
+            place, item, offset = place[one], item[one], offset[one]
+            kept = self.similar(around, place, item, offset)
             text = np.searchsorted(text_starts, place[kept], "right") - 1
             start = np.maximum(text_starts[text], place[kept] - offset[kept])
             found.append(np.column_stack([start, item[kept]]))
