@@ -9,8 +9,9 @@ A false alarm costs the shuffle of one unique row, never a wrong answer.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +19,19 @@ from cabcorpus.llm.bloom import filter_of
 from cabcorpus.llm.tables import staged
 from cabcorpus.sources.files import read_table
 
+ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+
+
+def _digests(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: sha256((t or b"").translate(ASCII_LOWER)).digest())
+
+
 def digest_of(text: Column) -> Column:
-    """Column with the SHA-256 of each text after lower-casing A-Z; null counts as empty."""
-    lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.unhex(F.sha2(lower.cast("binary"), 256))
+    """Column with the SHA-256 of each text after lower-casing A-Z; null counts as empty.
+
+    Spark's own ``translate`` takes several times as long as Python's here.
+    """
+    return F.pandas_udf(_digests, "binary")(text.cast("binary"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
