@@ -43,6 +43,8 @@ SEED = 0
 BLOCK_SIZE = 128
 TRAIN_FRACTION = 0.7
 VOCABULARY_SWEEP = (150, 200)
+# Complaints received from here on are later ones, which no fit has seen.
+LATER_FROM = "2018"
 
 
 def with_tfidf_features(restricted: DataFrame, tfidf: TfidfModel) -> DataFrame:
@@ -237,6 +239,31 @@ def run_classifier_fit_on_train(spark: SparkSession, docs: DataFrame, stop_words
     return ClassifierRun(classifier, table, predictions, accuracy(predictions))
 
 
+def accuracy_by_month(spark: SparkSession, docs: DataFrame, stop_words: DataFrame, model_path: str,
+                      later_from: str = LATER_FROM, k: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
+    """How well a classifier fitted on the complaints received before
+    ``later_from``, and kept at ``model_path``, does in each later month.
+
+    Vocabulary, IDF and labels come from the earlier complaints too, so a later
+    complaint of a category that they lack counts as wrong.  Later complaints
+    without a word of the vocabulary are left out.
+    """
+    earlier = F.col("received") < later_from
+    features = fit_features(docs.where(earlier), stop_words, k)
+    if features.labels.num_classes == 0:
+        return spark.createDataFrame([], "month string, documents bigint, correct bigint, accuracy double")
+    vectors = labelled_features(docs.where(earlier), features).withColumn("split", F.lit("train"))
+    model = fit_network(write_training_table(spark, vectors, "earlier-complaints"), features.vocabulary.size, features.labels.num_classes)
+    ComplaintClassifier(features, model).save(model_path)
+
+    # The id carries what the report needs, so scores are not joined back to their documents.
+    later = docs.where(~earlier).withColumn("doc_id", F.struct(F.substring("received", 1, 7).alias("month"), "category"))
+    scored = ComplaintClassifier.load(spark, model_path).score(later).where(F.size("tokens") > 0)
+    right = F.coalesce(F.col("predicted_category") == F.col("doc_id.category"), F.lit(False))
+    months = scored.groupBy(F.col("doc_id.month").alias("month")).agg(F.count(F.lit(1)).alias("documents"), F.count_if(right).alias("correct"))
+    return months.withColumn("accuracy", F.col("correct") / F.col("documents"))
+
+
 def per_class_report(predictions: DataFrame) -> DataFrame:
     """Recall and precision per label present in the test rows.  Both sides
     are per-label aggregates (at most one row per class) before they meet."""
@@ -330,3 +357,8 @@ def run_score_complaint_lines(spark: SparkSession, data_dir: str, model_path: st
 
 def run_classifier_per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_class_report(fitted_classifier(spark, data_dir).predictions)
+
+
+def run_classifier_later_months(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    return accuracy_by_month(spark, read_parsed_complaints(spark, data_dir), read_stop_words(spark, data_dir),
+                             model_path or new_model_path(spark))

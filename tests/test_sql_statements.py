@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabcorpus.plans import complaints, daily_table, fleet, stands, trip_lines, trip_quality, trip_tables, trips
+from cabcorpus.plans import complaints, daily_table, fleet, rides, stands, trip_lines, trip_quality, trip_tables, trips
 from cabcorpus.streaming import demand
 from cabcorpus.streaming import trips as streaming_trips
 from helpers import assert_same_rows, duckdb_over
@@ -33,6 +33,8 @@ CASES = {
     "busiest_pickup_points": (trips.run_busiest_pickup_points, trips.BUSIEST_PICKUP_POINTS_SQL),
     "peak_trips_under_way": (fleet.run_peak_trips_under_way, fleet.PEAK_TRIPS_UNDER_WAY_SQL),
     "wait_for_next_pickup": (fleet.run_wait_for_next_pickup, fleet.WAIT_FOR_NEXT_PICKUP_SQL),
+    "trip_flows": (rides.run_trip_flows, rides.TRIP_FLOWS_SQL),
+    "shareable_trips": (rides.run_shareable_trips, rides.SHAREABLE_TRIPS_SQL),
     "trips_near_busiest_points": (stands.run_trips_near_busiest_points, stands.TRIPS_NEAR_BUSIEST_POINTS_SQL),
     "refresh_daily_trip_counts": (daily_table.run_refresh_daily_trip_counts, daily_table.REFRESH_DAILY_TRIP_COUNTS_SQL),
     "pickup_spells": (demand.run_pickup_spells, demand.PICKUP_SPELLS_SQL),
