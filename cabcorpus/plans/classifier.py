@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import time
 from dataclasses import dataclass
 
@@ -42,6 +43,8 @@ MAX_ITERATIONS = 100
 SEED = 0
 BLOCK_SIZE = 128
 TRAIN_FRACTION = 0.7
+# Documents that one task reads in each pass of a fit.  A pass over fewer takes less time than starting its task.
+DOCS_PER_TASK = 2_000
 VOCABULARY_SWEEP = (150, 200)
 # Complaints received from here on are later ones, which no fit has seen.
 LATER_FROM = "2018"
@@ -139,11 +142,19 @@ class ComplaintClassifier:
         return ComplaintClassifier(ComplaintFeatures(tfidf, labels), model)
 
 
-def write_training_table(spark: SparkSession, split: DataFrame, purpose: str) -> DataFrame:
+def write_training_table(spark: SparkSession, split: DataFrame, purpose: str, n_docs: int,
+                         partitions: int | None = None) -> DataFrame:
     """Persist labelled, split vectors as a table and read it back: the
-    lineage the optimiser iterates over starts at these files."""
+    lineage the optimiser iterates over starts at these files.
+
+    The table has ``partitions`` files, each read by one task in every pass.  By
+    default that is one for ``DOCS_PER_TASK`` of the ``n_docs`` documents, and at
+    most as many as the cluster runs at once.
+    """
+    if partitions is None:
+        partitions = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_docs / DOCS_PER_TASK)))
     dest = f"{new_work_dir(spark, purpose)}/vectors"
-    write_parquet(split.select("doc_id", "label", "features", "split"), dest)
+    write_parquet(split.select("doc_id", "label", "features", "split").repartition(partitions, "doc_id"), dest)
     return spark.read.parquet(dest)
 
 
@@ -207,7 +218,8 @@ def run_classifier(spark: SparkSession, docs: DataFrame, stop_words: DataFrame,
     """Features fitted over all surviving documents, the stratified id-hash
     split, the network fitted on the train part, predictions on the rest."""
     features = fit_features(docs, stop_words, k)
-    table = write_training_table(spark, train_test_split(labelled_features(docs, features)), "classifier")
+    table = write_training_table(spark, train_test_split(labelled_features(docs, features)), "classifier",
+                                 features.tfidf.n_docs)
     model = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
                         features.labels.num_classes, max_iter=max_iter)
     classifier = ComplaintClassifier(features, model)
@@ -230,7 +242,7 @@ def run_classifier_fit_on_train(spark: SparkSession, docs: DataFrame, stop_words
     features = fit_features(train_docs, stop_words, k)
     vectors = (labelled_features(train_docs, features).withColumn("split", F.lit("train"))
                .unionByName(labelled_features(test_docs, features).withColumn("split", F.lit("test"))))
-    table = write_training_table(spark, vectors, "classifier-train-only")
+    table = write_training_table(spark, vectors, "classifier-train-only", features.tfidf.n_docs)
     model = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
                         features.labels.num_classes)
     classifier = ComplaintClassifier(features, model)
@@ -253,7 +265,8 @@ def accuracy_by_month(spark: SparkSession, docs: DataFrame, stop_words: DataFram
     if features.labels.num_classes == 0:
         return spark.createDataFrame([], "month string, documents bigint, correct bigint, accuracy double")
     vectors = labelled_features(docs.where(earlier), features).withColumn("split", F.lit("train"))
-    model = fit_network(write_training_table(spark, vectors, "earlier-complaints"), features.vocabulary.size, features.labels.num_classes)
+    table = write_training_table(spark, vectors, "earlier-complaints", features.tfidf.n_docs)
+    model = fit_network(table, features.vocabulary.size, features.labels.num_classes)
     ComplaintClassifier(features, model).save(model_path)
 
     # The id carries what the report needs, so scores are not joined back to their documents.
@@ -330,7 +343,8 @@ def saved_classifier(spark: SparkSession, data_dir: str, model_path: str | None)
 def run_complaint_mlp_training(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, stop_words = read_parsed_complaints(spark, data_dir), read_stop_words(spark, data_dir)
     features = fit_features(docs, stop_words)
-    table = write_training_table(spark, train_test_split(labelled_features(docs, features)), "mlp-training")
+    table = write_training_table(spark, train_test_split(labelled_features(docs, features)), "mlp-training",
+                                 features.tfidf.n_docs)
     return time_training(spark, table, features)
 
 

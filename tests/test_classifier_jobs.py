@@ -118,3 +118,15 @@ def test_layers_must_fit_features_and_labels():
     with pytest.raises(ValueError):
         classifier.validate_layers([200, 80, 17], 200, 18)
     classifier.validate_layers(classifier.layer_sizes(200, 18), 200, 18)
+
+
+def test_training_table_is_spread_over_tasks(spark):
+    rows = spark.createDataFrame([(i, float(i % 3), i * 0.5, "train") for i in range(200)],
+                                 "doc_id bigint, label double, features double, split string").coalesce(1)
+    files = {}
+    for n_docs, partitions in ((10, None), (3 * classifier.DOCS_PER_TASK, None), (10, 4), (0, None)):
+        table = classifier.write_training_table(spark, rows, "spread", n_docs, partitions)
+        assert sorted(table.collect()) == sorted(rows.collect())
+        files[n_docs, partitions] = len(table.inputFiles())
+    assert files == {(10, None): 1, (3 * classifier.DOCS_PER_TASK, None): min(3, spark.sparkContext.defaultParallelism),
+                     (10, 4): 4, (0, None): 1}
