@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -102,18 +103,25 @@ def _anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     return (contexts(parts)[3] for _, _, parts in _groups(batch))
 
 
+def _check_bits(text: bytes) -> int:
+    """Tell apart the texts of rows that have one id."""
+    return crc32(text) >> 1
+
+
 def _contexts_of(repeated: KeyFilter):
-    """The contexts whose anchor may repeat, with their places."""
+    """The contexts whose anchor may repeat.  The upper half of ``place`` holds
+    the check bits of the text, the lower half where the context starts in it."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            checks = np.array([_check_bits(t) for t in binary_texts(batch.column(1))], dtype=np.int64)
             for rows, places, parts in _groups(batch):
                 owner, start, strings, anchor, own = contexts(parts)
                 kept = np.flatnonzero(repeated.contains(anchor)) if len(anchor) else owner
                 owner, start = owner[kept], start[kept]
-                start += places[owner] - np.cumsum([0, *map(len, parts)])[owner]
+                place = start + places[owner] - np.cumsum([0, *map(len, parts)])[owner] + (checks[rows[owner]] << 32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[kept].view(np.int64)), pa.array(own[kept].view(np.int64)), batch.column(0).take(pa.array(rows[owner])),
-                     pa.array(start, pa.int32()), pa.array(strings[kept], pa.int32())], ["anchor", "context", "id", "start", "strings"])
+                     pa.array(place, pa.int64()), pa.array(strings[kept], pa.int32())], ["anchor", "context", "id", "place", "strings"])
     return find
 
 
@@ -195,10 +203,10 @@ def _compare_strings(contexts_: DataFrame) -> DataFrame:
 
 def _removed_spans(named: DataFrame, busy_contexts: int) -> DataFrame:
     """``(id, spans)``: for each document with bytes to remove, its contexts that
-    hold older strings, as ``start`` and the bits of those strings."""
+    hold older strings, as ``place`` and the bits of those strings."""
     n_anchors = (named.agg(F.sum(F.length("text"))).first()[0] or 0) // (PLACES // 2)
     repeated = filter_of(named, n_anchors // 3, repeated=True, keys_of=_anchors)
-    places = staged(named.mapInArrow(_contexts_of(repeated), "anchor bigint, context bigint, id bigint, start int, strings int"),
+    places = staged(named.mapInArrow(_contexts_of(repeated), "anchor bigint, context bigint, id bigint, place bigint, strings int"),
                     "context-places")
     anchors = staged(places.groupBy("anchor").agg(
         F.min("context").alias("context"), F.max("context").alias("last"), F.min("id").alias("oldest_id"), F.max("id").alias("newest"),
@@ -218,8 +226,8 @@ def _removed_spans(named: DataFrame, busy_contexts: int) -> DataFrame:
 
     every = F.expr("shiftleft(1L, strings) - 1")
     spans = staged(places.join(oldest, ["anchor", "context"])
-                   .select("id", "start", F.when(F.col("id") > F.col("oldest_id"), every).otherwise(F.col("covered")).alias("covered"))
-                   .where("covered <> 0").groupBy("id").agg(F.collect_list(F.struct("start", "covered")).alias("spans")), "removed-spans")
+                   .select("id", "place", F.when(F.col("id") > F.col("oldest_id"), every).otherwise(F.col("covered")).alias("covered"))
+                   .where("covered <> 0").groupBy("id").agg(F.collect_list(F.struct("place", "covered")).alias("spans")), "removed-spans")
     discard(places, oldest)
     return spans
 
@@ -228,13 +236,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, out = batch.column(2), []
         offsets = spans.offsets.to_numpy()
-        starts, covered = (spans.values.field(c).to_numpy(zero_copy_only=False) for c in ("start", "covered"))
+        places, covered = (spans.values.field(c).to_numpy(zero_copy_only=False) for c in ("place", "covered"))
         for row, text in enumerate(binary_texts(batch.column(1))):
             change = np.zeros(len(text) + 1, dtype=np.int32)
+            check = _check_bits(text) if offsets[row] < offsets[row + 1] else 0
             for first in range(offsets[row], offsets[row + 1], _SORTED_CONTEXTS):
                 own = slice(first, min(first + _SORTED_CONTEXTS, offsets[row + 1]))
-                context, string = np.nonzero(covered[own, None] >> np.arange(PLACES) & 1)
-                at = starts[own][context] + string
+                context, string = np.nonzero(covered[own, None] >> np.arange(PLACES) & (places[own, None] >> 32 == check))
+                at = (places[own][context] & 0xFFFFFFFF) + string
                 np.add.at(change, at, 1)
                 np.add.at(change, at + LENGTH, -1)
             gone = np.cumsum(change[:-1]) > 0
@@ -252,8 +261,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row for each document: its length in bytes, how many were removed in
     how many runs, the remaining bytes (``kept``) and their SHA-256.
 
-    Null counts as empty.  Ids are whole numbers; rows of one id count as one
-    document's copies and do not cover each other.  Rows without an id keep all
+    Null counts as empty.  Ids are whole numbers; rows of one id do not
+    cover each other, and each is judged by its own text.  Rows without an id keep all
     their bytes.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))

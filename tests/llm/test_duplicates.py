@@ -103,6 +103,15 @@ def test_repeated_bytes(spark, documents, odd_dir, given):
     assert remove_repeated_bytes(documents.limit(0)).count() == 0
 
 
+def test_repeated_bytes_where_ids_repeat(spark):
+    old, new = " ".join(f"old{i}" for i in range(40)), " ".join(f"new{i}" for i in range(90))
+    rows = [(1, old), (1, old), (2, new), (2, f"so {old}"), (2, f"so {old}"), (2, None), (2, "short"), (None, old), (None, None), (3, f"{new} end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    kept = sorted((str(r.doc_id), bytes(r.kept).decode(), r.n_spans) for r in remove_repeated_bytes(docs).collect())
+    assert kept == sorted([("1", old, 0), ("1", old, 0), ("2", new, 0), ("2", "so ", 1), ("2", "so ", 1), ("2", "", 0), ("2", "short", 0),
+                           ("None", old, 0), ("None", "", 0), ("3", " end", 1)])
+
+
 def test_a_phrase_among_many_words_is_not_compared_in_one_task(spark, monkeypatch):
     phrase = "the same forty or so bytes in all of them"
     rows = [(i, f"{i * 7919 % 1000:04d} before {i % 9} {phrase} {i % 7} after {i * 104729 % 1000:04d}") for i in range(300)]
