@@ -79,14 +79,14 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return np.searchsorted(ends, start, side="right"), start, last - start + 1, value[place], own
 
 
-def _groups(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """The texts of a batch in groups of bounded size: rows, places in the text, and bytes.
+def _groups(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """The texts in groups of bounded size: rows, places in the text, and bytes.
 
     Long texts come in pieces that overlap by ``LENGTH - 1`` bytes, so that each
     string lies in one piece.
     """
     rows, places, parts, size = [], [], [], 0
-    for row, text in enumerate(binary_texts(batch.column(1))):
+    for row, text in enumerate(texts):
         for place in range(0, max(1, len(text) - LENGTH + 1), _GROUP_BYTES):
             parts.append(text[place:place + _GROUP_BYTES + LENGTH - 1])
             rows.append(row)
@@ -100,7 +100,7 @@ def _groups(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, lis
 
 
 def _anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    return (contexts(parts)[3] for _, _, parts in _groups(batch))
+    return (contexts(parts)[3] for _, _, parts in _groups(binary_texts(batch.column(1))))
 
 
 def _check_bits(text: bytes) -> int:
@@ -113,8 +113,9 @@ def _contexts_of(repeated: KeyFilter):
     the check bits of the text, the lower half where the context starts in it."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            checks = np.array([_check_bits(t) for t in binary_texts(batch.column(1))], dtype=np.int64)
-            for rows, places, parts in _groups(batch):
+            texts = binary_texts(batch.column(1))
+            checks = np.array([_check_bits(t) for t in texts], dtype=np.int64)
+            for rows, places, parts in _groups(texts):
                 owner, start, strings, anchor, own = contexts(parts)
                 kept = np.flatnonzero(repeated.contains(anchor)) if len(anchor) else owner
                 owner, start = owner[kept], start[kept]
@@ -129,7 +130,7 @@ def _bytes_of(wanted: KeyFilter, busy: KeyFilter):
     """The contexts of some anchors, with their bytes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, _, parts in _groups(batch):
+            for rows, _, parts in _groups(binary_texts(batch.column(1))):
                 owner, start, strings, anchor, own = contexts(parts)
                 kept = np.flatnonzero(wanted.contains(anchor)) if len(anchor) else owner
                 anchor, joined = anchor[kept], b"".join(parts)
