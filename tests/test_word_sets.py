@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 import brute_force_text as brute
@@ -33,3 +34,16 @@ def test_word_sets(spark, request, folder, share):
     found = word_sets.complaint_word_sets(docs, spark.read.parquet(f"{data_dir}/stop_words.parquet"), share).collect()
     assert {tuple(r.words): (r.documents, r.support) for r in found} == want and (want or share == 0.9)
     assert len(found) == len(want)
+
+
+def test_counts_add_up_over_batches(monkeypatch):
+    """A task keeps one count a set, whatever the number of documents and batches."""
+    monkeypatch.setattr(word_sets, "SETS_AT_ONCE", 2)
+    batches = [pa.RecordBatch.from_pydict({"items": docs}) for docs in (
+        [["a", "b", "c"], [], ["c", "a"]] * 50, [["b", "c"]], [["c", "b", "a", "d"]] * 70)]
+    counted = list(word_sets.count_together(["a", "b", "c", "e"], [(0, 1), (0, 2), (1, 2), (2, 3)])(iter(batches)))
+    assert [b.to_pydict() for b in counted] == [{"items": [[0, 1], [0, 2], [1, 2]], "documents": [120, 170, 121]}]
+
+
+def test_larger_sets_have_only_known_parts():
+    assert word_sets.larger_sets([(0, 1), (0, 2), (1, 2), (1, 3), (2, 4)]) == [(0, 1, 2)]
