@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcorpus.functions.datetime import duration_minutes, parse_strict_datetime
-from cabcorpus.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km
+from cabcorpus.functions.geo import EARTH_RADIUS_KM, grid_cell
 from cabcorpus.plans.trips import VALID_TRIPS_SQL, clean_trips
 from cabcorpus.sources.files import read_table
 
 SHARED_KM = 1.0
 SHARED_MINUTES = 10
-# Trips meet in cells of about 4 km at both ends and half an hour.  Smaller cells
-# would hold fewer trips, but each trip would be looked up in more of them.
-MEETING_DEGREES = 0.04
-MEETING_SECONDS = 1800
+# Trips meet in tiles of an hour and about 10 km around their start.  Smaller tiles
+# would hold fewer trips, but more trips would lie near a border and be copied.
+TILE_DEGREES = 0.1
+TILE_SECONDS = 3600
+# Pairs of trips that a task measures at once.
+PAIRS_AT_ONCE = 500_000
 
 
 def trip_flows(trips: DataFrame) -> DataFrame:
@@ -34,6 +41,106 @@ def trip_flows(trips: DataFrame) -> DataFrame:
     return flows.select(*start, *end, "trips", (F.col("trips") / from_start).alias("start_share"), "mean_cost", "mean_duration_min")
 
 
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches sorted by ``tile`` so that no tile is cut in two."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        tiles = batch.column("tile").to_numpy()
+        if not len(tiles):
+            continue
+        cut = int(np.searchsorted(tiles, tiles[-1]))  # where the last tile begins
+        if waiting and (cut or waiting[-1].column("tile")[-1].as_py() != tiles[-1]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def pairs_nearby(tile: np.ndarray, own: np.ndarray, at: np.ndarray, cells: list[np.ndarray], seconds: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of an ``own`` trip and another of its tile that start at most
+    ``seconds`` apart and lie in the same or in touching ``cells`` by each
+    coordinate, in blocks of about ``PAIRS_AT_ONCE``."""
+    key, steps = np.cumsum(np.diff(tile, prepend=tile[:1]) != 0), np.zeros(1, np.int64)
+    for cell in cells:
+        width = int(cell.max() - cell.min()) + 3  # with an empty cell on both sides
+        key = key * width + (cell - cell.min() + 1)
+        steps = np.add.outer(steps * width, [-1, 0, 1]).ravel()
+    order = np.lexsort((at, key))
+    key, at, own = key[order], at[order] - at.min() + seconds, own[order]
+    known, cell_of = np.unique(key, return_inverse=True)
+    span = int(at.max()) + seconds + 1
+    moments = cell_of * span + at  # ascending: by cell, then by time
+    for step in steps:
+        beside = np.minimum(np.searchsorted(known, known + step), len(known) - 1)
+        rows = np.flatnonzero(own & (known[beside] == known + step)[cell_of])
+        moment = beside[cell_of[rows]] * span + at[rows]
+        first = np.searchsorted(moments, moment - seconds)
+        n = np.searchsorted(moments, moment + seconds, side="right") - first
+        rows, first, n = rows[n > 0], first[n > 0], n[n > 0]
+        done = np.cumsum(n)
+        while len(n):
+            # A trip with more pairs than fit is a block of its own.
+            some = max(1, int(np.searchsorted(done, PAIRS_AT_ONCE, side="right")))
+            within = np.arange(done[some - 1]) - np.repeat(done[:some] - n[:some], n[:some])
+            yield order[np.repeat(rows[:some], n[:some])], order[np.repeat(first[:some], n[:some]) + within]
+            rows, first, n, done = rows[some:], first[some:], n[some:], done[some:] - done[some - 1]
+
+
+def find_partners(near_km: float, seconds: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that gives each ``own`` trip of a tile its number of partners and the best one.
+
+    Pairs with a trip of several rows are given one by one, since the same
+    partner may turn up again, also in another tile.
+    """
+    angle = near_km / EARTH_RADIUS_KM
+
+    def rows_of(names: pa.Array, trip: np.ndarray, partner: np.ndarray, gap: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([names.take(pa.array(trip)), names.take(pa.array(partner)), pa.array(gap), pa.array(n)],
+                                          ["trip_id", "partner", "gap_km", "partners"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trips in whole_tiles(batches):
+            ids = trips["trip_id"].combine_chunks().dictionary_encode()
+            in_order = pc.array_sort_indices(ids.dictionary)
+            names, rank = ids.dictionary.take(in_order), np.argsort(in_order.to_numpy())[ids.indices.to_numpy()]
+            tile, own, several, at = (trips[c].to_numpy() for c in ("tile", "own", "several", "at"))
+            places = {end: [np.radians(trips[f"{end}_{c}"].to_numpy()) for c in ("longitude", "latitude")] for end in ("start", "end")}
+            narrowing = {end: np.cos(lat) for end, (_, lat) in places.items()}
+            cells = []
+            for end, (lon, lat) in places.items():  # a little wider than the circle, against rounding
+                cells += [np.floor(lon / (1.001 * math.asin(math.sin(angle) / narrowing[end].min()))).astype(np.int64),
+                          np.floor(lat / (1.001 * angle)).astype(np.int64)]
+
+            partners = np.zeros(len(at), np.int64)
+            best_gap, best = np.full(len(at), np.inf), np.zeros(len(at), np.int64)
+            for a, b in pairs_nearby(tile, own, at, cells, seconds):
+                keep = rank[a] != rank[b]
+                a, b = a[keep], b[keep]
+                gap = np.zeros(len(a))
+                for end, (lon, lat) in places.items():
+                    h = np.sin((lat[b] - lat[a]) / 2) ** 2 + narrowing[end][a] * narrowing[end][b] * np.sin((lon[b] - lon[a]) / 2) ** 2
+                    km = 2 * EARTH_RADIUS_KM * np.arctan2(np.sqrt(h), np.sqrt(1 - h))
+                    near = km <= near_km
+                    a, b, gap = a[near], b[near], gap[near] + km[near]
+                again = several[a] | several[b]
+                if again.any():
+                    yield rows_of(names, rank[a[again]], rank[b[again]], gap[again], np.ones(again.sum(), np.int64))
+                a, b, gap = a[~again], rank[b[~again]], gap[~again]
+                partners += np.bincount(a, minlength=len(at))
+                order = np.lexsort((b, gap, a))
+                order = order[np.diff(a[order], prepend=-1) != 0]  # the best of each trip
+                a, b, gap = a[order], b[order], gap[order]
+                better = (gap < best_gap[a]) | ((gap == best_gap[a]) & (b < best[a]))
+                best_gap[a[better]], best[a[better]] = gap[better], b[better]
+            found = np.flatnonzero(partners)
+            yield rows_of(names, rank[found], best[found], best_gap[found], partners[found])
+
+    return find
+
+
 def shareable_trips(trips: DataFrame, near_km: float = SHARED_KM, minutes: int = SHARED_MINUTES) -> DataFrame:
     """For each trip that could have shared a cab, the number of its partners and
     the best one: the partner whose two ends are nearest in sum.
@@ -41,48 +148,42 @@ def shareable_trips(trips: DataFrame, near_km: float = SHARED_KM, minutes: int =
     Partners start at most ``minutes`` apart, and at most ``near_km`` apart at
     both ends.  Re-sent and corrected rows of a trip count as the same partner.
 
-    Each trip lies in one cell of space (both ends) and time, and is looked up in
-    all cells that its surroundings touch, so each match is found exactly once.
-    The rank of an airport is spread over the half hours and over where its trips
-    go.  The work grows with the trips in a cell, not with the whole history.
+    Each trip belongs to one tile of time and space and is copied to the tiles
+    that its surroundings touch, so all partners of a trip meet in its own tile.
+    There a task compares only trips whose ends lie in touching cells of
+    ``near_km``, and passes on one row a trip instead of one a pair.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     places = ["start_longitude", "start_latitude", "end_longitude", "end_latitude"]
     rides = clean_trips(trips).select(
         "trip_id", F.timestamp_diff("SECOND", epoch, parse_strict_datetime("start_datetime")).alias("at"),
         *[F.col(c).cast("double").alias(c) for c in places]).distinct()
+    rides = rides.withColumn("several", F.count(F.lit(1)).over(Window.partitionBy("trip_id")) > 1)
 
     angle = near_km / EARTH_RADIUS_KM * 1.001  # a little wider than the circle, against rounding
+    seconds = 60 * minutes
     d_lat = F.lit(math.degrees(angle))
-
-    def reach(place: str) -> Column:
-        """Degrees around ``place`` that a circle of ``near_km`` covers."""
-        if place.endswith("latitude"):
-            return d_lat
-        return F.degrees(F.asin(F.lit(math.sin(angle)) / F.cos(F.radians(place.replace("longitude", "latitude")))))
+    d_lon = F.degrees(F.asin(F.lit(math.sin(angle)) / F.cos(F.radians("start_latitude"))))
 
     def slot(at: Column) -> Column:
-        return F.floor(at / MEETING_SECONDS)
-
-    cells = [f"{c}_cell" for c in places]
-    settled = rides.select("*", slot(F.col("at")).alias("slot"), *[grid_cell(c, MEETING_DEGREES).alias(n) for c, n in zip(places, cells)])
-    looked_up = rides.select(*[F.col(c).alias(f"own_{c}") for c in rides.columns], F.explode(
-        F.sequence(slot(F.col("at") - 60 * minutes), slot(F.col("at") + 60 * minutes))).alias("slot"), *places)
-    for place, cell in zip(places, cells):
-        touched = F.sequence(grid_cell(F.col(place) - reach(place), MEETING_DEGREES), grid_cell(F.col(place) + reach(place), MEETING_DEGREES))
-        looked_up = looked_up.withColumn(cell, F.explode(touched))
-
-    def apart(end: str) -> Column:
-        return haversine_km(f"own_{end}_longitude", f"own_{end}_latitude", f"{end}_longitude", f"{end}_latitude")
-
-    found = looked_up.drop(*places).join(settled, ["slot", *cells]).where(
-        (F.col("own_trip_id") != F.col("trip_id")) & (F.abs(F.col("own_at") - F.col("at")) <= 60 * minutes)
-        & (F.abs(F.col("own_start_latitude") - F.col("start_latitude")) <= d_lat)
-        & (F.abs(F.col("own_end_latitude") - F.col("end_latitude")) <= d_lat)
-        & (apart("start") <= near_km) & (apart("end") <= near_km))
-    partners = found.groupBy(F.col("own_trip_id"), F.col("trip_id").alias("partner")).agg(F.min(apart("start") + apart("end")).alias("gap_km"))
-    best = partners.groupBy(F.col("own_trip_id").alias("trip_id")).agg(
-        F.count(F.lit(1)).alias("partners"), F.min(F.struct("gap_km", "partner")).alias("best"))
+        return F.floor(at / TILE_SECONDS)
+
+    def touched(place: str, reach: Column) -> Column:
+        return F.explode(F.sequence(grid_cell(F.col(place) - reach, TILE_DEGREES), grid_cell(F.col(place) + reach, TILE_DEGREES)))
+
+    def tile(time: Column, lon: Column, lat: Column) -> Column:
+        """One number for each slot of time and cell of the globe."""
+        return (time * 4096 + lon + 2048) * 2048 + lat + 1024
+
+    copies = (rides.withColumn("slot", F.explode(F.sequence(slot(F.col("at") - seconds), slot(F.col("at") + seconds))))
+              .withColumn("lon", touched("start_longitude", d_lon)).withColumn("lat", touched("start_latitude", d_lat)))
+    home = tile(slot(F.col("at")), grid_cell("start_longitude", TILE_DEGREES), grid_cell("start_latitude", TILE_DEGREES))
+    tiled = copies.withColumn("tile", tile(F.col("slot"), F.col("lon"), F.col("lat"))).select(
+        "tile", (F.col("tile") == home).alias("own"), "trip_id", "several", "at", *places)
+    found = tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        find_partners(near_km, seconds), "trip_id string, partner string, gap_km double, partners bigint")
+    once = found.groupBy("trip_id", "partner").agg(F.min("gap_km").alias("gap_km"), F.max("partners").alias("partners"))
+    best = once.groupBy("trip_id").agg(F.sum("partners").alias("partners"), F.min(F.struct("gap_km", "partner")).alias("best"))
     return best.select("trip_id", "partners", F.col("best.partner").alias("best_partner"), F.col("best.gap_km").alias("gap_km"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,18 @@ def test_equal_partners_give_the_smallest_id(spark):
     assert found == {"z": (3, "Z", 0.0), "é": (3, "Z", 0.0), "Z": (3, "y", 0.0), "y": (3, "Z", 0.0)}
 
 
+def test_a_crowd_gives_one_row_a_trip(monkeypatch):
+    """All pairs of a crowd are counted in its task, in blocks, and not passed on one by one."""
+    monkeypatch.setattr(rides, "PAIRS_AT_ONCE", 1000)
+    crowd = [{"tile": tile, "own": i != 7, "trip_id": f"{tile}-{i:03}", "several": False, "at": i, "start_longitude": -73.9, "start_latitude": 40.7,
+              "end_longitude": -73.8, "end_latitude": 40.6} for tile in (1, 2) for i in range(300)]
+    batches = [pa.RecordBatch.from_pylist(crowd[i:i + 70]) for i in range(0, len(crowd), 70)]
+    found = [r for b in rides.find_partners(1.0, 600)(iter(batches)) for r in b.to_pylist()]
+    assert {(r["trip_id"], r["partner"], r["partners"]) for r in found} == {
+        (c["trip_id"], f"{c['tile']}-{'001' if c['trip_id'].endswith('000') else '000'}", 299) for c in crowd if c["own"]}
+    assert len(found) == 598
+
+
 @pytest.mark.parametrize("job", [rides.trip_flows, rides.shareable_trips, forecasts.pickup_forecast])
 def test_no_trips_give_no_rows(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
