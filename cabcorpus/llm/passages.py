@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cabcorpus.llm.bloom import KeyFilter, filter_of
 from cabcorpus.llm.components import connected_components
 from cabcorpus.llm.links import linked_through_hubs, shared_buckets
-from cabcorpus.llm.shingles import SIMILARITY, hashed, set_key, shingle_sets, sketches
+from cabcorpus.llm.shingles import SIMILARITY, hashed, mixed, set_key, shingle_sets, sketches
 from cabcorpus.llm.tables import list_column, staged
 from cabcorpus.sources.files import read_table
 
@@ -82,6 +82,30 @@ def _sketches(bands: int, rows: int, min_words: int):
     return sketch
 
 
+def _band_buckets(batch: pa.RecordBatch, bands: int) -> np.ndarray:
+    """A number for each band (second column) of each row: equal bands in the same position get the same."""
+    values = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, bands)
+    return mixed(values ^ mixed(np.arange(1, bands + 1, dtype=np.uint64)))
+
+
+def bucket_members(sets: DataFrame, bands: int) -> DataFrame:
+    """``(node, bucket)`` from ``(node, bands)``: a bucket for each band.
+
+    Most bands belong to one set only.  A filter leaves nearly all of those out,
+    so they are not exchanged.
+    """
+    repeated = filter_of(sets, sets.count() * bands // 2, repeated=True, keys_of=lambda batch: [_band_buckets(batch, bands).ravel()])
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets = _band_buckets(batch, bands)
+            at = np.flatnonzero(repeated.contains(buckets.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at // bands)), pa.array(buckets.ravel()[at].view(np.int64))],
+                                             ["node", "bucket"])
+
+    return sets.mapInArrow(members, "node binary, bucket bigint")
+
+
 def _representative_key(node: bytes, row_id: object, number: int) -> bytes:
     return md5(node + f"{row_id} {number}".encode()).digest()
 
@@ -248,8 +272,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         f"id {kind}, passage_no int, start int, n_chars int, node binary, bands array<bigint>"), "passage-sketches")
     classes = staged(found.groupBy("node").agg(F.min(F.struct("id", "passage_no")).alias("first"),
                                                   F.count("*").alias("size"), F.first("bands").alias("bands")), "passage-sets")
-    members = shared_buckets(classes.select("node", F.posexplode("bands"))
-                             .select("node", F.xxhash64("pos", "col").alias("bucket")))
+    members = shared_buckets(bucket_members(classes.select("node", "bands"), bands))
 
     compared = staged(classes.select("node", "first", "size").join(members.select("node").distinct(), "node", "left_semi"),
                       "compared-passages")

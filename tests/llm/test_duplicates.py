@@ -8,7 +8,7 @@ import pytest
 
 from cabcorpus.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from cabcorpus.llm.ngram_join import drop_near_duplicates, near_duplicates
-from cabcorpus.llm.passages import repeated_passages, tune_bands
+from cabcorpus.llm.passages import bucket_members, repeated_passages, tune_bands
 from cabcorpus.llm import repeated_bytes
 from cabcorpus.llm.repeated_bytes import remove_repeated_bytes
 
@@ -82,6 +82,18 @@ def test_passages_are_found_inside_and_across_lines(spark):
         assert r.passage_no == texts[i][:r.start].count("\n")
 
 
+def test_bands_of_one_set_only_are_left_out(spark):
+    rows = [(bytearray(i.to_bytes(2)), [i * 3 + b for b in range(3)]) for i in range(3000)]
+    rows += [(bytearray(b"near"), [0, -1, -2]), (bytearray(b"moved"), [1, 0, -3])]
+    sets = spark.createDataFrame(rows, "node binary, bands array<bigint>").repartition(3)
+    found = [(bytes(r.node), r.bucket) for r in bucket_members(sets, 3).collect()]
+    buckets = {}
+    for node, bucket in found:
+        buckets.setdefault(bucket, set()).add(node)
+    assert [nodes for nodes in buckets.values() if len(nodes) > 1] == [{bytes(2), b"near"}]
+    assert len(found) < 0.2 * 3 * len(rows)
+
+
 @pytest.mark.parametrize("given", ["invented", "odd"])
 def test_repeated_bytes(spark, documents, odd_dir, given):
     if given == "odd":
