@@ -48,6 +48,7 @@ _GROUP_BYTES = 2 ** 18
 _SORTED_CONTEXTS = 8_000
 BUSY_CONTEXTS = 5_000
 _PLACE_BITS = np.uint64(63)
+_SPANS = pa.list_(pa.struct([("place", pa.int64()), ("covered", pa.int64())]))
 
 
 def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -257,6 +258,27 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [batch.schema.names[0], "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _spread_ids(batch: pa.RecordBatch) -> np.ndarray:
+    """The ids of a batch as evenly spread numbers; rows without an id share one."""
+    return mixed(batch.column(0).fill_null(0).to_numpy().view(np.uint64))
+
+
+def _touched_rows(touched: KeyFilter):
+    """The documents that may have bytes to remove."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(pa.array(touched.contains(_spread_ids(batch)))) for batch in batches)
+    return select
+
+
+def _whole_rows(touched: KeyFilter):
+    """The result rows of all other documents."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.filter(pa.array(~touched.contains(_spread_ids(batch))))
+            yield from _remove(iter([pa.RecordBatch.from_arrays([*rows.columns, pa.nulls(rows.num_rows, _SPANS)], ["id", "text", "spans"])]))
+    return keep
+
+
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           busy_contexts: int = BUSY_CONTEXTS) -> DataFrame:
     """One row for each document: its length in bytes, how many were removed in
@@ -268,13 +290,11 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     spans = _removed_spans(texts.where("id is not null"), busy_contexts)
-    key = F.unhex(F.md5(F.coalesce(F.col("id").cast("string"), F.lit("no id"))))
-    touched = filter_of(spans.select(key.alias("key")), spans.count())
-    marked = texts.withColumn("touched", touched(key))
+    # Each task asks the filter in the Python process that also cuts the texts: a second one would take as much memory again.
+    touched = filter_of(spans.select("id"), spans.count(), keys_of=lambda batch: [_spread_ids(batch)])
     schema = f"`{id_col}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
-    whole = marked.where("not touched").select("id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
-    cut = marked.where("touched").select("id", "text").join(spans, "id", "left").select("id", "text", "spans")
-    return whole.mapInArrow(_remove, schema).unionByName(cut.mapInArrow(_remove, schema))
+    cut = texts.mapInArrow(_touched_rows(touched), "id bigint, text binary").join(spans, "id", "left").select("id", "text", "spans")
+    return texts.mapInArrow(_whole_rows(touched), schema).unionByName(cut.mapInArrow(_remove, schema))
 
 
 def run_remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,12 @@ def test_repeated_bytes_where_ids_repeat(spark):
                            ("None", old, 0), ("None", "", 0), ("3", " end", 1)])
 
 
+def test_removing_bytes_takes_one_python_process_a_task(documents, capsys):
+    remove_repeated_bytes(documents).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_a_phrase_among_many_words_is_not_compared_in_one_task(spark, monkeypatch):
     phrase = "the same forty or so bytes in all of them"
     rows = [(i, f"{i * 7919 % 1000:04d} before {i % 9} {phrase} {i % 7} after {i * 104729 % 1000:04d}") for i in range(300)]
