@@ -1,16 +1,13 @@
 """The complaint classifier: TF-IDF vectors into a multilayer perceptron.
 
-Fitting is MLlib's ``MultilayerPerceptronClassifier``: every L-BFGS step is
-one distributed pass that sums gradients with a tree aggregation, so only
-the weight vector (a few tens of thousands of doubles) travels to the
-driver.  Because the optimiser reads the training set once per iteration,
-the training vectors are first written as a table under the session's
-checkpoint folder; each pass then reads that short lineage instead of
-recomputing the text pipeline from the raw lines, and a lost executor only
-re-reads its table blocks.
+The network is a model of MLlib's ``MultilayerPerceptronClassifier``; its
+weights are fitted in ``cabcorpus.plans.perceptron``, one distributed pass over
+the training vectors for each L-BFGS step.  These vectors are first written as a
+table under the session's checkpoint folder, so a lost executor re-reads its
+table blocks instead of recomputing the text pipeline from the raw lines.
 
 Features are sparse ML vectors, built by JVM transformers in time linear in the
-document's length; the trainer makes its own dense blocks of them.
+document's length.
 """
 
 from __future__ import annotations
@@ -26,6 +23,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +32,7 @@ from cabcorpus.functions.text import split_on_spaces, unit_hash
 from cabcorpus.plans.complaints import (DEFAULT_VOCABULARY_SIZE, ComplaintFeatures, LabelIndex, TfidfModel,
                                         Vocabulary, fit_features, read_parsed_complaints, read_stop_words,
                                         restrict_to_vocabulary, train_test_split)
+from cabcorpus.plans.perceptron import fit_weights
 from cabcorpus.session import new_work_dir
 from cabcorpus.sources.files import write_parquet
 
@@ -160,10 +159,11 @@ def write_training_table(spark: SparkSession, split: DataFrame, purpose: str, n_
 
 def fit_network(train: DataFrame, width: int, num_classes: int, layers: list[int] | None = None,
                 max_iter: int = MAX_ITERATIONS, seed: int = SEED, block_size: int = BLOCK_SIZE,
-                cache: bool = False) -> MultilayerPerceptronClassificationModel:
+                cache: bool = False) -> tuple[MultilayerPerceptronClassificationModel, list[float]]:
     """Fit the perceptron on rows with ``label`` and ``features``.
 
-    The trainer keeps its own blocks of rows in memory across its passes;
+    Returns the model, and the mean loss at the start and after each iteration.
+    The fit keeps its own blocks of rows in memory across its passes;
     ``cache`` also keeps the rows themselves (spilling to disk) while it runs.
     """
     layers = layers or layer_sizes(width, num_classes)
@@ -171,9 +171,14 @@ def fit_network(train: DataFrame, width: int, num_classes: int, layers: list[int
     rows = train.select("label", "features")
     if cache:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Without iterations, MLlib's trainer only makes a model of its starting weights, or of those it is given.
+    trainer = MultilayerPerceptronClassifier(layers=layers, maxIter=0, seed=seed, blockSize=block_size)
+    any_row = train.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(0.0).alias("label"), array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"))
     try:
-        trainer = MultilayerPerceptronClassifier(layers=layers, maxIter=max_iter, seed=seed, blockSize=block_size)
-        return trainer.fit(rows)
+        weights, losses = fit_weights(rows, layers, trainer.fit(any_row).weights.toArray(), max_iter, trainer.getTol(),
+                                      block_size)
+        return trainer.setInitialWeights(Vectors.dense(weights)).fit(any_row), losses
     finally:
         if cache:
             rows.unpersist()
@@ -220,8 +225,8 @@ def run_classifier(spark: SparkSession, docs: DataFrame, stop_words: DataFrame,
     features = fit_features(docs, stop_words, k)
     table = write_training_table(spark, train_test_split(labelled_features(docs, features)), "classifier",
                                  features.tfidf.n_docs)
-    model = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
-                        features.labels.num_classes, max_iter=max_iter)
+    model, _ = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
+                           features.labels.num_classes, max_iter=max_iter)
     classifier = ComplaintClassifier(features, model)
     predictions = classifier.predict_vectors(table.where(F.col("split") == "test")).select(
         "doc_id", "label", "prediction")
@@ -243,8 +248,8 @@ def run_classifier_fit_on_train(spark: SparkSession, docs: DataFrame, stop_words
     vectors = (labelled_features(train_docs, features).withColumn("split", F.lit("train"))
                .unionByName(labelled_features(test_docs, features).withColumn("split", F.lit("test"))))
     table = write_training_table(spark, vectors, "classifier-train-only", features.tfidf.n_docs)
-    model = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
-                        features.labels.num_classes)
+    model, _ = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
+                           features.labels.num_classes)
     classifier = ComplaintClassifier(features, model)
     predictions = classifier.predict_vectors(table.where(F.col("split") == "test")).select(
         "doc_id", "label", "prediction")
@@ -266,7 +271,7 @@ def accuracy_by_month(spark: SparkSession, docs: DataFrame, stop_words: DataFram
         return spark.createDataFrame([], "month string, documents bigint, correct bigint, accuracy double")
     vectors = labelled_features(docs.where(earlier), features).withColumn("split", F.lit("train"))
     table = write_training_table(spark, vectors, "earlier-complaints", features.tfidf.n_docs)
-    model = fit_network(table, features.vocabulary.size, features.labels.num_classes)
+    model, _ = fit_network(table, features.vocabulary.size, features.labels.num_classes)
     ComplaintClassifier(features, model).save(model_path)
 
     # The id carries what the report needs, so scores are not joined back to their documents.
@@ -302,13 +307,11 @@ def time_training(spark: SparkSession, table: DataFrame, features: ComplaintFeat
     rows = []
     for cached in (False, True):
         started = time.perf_counter()
-        model = fit_network(train, features.vocabulary.size, features.labels.num_classes,
-                            max_iter=max_iter, cache=cached)
+        model, losses = fit_network(train, features.vocabulary.size, features.labels.num_classes,
+                                    max_iter=max_iter, cache=cached)
         seconds = time.perf_counter() - started
-        summary = model.summary() if callable(model.summary) else model.summary
-        history = summary.objectiveHistory
         rows.append(("cached" if cached else "uncached", cached, train_docs, seconds,
-                     int(summary.totalIterations), float(history[-1]) if history else None,
+                     len(losses) - 1, losses[-1],
                      [int(n) for n in model.getLayers()]))
     return spark.createDataFrame(rows, "run string, cached boolean, train_docs bigint, fit_seconds double, "
                                        "iterations int, final_loss double, layers array<int>")
