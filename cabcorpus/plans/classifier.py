@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from cabcorpus.functions.text import split_on_spaces, unit_hash
 from cabcorpus.plans.complaints import (DEFAULT_VOCABULARY_SIZE, ComplaintFeatures, LabelIndex, TfidfModel,
-                                        Vocabulary, fit_features, read_parsed_complaints, read_stop_words,
-                                        restrict_to_vocabulary, train_test_split)
+                                        Vocabulary, fit_features, fit_vocabulary, read_parsed_complaints,
+                                        read_stop_words, restrict_to_vocabulary, train_test_split)
 from cabcorpus.plans.perceptron import fit_weights
 from cabcorpus.session import new_work_dir
 from cabcorpus.sources.files import write_parquet
@@ -219,10 +219,11 @@ class ClassifierRun:
 
 
 def run_classifier(spark: SparkSession, docs: DataFrame, stop_words: DataFrame,
-                   k: int = DEFAULT_VOCABULARY_SIZE, max_iter: int = MAX_ITERATIONS) -> ClassifierRun:
+                   k: int = DEFAULT_VOCABULARY_SIZE, max_iter: int = MAX_ITERATIONS,
+                   vocabulary: Vocabulary | None = None) -> ClassifierRun:
     """Features fitted over all surviving documents, the stratified id-hash
     split, the network fitted on the train part, predictions on the rest."""
-    features = fit_features(docs, stop_words, k)
+    features = fit_features(docs, stop_words, k, vocabulary)
     table = write_training_table(spark, train_test_split(labelled_features(docs, features)), "classifier",
                                  features.tfidf.n_docs)
     model, _ = fit_network(table.where(F.col("split") == "train"), features.vocabulary.size,
@@ -353,9 +354,11 @@ def run_complaint_mlp_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_classifier_vocabulary_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, stop_words = read_parsed_complaints(spark, data_dir), read_stop_words(spark, data_dir)
+    # Terms are ranked, so each vocabulary begins the larger ones and the words are counted once.
+    terms = fit_vocabulary(docs, stop_words, max(VOCABULARY_SWEEP)).terms
     rows = []
     for k in VOCABULARY_SWEEP:
-        run = run_classifier(spark, docs, stop_words, k)
+        run = run_classifier(spark, docs, stop_words, k, vocabulary=Vocabulary(terms[:k]))
         train_docs, test_docs = run.split_counts()
         rows.append((k, train_docs, test_docs, run.accuracy))
     return spark.createDataFrame(rows, "k int, train_docs bigint, test_docs bigint, accuracy double")

@@ -289,10 +289,12 @@ def fit_idf_and_labels(restricted: DataFrame, vocabulary: Vocabulary) -> tuple[T
             LabelIndex(labels.select("category", F.col("label").cast("double").alias("label"), "n_docs")))
 
 
-def fit_features(docs: DataFrame, stop_words: DataFrame, k: int = DEFAULT_VOCABULARY_SIZE) -> ComplaintFeatures:
+def fit_features(docs: DataFrame, stop_words: DataFrame, k: int = DEFAULT_VOCABULARY_SIZE,
+                 vocabulary: Vocabulary | None = None) -> ComplaintFeatures:
     """Fit vocabulary, IDF and labels over ``docs`` (parsed complaints) in two
-    passes: one for the vocabulary, one for everything that depends on it."""
-    vocabulary = fit_vocabulary(docs, stop_words, k)
+    passes: one for the vocabulary, unless it is given, and one for everything
+    that depends on it."""
+    vocabulary = vocabulary or fit_vocabulary(docs, stop_words, k)
     tfidf, labels = fit_idf_and_labels(restrict_to_vocabulary(docs, vocabulary), vocabulary)
     return ComplaintFeatures(tfidf, labels)
 

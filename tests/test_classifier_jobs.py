@@ -88,6 +88,23 @@ def test_vocabulary_sweep_reports_each_size(spark, small_dir):
     assert all(r.train_docs > r.test_docs > 0 and 0 < r.accuracy <= 1 for r in sweep.values())
 
 
+def test_vocabulary_sweep_counts_the_words_once(spark, small_dir, monkeypatch):
+    counted, used = [], []
+    word_counts, run_classifier = complaints.word_counts, classifier.run_classifier
+    monkeypatch.setattr(complaints, "word_counts", lambda *args: counted.append(args) or word_counts(*args))
+
+    def run(*args, **kwargs):
+        used.append(run_classifier(*args, **kwargs, max_iter=1))
+        return used[-1]
+
+    monkeypatch.setattr(classifier, "run_classifier", run)
+    classifier.run_classifier_vocabulary_sweep(spark, small_dir)
+    assert len(counted) == 1
+    docs, stop = complaints.read_parsed_complaints(spark, small_dir), complaints.read_stop_words(spark, small_dir)
+    assert [r.classifier.features.vocabulary for r in used] == [
+        complaints.fit_vocabulary(docs, stop, k) for k in classifier.VOCABULARY_SWEEP]
+
+
 def test_fit_on_train_only_learns_nothing_from_test_text(spark, small_dir):
     docs = complaints.read_parsed_complaints(spark, small_dir)
     stop = complaints.read_stop_words(spark, small_dir)
