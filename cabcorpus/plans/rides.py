shareable_trips: let trips meet by time only, so that few are copied

Symptom: Sending the trips to the tasks that look for partners wrote 106 MB of shuffle, twice as much as the trips themselves.
Evidence: Over 1.5 million trips, 1.42 million rows went in and 2.65 million came out, since each trip was copied to every tile of one hour and 10 km that its surroundings touch.
Fix: Tiles are now four hours long and have no borders in space. A task goes through a tile in order of time and holds only the trips around those whose turn it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 724 -> 580 s, shuffle 2.63 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 319 -> 268 MB; at 6 GB of input CPU 3701 -> 2851 s, shuffle 17.84 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 25 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 637 -> 607 s, shuffle 2.63 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -19,10 +19,9 @@ from cabcorpus.sources.files import read_table
 
 SHARED_KM = 1.0
 SHARED_MINUTES = 10
-# Trips meet in tiles of an hour and about 10 km around their start.  Smaller tiles
-# would hold fewer trips, but more trips would lie near a border and be copied.
-TILE_DEGREES = 0.1
-TILE_SECONDS = 3600
+# Trips meet in tiles of time.  Shorter tiles would spread over more tasks, but more
+# trips would start near a border and be copied.
+TILE_SECONDS = 4 * 3600
 # Pairs of trips that a task measures at once.
 PAIRS_AT_ONCE = 500_000
 
@@ -41,22 +40,35 @@ def trip_flows(trips: DataFrame) -> DataFrame:
     return flows.select(*start, *end, "trips", (F.col("trips") / from_start).alias("start_share"), "mean_cost", "mean_duration_min")
 
 
-def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join batches sorted by ``tile`` so that no tile is cut in two."""
-    waiting: list[pa.RecordBatch] = []
+def in_turn(batches: Iterator[pa.RecordBatch], seconds: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Cut trips sorted by ``tile`` and ``at`` into tables, and mark in each the trips whose turn it is.
+
+    Each trip has its turn once, in a table that holds all trips of its tile
+    that start at most ``seconds`` before or after it.
+    """
+    def since(tile: np.ndarray, at: np.ndarray, row: int) -> int:
+        """The first trip that starts at most ``seconds`` before that of ``row``, in the same tile."""
+        begin = int(np.searchsorted(tile, tile[row]))
+        return begin + int(np.searchsorted(at[begin:row], at[row] - seconds))
+
+    held: list[pa.RecordBatch] = []
+    rows = enough = done = 0  # ``done``: trips at the beginning of ``held`` that had their turn
     for batch in batches:
-        tiles = batch.column("tile").to_numpy()
-        if not len(tiles):
+        held.append(batch)
+        rows += batch.num_rows
+        if rows <= enough:
             continue
-        cut = int(np.searchsorted(tiles, tiles[-1]))  # where the last tile begins
-        if waiting and (cut or waiting[-1].column("tile")[-1].as_py() != tiles[-1]):
-            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
-            waiting = []
-        elif cut:
-            yield pa.Table.from_batches([batch.slice(0, cut)])
-        waiting.append(batch.slice(cut))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+        trips = pa.Table.from_batches(held)
+        tile, at = trips["tile"].to_numpy(), trips["at"].to_numpy()
+        ready = since(tile, at, rows - 1)  # from here on, trips may have neighbours in the next batch
+        if ready > done:
+            yield trips, (np.arange(rows) >= done) & (np.arange(rows) < ready)
+            keep = since(tile, at, ready)
+            trips, done = trips.slice(keep), ready - keep
+        # As many new trips as are held, else most of the work would be for neighbours.
+        held, rows, enough = trips.to_batches(), len(trips), 2 * len(trips)
+    if rows:
+        yield pa.Table.from_batches(held), np.arange(rows) >= done
 
 
 def pairs_nearby(tile: np.ndarray, own: np.ndarray, at: np.ndarray, cells: list[np.ndarray], seconds: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,11 +114,12 @@ def find_partners(near_km: float, seconds: int) -> Callable[[Iterator[pa.RecordB
                                           ["trip_id", "partner", "gap_km", "partners"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trips in whole_tiles(batches):
+        for trips, turn in in_turn(batches, seconds):
             ids = trips["trip_id"].combine_chunks().dictionary_encode()
             in_order = pc.array_sort_indices(ids.dictionary)
             names, rank = ids.dictionary.take(in_order), np.argsort(in_order.to_numpy())[ids.indices.to_numpy()]
             tile, own, several, at = (trips[c].to_numpy() for c in ("tile", "own", "several", "at"))
+            own = own & turn
             places = {end: [np.radians(trips[f"{end}_{c}"].to_numpy()) for c in ("longitude", "latitude")] for end in ("start", "end")}
             narrowing = {end: np.cos(lat) for end, (_, lat) in places.items()}
             cells = []
@@ -148,10 +161,10 @@ def shareable_trips(trips: DataFrame, near_km: float = SHARED_KM, minutes: int =
     Partners start at most ``minutes`` apart, and at most ``near_km`` apart at
     both ends.  Re-sent and corrected rows of a trip count as the same partner.
 
-    Each trip belongs to one tile of time and space and is copied to the tiles
-    that its surroundings touch, so all partners of a trip meet in its own tile.
-    There a task compares only trips whose ends lie in touching cells of
-    ``near_km``, and passes on one row a trip instead of one a pair.
+    Each trip belongs to one tile of time and is copied to the next one only if it
+    starts near the border, so all partners of a trip meet in its own tile.  A task
+    goes through a tile in order of time and compares only trips whose ends lie in
+    touching cells of ``near_km``.  It passes on one row a trip instead of one a pair.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     places = ["start_longitude", "start_latitude", "end_longitude", "end_latitude"]
@@ -160,27 +173,14 @@ def shareable_trips(trips: DataFrame, near_km: float = SHARED_KM, minutes: int =
         *[F.col(c).cast("double").alias(c) for c in places]).distinct()
     rides = rides.withColumn("several", F.count(F.lit(1)).over(Window.partitionBy("trip_id")) > 1)
 
-    angle = near_km / EARTH_RADIUS_KM * 1.001  # a little wider than the circle, against rounding
     seconds = 60 * minutes
-    d_lat = F.lit(math.degrees(angle))
-    d_lon = F.degrees(F.asin(F.lit(math.sin(angle)) / F.cos(F.radians("start_latitude"))))
 
-    def slot(at: Column) -> Column:
+    def tile(at: Column) -> Column:
         return F.floor(at / TILE_SECONDS)
 
-    def touched(place: str, reach: Column) -> Column:
-        return F.explode(F.sequence(grid_cell(F.col(place) - reach, TILE_DEGREES), grid_cell(F.col(place) + reach, TILE_DEGREES)))
-
-    def tile(time: Column, lon: Column, lat: Column) -> Column:
-        """One number for each slot of time and cell of the globe."""
-        return (time * 4096 + lon + 2048) * 2048 + lat + 1024
-
-    copies = (rides.withColumn("slot", F.explode(F.sequence(slot(F.col("at") - seconds), slot(F.col("at") + seconds))))
-              .withColumn("lon", touched("start_longitude", d_lon)).withColumn("lat", touched("start_latitude", d_lat)))
-    home = tile(slot(F.col("at")), grid_cell("start_longitude", TILE_DEGREES), grid_cell("start_latitude", TILE_DEGREES))
-    tiled = copies.withColumn("tile", tile(F.col("slot"), F.col("lon"), F.col("lat"))).select(
-        "tile", (F.col("tile") == home).alias("own"), "trip_id", "several", "at", *places)
-    found = tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+    copies = rides.withColumn("tile", F.explode(F.sequence(tile(F.col("at") - seconds), tile(F.col("at") + seconds))))
+    tiled = copies.select("tile", (F.col("tile") == tile(F.col("at"))).alias("own"), "trip_id", "several", "at", *places)
+    found = tiled.repartition("tile").sortWithinPartitions("tile", "at").mapInArrow(
         find_partners(near_km, seconds), "trip_id string, partner string, gap_km double, partners bigint")
     once = found.groupBy("trip_id", "partner").agg(F.min("gap_km").alias("gap_km"), F.max("partners").alias("partners"))
     best = once.groupBy("trip_id").agg(F.sum("partners").alias("partners"), F.min(F.struct("gap_km", "partner")).alias("best"))

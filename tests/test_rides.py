@@ -49,6 +49,38 @@ def test_a_crowd_gives_one_row_a_trip(monkeypatch):
     assert len(found) == 598
 
 
+def test_trips_are_copied_only_near_a_border_of_time(spark, monkeypatch):
+    """Each trip is sent to one task, wherever it starts, unless partners may start in the next tile."""
+    def rows_received(near_km, seconds):
+        def count(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_pydict({"trip_id": b["trip_id"], "partner": b["tile"].cast("string"),
+                                                  "gap_km": [0.0] * len(b), "partners": [1] * len(b)})
+        return count
+
+    monkeypatch.setattr(rides, "find_partners", rows_received)
+    rows = [trip("corner", "03-01 10:25:00"), trip("inside", "03-01 10:25:00", lat=40.75), trip("late", "03-01 11:55:00", lat=40.75)]
+    found = {r.trip_id: r.partners for r in rides.shareable_trips(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {"corner": 1, "inside": 1, "late": 2}
+
+
+def test_each_trip_has_its_turn_once_beside_all_its_neighbours():
+    trips = sorted((tile, tile * 1000 + i * i % 997) for tile in (1, 2, 5) for i in range(400))
+    trips += [(6, 6000)] * 150 + [(6, 6010)] * 3 + [(6, 6011)]  # many at the same moment
+    for size in (1, 7, 100, 2000):
+        batches = [pa.RecordBatch.from_pydict({"tile": [t for t, _ in part], "at": [a for _, a in part]}, pa.schema({"tile": pa.int64(), "at": pa.int64()}))
+                   for part in [[], *(trips[i:i + size] for i in range(0, len(trips), size)), []]]
+        had = []
+        for table, turn in rides.in_turn(iter(batches), 10):
+            there = list(zip(table["tile"].to_pylist(), table["at"].to_pylist()))
+            for (tile, at), now in zip(there, turn):
+                if now:
+                    had.append((tile, at))
+                    near = [a for t, a in there if t == tile and abs(a - at) <= 10]
+                    assert len(near) == sum(t == tile and abs(a - at) <= 10 for t, a in trips)
+        assert had == trips
+
+
 @pytest.mark.parametrize("job", [rides.trip_flows, rides.shareable_trips, forecasts.pickup_forecast])
 def test_no_trips_give_no_rows(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
