shareable_trips: find re-sent and corrected rows in one pass

Symptom: All valid trips were shuffled twice before the search for partners began.
Evidence: distinct() dealt the rows out by all their columns (50 MB), then the count of rows per trip dealt them out again by trip id (50 MB).
Fix: One window over the rows of each trip, in order, drops the equal ones and marks trips with different ones. Equal rows are no longer combined before the exchange, so a row sent again very often goes to one task, as different rows of one trip did before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 724 -> 580 s, shuffle 2.63 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 319 -> 268 MB; at 6 GB of input CPU 3701 -> 2851 s, shuffle 17.84 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 25 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 637 -> 607 s, shuffle 2.63 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -170,8 +170,13 @@ def shareable_trips(trips: DataFrame, near_km: float = SHARED_KM, minutes: int =
     places = ["start_longitude", "start_latitude", "end_longitude", "end_latitude"]
     rides = clean_trips(trips).select(
         "trip_id", F.timestamp_diff("SECOND", epoch, parse_strict_datetime("start_datetime")).alias("at"),
-        *[F.col(c).cast("double").alias(c) for c in places]).distinct()
-    rides = rides.withColumn("several", F.count(F.lit(1)).over(Window.partitionBy("trip_id")) > 1)
+        *[F.col(c).cast("double").alias(c) for c in places])
+    # One pass over the rows of each trip; distinct() would need an exchange of its own.
+    versions, rows = Window.partitionBy("trip_id").orderBy("at", *places), F.count(F.lit(1))
+    equal_rows = rows.over(versions.rangeBetween(Window.currentRow, Window.currentRow))
+    all_rows = rows.over(versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rides = rides.select("*", (F.row_number().over(versions) > F.rank().over(versions)).alias("again"),
+                         (equal_rows < all_rows).alias("several")).where("not again")
 
     seconds = 60 * minutes
 

@@ -64,6 +64,16 @@ def test_trips_are_copied_only_near_a_border_of_time(spark, monkeypatch):
     assert found == {"corner": 1, "inside": 1, "late": 2}
 
 
+def test_rows_of_a_trip_count_once_and_are_gathered_once(spark):
+    rows = [trip("a", "03-01 10:00:00")] * 3 + [trip("a", "03-01 10:05:00", 0.1), trip("a", "03-02 10:00:00")]  # re-sent, corrected twice
+    rows += [trip("b", "03-01 10:02:00", 0.2)] * 2 + [trip("c", "03-02 10:01:00", 0.5)] * 2 + [trip("b", "03-02 10:01:00", 0.3)]
+    found = rides.shareable_trips(spark.createDataFrame(rows, SCHEMA))
+    assert {r.trip_id: (r.partners, r.best_partner, round(r.gap_km, 2)) for r in found.collect()} == {
+        "a": (2, "b", 0.1), "b": (2, "a", 0.1), "c": (2, "b", 0.2)}
+    exchanges = rides.shareable_trips(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert exchanges.count("Exchange hashpartitioning") == 4  # by trip, by tile, by pair, and by trip again
+
+
 def test_each_trip_has_its_turn_once_beside_all_its_neighbours():
     trips = sorted((tile, tile * 1000 + i * i % 997) for tile in (1, 2, 5) for i in range(400))
     trips += [(6, 6000)] * 150 + [(6, 6010)] * 3 + [(6, 6011)]  # many at the same moment
